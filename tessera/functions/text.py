@@ -10,6 +10,8 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Sequence
 
+import regex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -125,3 +127,20 @@ def term_positions(tokens, term: str) -> Column:
     t = as_col(tokens)
     idx = F.sequence(F.lit(0), F.greatest(F.size(t) - 1, F.lit(0)))
     return F.filter(idx, lambda i: F.get(t, i) == F.lit(term))
+
+
+_TOKEN_RE = regex.compile(STANDARD_TOKEN)
+
+
+def fold_ascii_str(s: str) -> str:
+    """Python twin of :func:`ascii_fold_text` for query strings."""
+    out = s.translate(str.maketrans(_FOLD_FROM, _FOLD_TO))
+    for k, v in _EXTRA_FOLDS.items():
+        out = out.replace(k, v)
+    return out
+
+
+def analyze_query(query: str, fold: bool = False) -> list[str]:
+    """Analyse query text exactly as fields are: standard tokens, lowercase, optional folding."""
+    toks = [t.lower() for t in _TOKEN_RE.findall(query)]
+    return [fold_ascii_str(t) for t in toks] if fold else toks

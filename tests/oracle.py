@@ -21,13 +21,17 @@ def duck_connect(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def normalize(v):
+def normalize(v, dict_is_struct: bool = False):
+    """Plain tuples for comparison.  Spark returns structs as Rows and maps as
+    dicts; DuckDB returns structs as dicts (fields in order)."""
     if isinstance(v, Row):
-        return tuple(normalize(x) for x in v)
+        return tuple(normalize(x, dict_is_struct) for x in v)
     if isinstance(v, dict):
+        if dict_is_struct:
+            return tuple(normalize(x, True) for x in v.values())
         return tuple(sorted((normalize(k), normalize(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        return tuple(normalize(x) for x in v)
+        return tuple(normalize(x, dict_is_struct) for x in v)
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
@@ -66,7 +70,7 @@ def spark_rows(df: DataFrame) -> list[tuple]:
 
 
 def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> list[tuple]:
-    return [normalize(tuple(r)) for r in con.execute(sql).fetchall()]
+    return [normalize(tuple(r), True) for r in con.execute(sql).fetchall()]
 
 
 def assert_same_rows(got: list[tuple], want: list[tuple], ordered: bool = False) -> None:
