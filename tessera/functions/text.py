@@ -92,8 +92,8 @@ def strip_html(c) -> Column:
 
 
 def _code_point_char(cp: Column) -> Column:
-    """The character of a Unicode code point (UTF-32 decode of its 4 bytes)."""
-    return F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32BE")
+    """The character of a Unicode code point (big-endian UTF-32 decode of its 4 bytes)."""
+    return F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
 
 
 def _decode_numeric_entities(s: Column) -> Column:

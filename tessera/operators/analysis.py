@@ -72,7 +72,7 @@ def synonym_rules(lines: DataFrame, line_col: str = "line", line_no_col: str = "
     """
     s = F.trim(F.col(line_col))
     parts = F.split(s, "=>", -1)
-    is_replace = F.size(parts) == 2
+    is_replace = F.size(F.col("parts")) == 2
     rules = (lines.select(F.col(line_no_col).alias("line_no"), s.alias("s"), parts.alias("parts"))
              .filter((F.col("s") != "") & ~F.col("s").startswith("#") & (F.size("parts") <= 2))
              .select("line_no",
