@@ -151,3 +151,37 @@ def nested_match(array_field, cond) -> Column:
 
 def escape_regex(text: str) -> str:
     return re.escape(text)
+
+
+def in_date_range(field, gte=None, lte=None, time_zone=None, gt=None, lt=None) -> Column:
+    """Calendar date range in a time zone; a date-only ``lte`` covers that whole day.
+
+    Bounds are ``datetime.date`` (whole local days) or ``datetime.datetime``
+    values; ``time_zone`` is a ``datetime.tzinfo`` (UTC when omitted).  They
+    become UTC literals, so the comparison is pushed into the Parquet scan.
+    """
+    import datetime as dt
+
+    tz = time_zone or dt.timezone.utc
+
+    def start_of(d):
+        if isinstance(d, dt.datetime):
+            return (d if d.tzinfo else d.replace(tzinfo=tz)).astimezone(dt.timezone.utc)
+        return dt.datetime(d.year, d.month, d.day, tzinfo=tz).astimezone(dt.timezone.utc)
+
+    def after(d):
+        if isinstance(d, dt.datetime):
+            return None
+        return start_of(d + dt.timedelta(days=1))
+
+    c = as_col(field)
+    conds = []
+    if gte is not None:
+        conds.append(c >= F.lit(start_of(gte)))
+    if gt is not None:
+        conds.append(c >= F.lit(after(gt)) if after(gt) else c > F.lit(start_of(gt)))
+    if lte is not None:
+        conds.append(c < F.lit(after(lte)) if after(lte) else c <= F.lit(start_of(lte)))
+    if lt is not None:
+        conds.append(c < F.lit(start_of(lt)))
+    return all_of(conds) if conds else c.isNotNull()

@@ -8,7 +8,7 @@ token position.  Everything here runs inside the JVM (regular expressions,
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import regex
 
@@ -144,3 +144,39 @@ def analyze_query(query: str, fold: bool = False) -> list[str]:
     """Analyse query text exactly as fields are: standard tokens, lowercase, optional folding."""
     toks = [t.lower() for t in _TOKEN_RE.findall(query)]
     return [fold_ascii_str(t) for t in toks] if fold else toks
+
+
+# ---------------------------------------------------------------- analyzer chains
+
+def analyze(text_col, char_filters: Sequence = (), tokenizer=None, token_filters: Sequence = ()) -> Column:
+    """Run an analyzer chain: character filters on the text, a tokenizer, then token filters.
+
+    Positions are assigned by the tokenizer and kept by every filter, so a
+    removed token leaves a gap.  Returns ``array<struct<pos:int, term:string>>``.
+    """
+    s = as_col(text_col)
+    for cf in char_filters:
+        s = cf(s)
+    toks = (tokenizer or (lambda c: standard_tokens(c, lowercase=False)))(s)
+    out = positioned(toks)
+    for tf in token_filters:
+        out = tf(out)
+    return out
+
+
+def lowercase_filter() -> Callable:
+    return lambda toks: F.transform(toks, lambda e: F.struct(e["pos"].alias("pos"), F.lower(e["term"]).alias("term")))
+
+
+def uppercase_filter() -> Callable:
+    return lambda toks: F.transform(toks, lambda e: F.struct(e["pos"].alias("pos"), F.upper(e["term"]).alias("term")))
+
+
+def stop_filter(words: Sequence[str] = ENGLISH_STOP_WORDS) -> Callable:
+    """Case-sensitive stop-word removal (after lowercasing it removes the lowercase list)."""
+    return lambda toks: drop_terms(toks, words)
+
+
+def ascii_folding_filter() -> Callable:
+    return lambda toks: F.transform(toks, lambda e: F.struct(e["pos"].alias("pos"),
+                                                             ascii_fold_text(e["term"]).alias("term")))

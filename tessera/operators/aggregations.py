@@ -202,3 +202,12 @@ def nested_stats(df: DataFrame, key: str, path: str) -> DataFrame:
         F.avg("e.amount").alias("avg_amount"),
         F.min("e.amount").alias("min_amount"),
         F.max("e.amount").alias("max_amount"))
+
+
+def missing_agg(df: DataFrame, field: str, value: str | None = None) -> DataFrame:
+    """Count (and sum of ``value``) over rows where the field is absent or null."""
+    m = F.col(field).isNull()
+    aggs = [F.count_if(m).alias("doc_count")]
+    if value:
+        aggs.append(F.coalesce(F.sum(F.when(m, F.col(value))), F.lit(0)).alias("sum"))
+    return df.agg(*aggs)

@@ -32,12 +32,11 @@ def analyze_html(df: DataFrame, id_col: str, field: str, stop_words: Sequence[st
     Steps run in this order; stop words are removed after lowercasing, so
     their positions stay as gaps, and folding comes last.
     """
-    raw = text.standard_tokens(text.strip_html(F.col(field)), lowercase=False)
-    pos = text.positioned(F.transform(raw, lambda t: F.lower(t)))
-    kept = text.drop_terms(pos, stop_words)
-    out = F.transform(kept, lambda e: F.struct(e["pos"].alias("pos"),
-                                               (text.ascii_fold_text(e["term"]) if fold else e["term"]).alias("term")))
-    return df.select(id_col, F.inline(out)).select(id_col, F.col("pos").cast("int").alias("pos"), "term")
+    filters = [text.lowercase_filter(), text.stop_filter(stop_words)]
+    if fold:
+        filters.append(text.ascii_folding_filter())
+    chain = text.analyze(F.col(field), [text.strip_html], None, filters)
+    return df.select(id_col, F.inline(chain)).select(id_col, F.col("pos").cast("int").alias("pos"), "term")
 
 
 def postings(df: DataFrame, id_col: str, tokens: Column) -> DataFrame:

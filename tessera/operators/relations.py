@@ -125,3 +125,15 @@ def ancestor_paths(units: DataFrame, id_col: str = "unit_id", parent_col: str =
 def lookup_members(df: DataFrame, id_list_col: str, owner_col: str, member_col: str) -> DataFrame:
     """Explode each owner's id list into distinct ``(owner, member)`` pairs."""
     return df.select(F.col(owner_col), F.explode(F.array_distinct(id_list_col)).alias(member_col))
+
+
+def has_parent_scored(children: DataFrame, parent_scores: DataFrame, child_key: str = "parent_id",
+                      parent_id: str = "id", score: str = "score") -> DataFrame:
+    """Children of matching parents, each inheriting its parent's score (``parent_scores``: id, score)."""
+    p = parent_scores.select(F.col(parent_id).alias("_pid"), F.col(score).alias("score"))
+    return children.join(p, children[child_key] == p["_pid"]).drop("_pid")
+
+
+def children_of(children: DataFrame, parent: object, child_key: str = "parent_id") -> DataFrame:
+    """Direct children of one parent id."""
+    return children.filter(F.col(child_key) == F.lit(parent))

@@ -284,3 +284,11 @@ def cosine(v, query: Sequence[float]) -> Column:
     dot = F.aggregate(F.zip_with(c, q, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda acc, x: acc + x)
     n = vector_norm(c)
     return F.when(c.isNotNull() & (n > 0) & F.lit(qn > 0), dot / (n * F.lit(qn if qn else 1.0)))
+
+
+def dis_max(scores: Sequence[Column], tie_breaker: float = 0.0) -> Column:
+    """Best clause score plus ``tie_breaker`` times the other matching clauses; null when none match."""
+    arr = F.filter(F.array(*[s.cast("double") for s in scores]), lambda x: x.isNotNull())
+    best = F.array_max(arr)
+    total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
+    return F.when(F.size(arr) > 0, best + F.lit(tie_breaker) * (total - best))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.predicates import in_range
+from tessera.functions.predicates import in_date_range
 from tessera.operators import aggregations as agg
 from tessera.operators.ranking import with_global_position
 from tessera.session import use_utc
@@ -229,23 +229,15 @@ FROM purchase_orders
 """
 
 
-def local_day_bounds(gte: dt.date, lte: dt.date, utc_offset: dt.timedelta) -> tuple[dt.datetime, dt.datetime]:
-    """UTC bounds ``[start, end)`` of local calendar days ``gte..lte`` (the end day is whole)."""
-    tz = dt.timezone(utc_offset)
-    start = dt.datetime(gte.year, gte.month, gte.day, tzinfo=tz).astimezone(dt.timezone.utc)
-    end_day = lte + dt.timedelta(days=1)
-    end = dt.datetime(end_day.year, end_day.month, end_day.day, tzinfo=tz).astimezone(dt.timezone.utc)
-    return start, end
-
-
 def orders_in_date_range(spark: SparkSession, root: str) -> DataFrame:
     """Orders placed from 2024-03-01 through 2024-03-31 in UTC+02:00 (the last day whole).
 
     The bounds become UTC literals, so the comparison is pushed into the Parquet scan.
     """
-    start, end = local_day_bounds(dt.date(2024, 3, 1), dt.date(2024, 3, 31), dt.timedelta(hours=2))
+    tz = dt.timezone(dt.timedelta(hours=2))
     o = purchase_orders(spark, root)
-    return o.filter(in_range("purchased_at", gte=start, lt=end)).select("order_id", "purchased_at")
+    return o.filter(in_date_range("purchased_at", gte=dt.date(2024, 3, 1), lte=dt.date(2024, 3, 31),
+                                  time_zone=tz)).select("order_id", "purchased_at")
 
 
 ORDERS_IN_DATE_RANGE_SQL = """

@@ -243,3 +243,34 @@ def throughput_result(spark: SparkSession, out: str) -> DataFrame:
     elapsed = (F.unix_micros("last_ts") - F.unix_micros("first_ts")).cast("double") / F.lit(1e6)
     return t.select("message_count", "mean_latency_ms", "first_ts", "last_ts", elapsed.alias("elapsed_seconds"),
                     F.when(elapsed > 0, F.col("message_count") / elapsed).alias("messages_per_second"))
+
+
+def pack_envelopes(records: DataFrame, size: int, order: str = "record_id",
+                   batch_prefix: str = "batch") -> DataFrame:
+    """Nest flat employee records and wrap every ``size`` of them as one JSON envelope message.
+
+    Records are numbered by a range-partitioned sort (no single-task window),
+    so each envelope collects at most ``size`` records.  The envelope holds
+    ``batch_id, batch_timestamp`` (the newest record time, epoch ms),
+    ``record_count`` and ``records``; :func:`decode_envelopes` reverses it.
+    """
+    from tessera.operators.ranking import with_global_position
+
+    nested = records.select(
+        order,
+        F.struct(F.struct("record_id", F.col("timestamp").cast("string").alias("timestamp"), "version",
+                          "data_center").alias("metadata"),
+                 F.struct(F.col("employee_id").alias("id"), "name", "email", "phone", "department", "position",
+                          "experience_level", "employment_status").alias("employee"),
+                 F.struct("salary", "bonus_eligible", "stock_options").alias("compensation"),
+                 F.struct("office", "timezone", "country", "remote_work_eligible").alias("location"),
+                 F.struct("join_date", "last_promotion_date", "last_review_date").alias("dates"),
+                 F.struct("last_rating", "rating_date", "projects_completed").alias("performance")).alias("rec"),
+        F.col("timestamp").alias("_ts"))
+    numbered = with_global_position(nested, [F.asc(order), F.asc("_ts")], "_pos")
+    batches = numbered.groupBy(((F.col("_pos") - 1) / F.lit(size)).cast("long").alias("_b")).agg(
+        F.sort_array(F.collect_list(F.struct("_pos", "rec"))).alias("_recs"), F.max("_ts").alias("_ts"))
+    env = F.struct(F.concat(F.lit(batch_prefix + "-"), F.col("_b").cast("string")).alias("batch_id"),
+                   F.col("_ts").alias("batch_timestamp"), F.size("_recs").alias("record_count"),
+                   F.transform("_recs", lambda e: e["rec"]).alias("records"))
+    return batches.select(F.col("_b").alias("offset"), F.to_json(env).alias("value"))

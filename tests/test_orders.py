@@ -40,8 +40,13 @@ def test_distinct_estimates_within_bound(spark, sf_small, duck):
         assert abs(row["distinct_products"] - products) <= max(5, 0.05 * products)
 
 
-def test_local_day_bounds_cover_the_last_day():
+def test_date_range_in_a_zone_covers_the_last_day(spark):
     import datetime as dt
-    start, end = orders.local_day_bounds(dt.date(2024, 3, 1), dt.date(2024, 3, 31), dt.timedelta(hours=2))
-    assert start == dt.datetime(2024, 2, 29, 22, tzinfo=dt.timezone.utc)
-    assert end == dt.datetime(2024, 3, 31, 22, tzinfo=dt.timezone.utc)
+    from tessera.functions.predicates import in_date_range
+    tz = dt.timezone(dt.timedelta(hours=2))
+    rows = [(1, dt.datetime(2024, 2, 29, 21, 59, 59)), (2, dt.datetime(2024, 2, 29, 22, 0, 0)),
+            (3, dt.datetime(2024, 3, 31, 21, 59, 59)), (4, dt.datetime(2024, 3, 31, 22, 0, 0)), (5, None)]
+    df = spark.createDataFrame(rows, "id int, t timestamp")
+    got = {r[0] for r in df.filter(in_date_range("t", gte=dt.date(2024, 3, 1), lte=dt.date(2024, 3, 31),
+                                                 time_zone=tz)).collect()}
+    assert got == {2, 3}
