@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tessera.functions import text
 from tessera.functions.porter import stem
 from tessera.operators.joins import broadcast_if_small
+from tessera.session import ship_library
 
 
 def token_table(df: DataFrame, id_col: str, tokens: Column) -> DataFrame:
@@ -118,6 +119,7 @@ def stem_tokens(tokens: DataFrame, id_col: str, stemmer: Callable | None = None)
     The stemmer runs once per distinct term (the vocabulary), not per token,
     and its result is joined back on the term.
     """
+    ship_library(tokens.sparkSession)
     fn = stemmer or _porter_udf()
     vocab = tokens.select("term").distinct().withColumn("stem", fn(F.col("term")))
     joined = tokens.join(vocab, "term")

@@ -25,6 +25,12 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     that partition membership cannot change between counting and numbering,
     also when executors are lost and tasks re-run.
     """
+    return positions_and_total(df, order, name, num_partitions)[0]
+
+
+def positions_and_total(df: DataFrame, order: Sequence[Column], name: str = "position",
+                        num_partitions: int | None = None) -> tuple[DataFrame, int]:
+    """:func:`with_global_position` plus the row count, which the per-partition counts already give."""
     spark = df.sparkSession
     shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -41,7 +47,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     offset_of = F.array(*[F.lit(o).cast("bigint") for o in offsets]) if offsets else F.array().cast("array<bigint>")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return (ranged.withColumn(name, F.get(offset_of, F.col("_pid")) + local + F.lit(1))
-            .drop("_pid", "_mid"))
+            .drop("_pid", "_mid")), running
 
 
 def equal_count_tile(position: Column, total: int, n: int) -> Column:

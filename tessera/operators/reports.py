@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import share
 from tessera.functions.dates import days_since
-from tessera.operators.ranking import equal_count_tile, with_global_position
+from tessera.operators.ranking import equal_count_tile, positions_and_total
 
 HIGH_RATINGS = ("Exceptional", "Exceeds Expectations")
 
@@ -58,8 +58,7 @@ def ntile_metrics(df: DataFrame, value: str = "salary", n: int = 4, key: str = "
     """
     base = df.select(key, value, tie, "last_rating", "remote_work_eligible", "bonus_eligible",
                      "projects_completed")
-    total = base.count()
-    ranked = with_global_position(base, [F.asc_nulls_first(value), F.asc(tie)])
+    ranked, total = positions_and_total(base, [F.asc_nulls_first(value), F.asc(tie)])
     tiled = ranked.withColumn("salary_tile", equal_count_tile(F.col("position"), total, n))
     return tiled.groupBy(key, "salary_tile").agg(
         share(high_performer(), 3).alias("high_performer_ratio"),

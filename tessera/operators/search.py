@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import as_col
+from tessera.session import ship_library
 
 K1 = 1.2
 B = 0.75
@@ -214,6 +215,7 @@ def fuzzy_candidates(vocabulary: DataFrame, queries: Sequence[str], fuzziness="a
     with the exact distance in an Arrow-batched UDF.  With ``max_expansions``
     the nearest terms per query term are kept (distance, then term).
     """
+    ship_library(vocabulary.sparkSession)
     term = F.col("term")
     pieces = []
     for q in dict.fromkeys(queries):

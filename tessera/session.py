@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -73,3 +74,34 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers (once per SparkContext).
+
+    Arrow UDFs refer to functions of this package; executors import it from a
+    zip that the driver serves with ``addPyFile``.  The zip goes to the shared
+    folder, and module state (such as loaded models) then lives once per
+    Python worker.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = "tessera.shipped"
+    if sc.getLocalProperty(key) == "1" or getattr(sc, "_tessera_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_dir(spark)}/tessera-{uuid.uuid4().hex[:8]}.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        # a remote shared folder: build locally, then let Spark copy it
+        local = os.path.join(tempfile.mkdtemp(prefix="tessera-zip-"), "tessera.zip")
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(local)
+    sc._tessera_shipped = True
