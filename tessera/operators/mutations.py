@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.predicates import definitely
+from tessera.operators.scans import last_before
 from tessera.sources.bulk import generated_id
 
 def _aligned(docs: DataFrame, like: DataFrame) -> DataFrame:
@@ -137,9 +138,10 @@ def apply_bulk(df: DataFrame, actions: DataFrame, body_schema: T.StructType,
     A body that does not parse makes its action fail.
 
     The state before each action comes from the last state-changing action
-    before it (a running window per id); the final document is the last
-    successful ``index``/``create`` body, or the old document, with the
-    later successful updates applied field by field (last writer wins).
+    before it (an ordered scan per id that splits busy ids across tasks);
+    the final document is the last successful ``index``/``create`` body, or
+    the old document, with the later successful updates applied field by
+    field (last writer wins) - all partial aggregates per id.
 
     Returns ``(new snapshot, per-action success and failure counts)``.
     """
@@ -156,9 +158,9 @@ def apply_bulk(df: DataFrame, actions: DataFrame, body_schema: T.StructType,
     ev = ev.join(existing, key, "left").withColumn("in_catalog", F.coalesce("in_catalog", F.lit(False)))
     state_op = (F.when(F.col("op").isin("index", "create") & F.col("body_ok"), F.col("op"))
                 .when(F.col("op") == "delete", F.col("op")))
-    w = Window.partitionBy(key).orderBy("seq")
-    last_before = F.last(state_op, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    present = F.when(last_before.isNull(), F.col("in_catalog")).otherwise(last_before != "delete")
+    ev = last_before(ev.withColumn("_state", state_op), key, [F.asc("seq")], "_state", "_prev_state")
+    prev = F.col("_prev_state")
+    present = F.when(prev.isNull(), F.col("in_catalog")).otherwise(prev != "delete")
     ev = ev.withColumn("present_before", present)
     ok = (F.when(F.col("op") == "index", F.col("body_ok"))
           .when(F.col("op") == "create", F.col("body_ok") & ~F.col("present_before"))
@@ -166,8 +168,8 @@ def apply_bulk(df: DataFrame, actions: DataFrame, body_schema: T.StructType,
           .otherwise(F.col("present_before")))
     ev = ev.withColumn("ok", ok)
     makes = F.col("ok") & F.col("op").isin("index", "create")
-    whole = Window.partitionBy(key)
-    ev = ev.withColumn("base_seq", F.max(F.when(makes, F.col("seq"))).over(whole))
+    base = ev.groupBy(key).agg(F.max(F.when(makes, F.col("seq"))).alias("base_seq"))
+    ev = ev.join(base, key)
     applies = F.col("ok") & (F.col("op") == "update") & (F.col("seq") > F.coalesce("base_seq", F.lit(0)))
     aggs = [F.max_by(F.col("op"), F.when(F.col("ok") & F.col("op").isin("index", "create", "delete"),
                                          F.col("seq"))).alias("last_op"),
