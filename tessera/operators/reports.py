@@ -2,8 +2,8 @@
 
 All are grouped aggregates with partial (map-side) aggregation, so a hot
 department or office is combined inside each task before the shuffle.  The
-only window is the per-department dense rank, which Spark limits to the top
-ranks before shuffling (``WindowGroupLimit``).
+only window is the per-department dense rank over distinct salaries, which
+Spark limits to the top ranks before shuffling (``WindowGroupLimit``).
 """
 
 from __future__ import annotations
@@ -119,22 +119,28 @@ def location_compensation(df: DataFrame, keys: Sequence[str] = ("country", "offi
 def top_performers(df: DataFrame, key: str = "department", value: str = "salary", k: int = 10) -> DataFrame:
     """Dense-rank ``value`` per key first, keep ranks <= k among high-rated rows, summarise.
 
-    The rank filter sits directly on the window so Spark applies a partial
-    group limit before the shuffle; the rating filter follows it and so never
-    promotes lower salaries.
+    Rows are first grouped by (key, value) with partial aggregation, which
+    collapses tied values (and repeated rows) inside each task; the dense rank
+    then runs over distinct values only, with Spark's partial group limit
+    before the shuffle.  The rating filter applies after ranking - the
+    grouped rows carry counts and sums of their high-rated rows - so it never
+    promotes lower salaries, and the summary is exact sums, not a join.
     """
+    hp = high_performer()
+    v = F.col(value)
+    per_value = (df.filter(v.isNotNull())
+                 .groupBy(key, value).agg(F.count_if(hp).alias("_n"),
+                                          F.sum(F.when(hp, F.col("projects_completed"))).alias("_p")))
     w = Window.partitionBy(key).orderBy(F.desc(value))
-    ranked = (df.select(key, value, "last_rating", "projects_completed")
-              .filter(F.col(value).isNotNull())
-              .withColumn("rank", F.dense_rank().over(w))
-              .filter(F.col("rank") <= k))
-    kept = ranked.filter(high_performer())
+    top = per_value.withColumn("_rank", F.dense_rank().over(w)).filter(F.col("_rank") <= k)
+    kept = top.filter(F.col("_n") > 0)
+    n = F.sum("_n")
     return kept.groupBy(key).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.round(F.avg(value), 2).alias("mean_salary"),
+        n.alias("count"),
+        F.round(F.sum(v.cast("bigint") * F.col("_n")) / n, 2).alias("mean_salary"),
         F.max(value).alias("max_salary"),
-        F.round(F.avg("projects_completed"), 2).alias("mean_projects"),
-        F.sum("projects_completed").cast("bigint").alias("total_projects"),
+        F.round(F.sum("_p") / n, 2).alias("mean_projects"),
+        F.sum("_p").cast("bigint").alias("total_projects"),
     )
 
 
