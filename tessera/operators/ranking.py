@@ -14,16 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import shared_dir
+from tessera.session import materialize
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
                          num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based position under ``order``, which must be a total order up to identical rows.
 
-    The range-partitioned, sorted rows are checkpointed to the shared folder so
-    that partition membership cannot change between counting and numbering,
-    also when executors are lost and tasks re-run.
+    The range-partitioned, sorted rows are written as a table to the shared
+    folder together with their partition and row ids, so that partition
+    membership cannot change between counting and numbering, also when
+    executors are lost and tasks re-run.  Reading the table back does not need
+    the original file layout: the ids are columns.
     """
     return positions_and_total(df, order, name, num_partitions)[0]
 
@@ -32,13 +34,11 @@ def positions_and_total(df: DataFrame, order: Sequence[Column], name: str = "pos
                         num_partitions: int | None = None) -> tuple[DataFrame, int]:
     """:func:`with_global_position` plus the row count, which the per-partition counts already give."""
     spark = df.sparkSession
-    shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    ranged = materialize(df.repartitionByRange(n, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()), "positions")
     counts = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, running = [], 0
     for pid in range(max(counts, default=-1) + 1):

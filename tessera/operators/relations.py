@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.predicates import definitely
-from tessera.session import shared_dir
+from tessera.session import materialize
 
 
 def split_relation(df: DataFrame, name: str, relation_col: str = "relation") -> DataFrame:
@@ -85,19 +85,18 @@ def ancestor_paths(units: DataFrame, id_col: str = "unit_id", parent_col: str =
     the row of that parent and prepends its path, so path lengths double
     and chains of any length resolve in a logarithmic number of rounds.  A
     parent id naming no unit, or a path that revisits a unit, marks the
-    unit broken.  Every round is checkpointed to cut the lineage.
+    unit broken.  Every round is written to the shared folder to cut the lineage.
 
     Returns ``(id, root_id, depth, path, broken)``.
     """
-    shared_dir(units.sparkSession)
     nodes = units.select(F.col(id_col).alias("id"), F.col(parent_col).alias("up"))
     known = nodes.select(F.col("id").alias("_known"))
     state = (nodes.join(known, nodes["up"] == known["_known"], "left")
              .select("id", F.array("id").alias("path"), "up",
                      F.when(F.col("up").isNull(), F.lit("root"))
                      .when(F.col("_known").isNull(), F.lit("broken"))
-                     .otherwise(F.lit("open")).alias("status"))
-             .checkpoint(eager=True))
+                     .otherwise(F.lit("open")).alias("status")))
+    state = materialize(state, "ancestors")
     for _ in range(max_rounds):
         if state.filter(F.col("status") == "open").limit(1).count() == 0:
             break
@@ -110,7 +109,7 @@ def ancestor_paths(units: DataFrame, id_col: str = "unit_id", parent_col: str =
         step = step.select("id", "path", "up", F.when(
             F.size(F.array_distinct("path")) < F.size("path"), F.lit("broken")).otherwise(
             F.col("p_status")).alias("status"))
-        state = done.unionByName(step).checkpoint(eager=True)
+        state = materialize(done.unionByName(step), "ancestors")
     else:
         raise RuntimeError("ancestor resolution did not converge")
     ok = F.col("status") == "root"

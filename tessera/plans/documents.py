@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions import text
 from tessera.operators import aggregations as agg
 from tessera.operators import search
-from tessera.session import shared_dir
+from tessera.session import materialize
 from tessera.tables import load
 
 
@@ -18,10 +18,9 @@ def english_documents_top10(spark: SparkSession, root: str, query: str = "rewh o
     BM25 statistics cover every document (all languages) before the language
     filter; the score is rounded to 6 decimals and ties go to the smaller id.
     """
-    shared_dir(spark)
-    docs = (load(spark, root, "documents")
-            .select("doc_id", "lang", "source", text.standard_tokens(F.col("text")).alias("tokens"))
-            .checkpoint(eager=True))
+    docs = materialize(load(spark, root, "documents")
+                       .select("doc_id", "lang", "source", text.standard_tokens(F.col("text")).alias("tokens")),
+                       "document-index")
     terms = text.analyze_query(query)
     stats = search.field_stats(docs, "tokens", terms)
     scored = (docs.withColumn("score", F.round(search.bm25("tokens", terms, stats), 6))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions import text
 from tessera.functions.predicates import definitely, flattened_match, nested_match
 from tessera.operators import analysis, search
-from tessera.session import scratch_path, shared_dir
+from tessera.session import materialize, scratch_path
 from tessera.tables import load
 
 
@@ -26,18 +26,17 @@ def _analysed(spark: SparkSession, root: str, *fields: str, fold: bool = False,
               keep: tuple[str, ...] = ()) -> DataFrame:
     """Analysed token arrays of the given fields, stored once like an index.
 
-    The arrays are checkpointed to the shared folder: statistics and scoring
-    then read stored arrays instead of tokenising twice, and the optimizer
-    cannot inline the tokeniser into the scoring lambdas (which would run
-    it once per array element).
+    The arrays are written as a table to the shared folder: statistics and
+    scoring then read stored arrays instead of tokenising twice, and the
+    optimizer cannot inline the tokeniser into the scoring lambdas (which
+    would run it once per array element).
     """
     r = recipes(spark, root)
     cols = []
     for f in fields:
         toks = text.standard_tokens(F.col(f))
         cols.append((text.ascii_fold(toks) if fold else toks).alias(f"{f}_tokens"))
-    shared_dir(spark)
-    return r.select("recipe_id", *keep, *cols).checkpoint(eager=True)
+    return materialize(r.select("recipe_id", *keep, *cols), "recipe-index")
 
 
 def _ranked(spark: SparkSession, root: str, field: str, query: str, operator: str = "or",
