@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import materialize
@@ -60,3 +60,52 @@ def equal_count_tile(position: Column, total: int, n: int) -> Column:
         return first.cast("int")
     rest = F.lit(r) + F.ceil((position - F.lit(big)) / F.lit(q))
     return F.when(position <= F.lit(big), first).otherwise(rest).cast("int")
+
+
+def equal_count_tiles(df: DataFrame, value: str, tie: str, n: int, out: str = "tile",
+                      max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Tile (1..n) of every row when rows ordered by (value, nulls first; tie) are cut into ``n``
+    consecutive tiles whose sizes differ by at most one, larger tiles first.
+
+    Only the distinct values are ordered: rows are counted per value (a
+    partial aggregate), cumulative counts give each value's range of ranks,
+    and a value whose range lies inside one tile sends all its rows there
+    through a join.  Only the rows of values whose range crosses a tile
+    boundary (at most ``n - 1`` values) are ranked individually by ``tie``,
+    again by a range-partitioned sort.  No step sorts the whole table.
+    """
+    from tessera.operators.joins import broadcast_if_small
+
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
+    staged = materialize(per_value.repartitionByRange(parts, F.asc_nulls_first(value))
+                         .sortWithinPartitions(F.asc_nulls_first(value))
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()), "value-counts")
+    sums = {r["_pid"]: r["s"] for r in staged.groupBy("_pid").agg(F.sum("_c").alias("s")).collect()}
+    offsets, total = [], 0
+    for pid in range(max(sums, default=-1) + 1):
+        offsets.append(total)
+        total += sums.get(pid, 0)
+    if total == 0:
+        return df.withColumn(out, F.lit(None).cast("int"))
+    offset_of = F.array(*[F.lit(o).cast("bigint") for o in offsets])
+    # each range partition of distinct values is a bounded group of similar size
+    w = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = staged.select(value, "_c", (F.get(offset_of, F.col("_pid")) + F.sum("_c").over(w)).alias("_end"))
+    ranges = ranges.withColumn("_start", F.col("_end") - F.col("_c") + 1)
+    ranges = ranges.select(value, "_start", equal_count_tile(F.col("_start"), total, n).alias("_t0"),
+                           equal_count_tile(F.col("_end"), total, n).alias("_t1"))
+    whole = broadcast_if_small(ranges.filter(F.col("_t0") == F.col("_t1")).select(
+        F.col(value).alias("_v"), F.col("_t0").alias(out)), max_broadcast_rows)
+    split = ranges.filter(F.col("_t0") != F.col("_t1")).select(F.col(value).alias("_v"), "_start")
+    easy = df.join(whole, df[value].eqNullSafe(whole["_v"])).drop("_v")
+    hard_rows = df.join(F.broadcast(split), df[value].eqNullSafe(split["_v"])).drop("_v")
+    ranked = with_global_position(hard_rows, [F.asc_nulls_first(value), F.asc(tie)], "_pos")
+    first = ranked.groupBy(value).agg(F.min("_pos").alias("_p0"))
+    ranked = ranked.join(F.broadcast(first.withColumnRenamed(value, "_v")),
+                         ranked[value].eqNullSafe(F.col("_v"))).drop("_v")
+    rank = F.col("_start") + F.col("_pos") - F.col("_p0")
+    hard = ranked.withColumn(out, equal_count_tile(rank, total, n)).drop("_start", "_pos", "_p0")
+    return easy.unionByName(hard)

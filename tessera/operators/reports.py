@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import share
 from tessera.functions.dates import days_since
-from tessera.operators.ranking import equal_count_tile, positions_and_total
+from tessera.operators.ranking import equal_count_tiles
 
 HIGH_RATINGS = ("Exceptional", "Exceeds Expectations")
 
@@ -53,13 +53,13 @@ def ntile_metrics(df: DataFrame, value: str = "salary", n: int = 4, key: str = "
                   tie: str = "record_id") -> DataFrame:
     """Equal-count tiles over the whole table, then shares and project totals per key and tile.
 
-    Rows are ordered by ``value`` (nulls first) and ``tie``.  Positions come
-    from :func:`with_global_position`, so no step runs in a single task.
+    Rows are ordered by ``value`` (nulls first) and ``tie``; tiles come from
+    :func:`equal_count_tiles`, which orders distinct values rather than rows,
+    so no step sorts the whole table or runs in a single task.
     """
     base = df.select(key, value, tie, "last_rating", "remote_work_eligible", "bonus_eligible",
                      "projects_completed")
-    ranked, total = positions_and_total(base, [F.asc_nulls_first(value), F.asc(tie)])
-    tiled = ranked.withColumn("salary_tile", equal_count_tile(F.col("position"), total, n))
+    tiled = equal_count_tiles(base, value, tie, n, "salary_tile")
     return tiled.groupBy(key, "salary_tile").agg(
         share(high_performer(), 3).alias("high_performer_ratio"),
         F.round(F.avg("projects_completed"), 2).alias("avg_projects"),

@@ -29,3 +29,30 @@ def test_last_before_strings_and_empty_partitions(spark):
     df = spark.createDataFrame(rows, "k string, o int, v string")
     got = {(r["k"], r["o"]): r["prev"] for r in last_before(df, "k", [F.asc("o")], "v", "prev", 32).collect()}
     assert got == brute(rows)
+
+
+def test_equal_count_tiles_with_hot_values_and_nulls(spark):
+    from tessera.operators.ranking import equal_count_tiles
+
+    rng = random.Random(3)
+    # a third of the rows share one value (crossing tile boundaries); nulls sort first; some ids repeat
+    rows = [(i, None if rng.random() < 0.05 else (500 if rng.random() < 0.35 else rng.randrange(1000)),
+             f"r{rng.randrange(4000):05d}") for i in range(3001)]
+    df = spark.createDataFrame(rows, "row int, v int, tie string")
+    got = {r["row"]: r["tile"] for r in equal_count_tiles(df, "v", "tie", 4).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[2]))
+    n = len(ordered)
+    q, extra = divmod(n, 4)
+    bounds, start = [], 0
+    for t in range(4):
+        size = q + (1 if t < extra else 0)
+        bounds.append((start, start + size))
+        start += size
+    # identical (v, tie) keys may fall either side of a boundary; compare tile counts per key
+    want_counts, got_counts = {}, {}
+    for idx, r in enumerate(ordered):
+        tile = next(t + 1 for t, (a, b) in enumerate(bounds) if a <= idx < b)
+        want_counts[(r[1], r[2], tile)] = want_counts.get((r[1], r[2], tile), 0) + 1
+    for r in rows:
+        got_counts[(r[1], r[2], got[r[0]])] = got_counts.get((r[1], r[2], got[r[0]]), 0) + 1
+    assert got_counts == want_counts
