@@ -53,6 +53,12 @@ def catalog_bulk_load(spark: SparkSession, root: str, out_dir: str | None = None
     return write_version(snapshot, f"{out}/snapshot")
 
 
+def catalog_bulk_load_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Successes and failures per bulk action type (``error`` for lines that are not actions)."""
+    _, counts = M.apply_bulk(catalog(spark, root), bulk_actions(spark, root), BODY_SCHEMA)
+    return counts
+
+
 def catalog_delete_ids(spark: SparkSession, root: str) -> DataFrame:
     """Catalog without the ids named by delete actions of the bulk files."""
     ids = bulk_actions(spark, root).filter(F.col("op") == "delete").select("id")

@@ -3,8 +3,9 @@
 A micro-batch can be replayed after a failure, and a topic can hold
 redelivered copies of a message.  Each batch therefore (1) keeps one row per
 message key, (2) drops keys already committed by earlier batches - read
-from the sink with partition pruning and an offset lower bound, so Parquet
-statistics skip old files - and (3) overwrites its own
+from the sink with partition pruning and, per topic partition, the batch's
+lowest offset as a lower bound, so Parquet statistics skip old files - and
+(3) overwrites its own
 ``micro_batch=<id>`` folder, so a replay of the same batch rewrites the
 same rows instead of adding them again.
 """
@@ -36,11 +37,19 @@ def exactly_once_append(batch: DataFrame, batch_id: int, sink: str, keys: Sequen
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(list(keys)).persist()
     try:
-        lo = fresh.agg(F.min(offset_col)).first()[0]
-        if lo is None:
+        part_cols = [k for k in keys if k != offset_col]
+        lows = fresh.groupBy(*part_cols).agg(F.min(offset_col).alias("lo")).collect()
+        if not lows:
             return 0
+        # one (topic, partition) range per row: a handful of rows, pushed into the Parquet scan
+        bound = F.lit(False)
+        for r in lows:
+            same = F.lit(True)
+            for c in part_cols:
+                same = same & (F.col(c).eqNullSafe(F.lit(r[c])))
+            bound = bound | (same & (F.col(offset_col) >= F.lit(r["lo"])))
         try:
-            seen = (spark.read.parquet(sink).filter((F.col(BATCH_COL) < batch_id) & (F.col(offset_col) >= lo))
+            seen = (spark.read.parquet(sink).filter((F.col(BATCH_COL) < batch_id) & bound)
                     .select(*keys).distinct())
             fresh_new = fresh.join(seen, list(keys), "left_anti")
         except AnalysisException:

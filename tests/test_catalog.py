@@ -144,3 +144,37 @@ def test_delete_upsert_and_append(spark, sf_small, duck):
            for a in acts if a[3] == "index" and a[4] is None and a[5] is not None}
     ids = [r[0] for r in appended.select("id").collect()]
     assert len(ids) == len(set(ids)) == len(cat) + len(new - set(cat))
+
+
+def test_bulk_counts_match_sequential_application(spark, sf_small, duck):
+    lines = duck.execute("SELECT file_name, line_no, line FROM bulk_lines").fetchall()
+    acts = brute_actions(lines)
+    cat = {r[0] for r in duck.execute("SELECT id FROM catalog_products").fetchall()}
+    present = set(cat)
+    want = {}
+    for seq, f, no, op, ident, doc, body_no in acts:
+        if op == "index" and ident is None:
+            ident = hashlib.sha256(f"{f}:{body_no}".encode()).hexdigest()
+        try:
+            body = json.loads(doc) if doc is not None else None
+        except ValueError:
+            body = None
+        if op == "error":
+            ok = False
+        elif op == "index":
+            ok = isinstance(body, dict)
+            if ok:
+                present.add(ident)
+        elif op == "create":
+            ok = isinstance(body, dict) and ident not in present
+            if isinstance(body, dict):
+                present.add(ident)
+        elif op == "update":
+            ok = ident in present and isinstance(body, dict) and isinstance(body.get("doc"), dict)
+        else:
+            ok = ident in present
+            present.discard(ident)
+        s, fl = want.get(op, (0, 0))
+        want[op] = (s + ok, fl + (not ok))
+    got = {r["op"]: (r["succeeded"], r["failed"]) for r in cp.catalog_bulk_load_counts(spark, sf_small).collect()}
+    assert got == want
