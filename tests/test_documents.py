@@ -8,7 +8,7 @@ from tests.oracle import assert_same_rows, duck_rows, spark_rows
     (dp.english_documents_top10, dp.ENGLISH_DOCUMENTS_TOP10_SQL, True),
     (dp.event_value_histogram, dp.EVENT_VALUE_HISTOGRAM_SQL, False),
 ], ids=["english_documents_top10", "event_value_histogram"])
-def test_matches_reference_sql(spark, sf_small, duck, job, sql, ordered):
+def test_matches_sql(spark, sf_small, duck, job, sql, ordered):
     got = job(spark, sf_small)
     if ordered:
         got = got.orderBy(got["score"].desc(), "doc_id")

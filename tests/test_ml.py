@@ -11,7 +11,7 @@ from tests.oracle import assert_same_rows, duck_rows, spark_rows
 
 @pytest.mark.parametrize("job,sql", [(ml.predict_label, ml.PREDICT_LABEL_SQL), (ml.label_accuracy, ml.LABEL_ACCURACY_SQL)],
                          ids=["predict_label", "label_accuracy"])
-def test_matches_reference_sql(spark, sf_small, duck, job, sql):
+def test_matches_sql(spark, sf_small, duck, job, sql):
     assert_same_rows(spark_rows(job(spark, sf_small)), duck_rows(duck, sql))
 
 

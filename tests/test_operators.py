@@ -49,7 +49,7 @@ def test_flattened_and_nested_matches(spark):
 
 
 def test_people_count_by_gender(spark):
-    # The small people table: name, age, gender.
+    # A small people table (name, age, gender) made up for the test.
     df = spark.createDataFrame([("a", 25, "F"), ("b", 30, "M"), ("c", 17, "M"), ("d", 40, "F")],
                                "name string, age int, gender string")
     got = {r[0]: r[1] for r in df.filter(F.col("age") > 18).groupBy("gender").count().collect()}
