@@ -273,3 +273,16 @@ p AS (SELECT TRY_CAST(id AS BIGINT) AS pid,
 SELECT p.tag, coalesce(sum(e.amount * e.quantity), 0) AS revenue, count(*) AS line_count
 FROM l JOIN p ON e.product_id = p.pid GROUP BY p.tag
 """
+
+
+def order_missing_status(spark: SparkSession, root: str) -> DataFrame:
+    """Number of orders whose status is missing, and the sum of their totals."""
+    return agg.missing_agg(purchase_orders(spark, root), "status", "total_amount").select(
+        "doc_count", F.col("sum").cast("double").alias("sum_total"))
+
+
+ORDER_MISSING_STATUS_SQL = """
+SELECT count(*) FILTER (WHERE status IS NULL) AS doc_count,
+       coalesce(sum(total_amount) FILTER (WHERE status IS NULL), 0)::DOUBLE AS sum_total
+FROM purchase_orders
+"""

@@ -28,3 +28,17 @@ def test_matches_sql(spark, sf_small, duck, job, sql):
 def test_tenure_is_ordered(spark, sf_small, duck):
     got = spark_rows(hr.employee_tenure(spark, sf_small))
     assert_same_rows(got, duck_rows(duck, hr.EMPLOYEE_TENURE_SQL), ordered=True)
+
+
+def test_latest_snapshot_is_independent_of_increments(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.snapshots import merge_latest
+    records = hr.staff(spark, sf_small)
+    once = merge_latest(None, records, "employee_id", ["timestamp", "record_id"], hr.LATEST_COLUMNS)
+    current = None
+    # three increments in an order unrelated to time, each merged into the previous version
+    for part in range(3):
+        inc = records.filter(F.abs(F.hash("record_id")) % 3 == part)
+        current = merge_latest(current, inc, "employee_id", ["timestamp", "record_id"], hr.LATEST_COLUMNS)
+    assert sorted(map(tuple, current.collect())) == sorted(map(tuple, once.collect()))

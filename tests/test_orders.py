@@ -50,3 +50,13 @@ def test_date_range_in_a_zone_covers_the_last_day(spark):
     got = {r[0] for r in df.filter(in_date_range("t", gte=dt.date(2024, 3, 1), lte=dt.date(2024, 3, 31),
                                                  time_zone=tz)).collect()}
     assert got == {2, 3}
+
+
+def test_order_missing_status(spark, sf_small, duck):
+    assert_same_rows(spark_rows(orders.order_missing_status(spark, sf_small)), duck_rows(duck, orders.ORDER_MISSING_STATUS_SQL))
+
+
+def test_staff_envelope_round_trip(spark, sf_small, duck):
+    from tessera.plans import streams
+    got = spark_rows(streams.staff_envelope_round_trip(spark, sf_small))
+    assert_same_rows(got, duck_rows(duck, streams.STAFF_ENVELOPE_ROUND_TRIP_SQL))
