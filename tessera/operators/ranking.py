@@ -62,6 +62,58 @@ def equal_count_tile(position: Column, total: int, n: int) -> Column:
     return F.when(position <= F.lit(big), first).otherwise(rest).cast("int")
 
 
+def value_rank_ranges(df: DataFrame, value: str) -> tuple[DataFrame, int]:
+    """Ranks covered by each distinct value in (value, nulls first) order, and the row count.
+
+    Returns ``(value, _start, _end)`` with 1-based inclusive ranks.  Rows are
+    counted per value (a partial aggregate); only the distinct values are
+    range-partitioned and sorted, each partition's running sums come from a
+    window over that bounded partition, and per-partition totals (one number
+    per partition) give the offsets.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
+    staged = materialize(per_value.repartitionByRange(parts, F.asc_nulls_first(value))
+                         .sortWithinPartitions(F.asc_nulls_first(value))
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()), "value-counts")
+    sums = {r["_pid"]: r["s"] for r in staged.groupBy("_pid").agg(F.sum("_c").alias("s")).collect()}
+    offsets, total = [], 0
+    for pid in range(max(sums, default=-1) + 1):
+        offsets.append(total)
+        total += sums.get(pid, 0)
+    offset_of = (F.array(*[F.lit(o).cast("bigint") for o in offsets]) if offsets
+                 else F.array().cast("array<bigint>"))
+    w = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = staged.select(value, "_c", (F.get(offset_of, F.col("_pid")) + F.sum("_c").over(w)).alias("_end"))
+    return ranges.select(value, (F.col("_end") - F.col("_c") + 1).alias("_start"), "_end"), total
+
+
+def exact_quantiles(df: DataFrame, value: str, quantiles: Sequence[float]) -> list[float | None]:
+    """Quantiles of the non-null values by linear interpolation between order statistics.
+
+    For ``h = (N - 1) * q`` the result is ``x[floor h] + (h - floor h) * (x[ceil h] - x[floor h])``
+    over the sorted values.  Order statistics come from per-value rank ranges,
+    so no task ever holds all values; two rows per quantile reach the driver.
+    """
+    ranges, total = value_rank_ranges(df.filter(F.col(value).isNotNull()), value)
+    if total == 0:
+        return [None for _ in quantiles]
+    wanted = set()
+    plan = []
+    for q in quantiles:
+        h = (total - 1) * float(q)
+        lo, hi = int(h // 1), int(-(-h // 1))
+        plan.append((h, lo, hi))
+        wanted.update({lo + 1, hi + 1})
+    rank_col = F.explode(F.array(*[F.lit(r) for r in sorted(wanted)]))
+    hits = (ranges.select(value, "_start", "_end", rank_col.alias("_r"))
+            .filter((F.col("_r") >= F.col("_start")) & (F.col("_r") <= F.col("_end"))).collect())
+    at = {r["_r"]: float(r[value]) for r in hits}
+    return [at[lo + 1] + (h - lo) * (at[hi + 1] - at[lo + 1]) for h, lo, hi in plan]
+
+
 def equal_count_tiles(df: DataFrame, value: str, tie: str, n: int, out: str = "tile",
                       max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Tile (1..n) of every row when rows ordered by (value, nulls first; tie) are cut into ``n``
@@ -76,25 +128,9 @@ def equal_count_tiles(df: DataFrame, value: str, tie: str, n: int, out: str = "t
     """
     from tessera.operators.joins import broadcast_if_small
 
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
-    staged = materialize(per_value.repartitionByRange(parts, F.asc_nulls_first(value))
-                         .sortWithinPartitions(F.asc_nulls_first(value))
-                         .withColumn("_pid", F.spark_partition_id())
-                         .withColumn("_mid", F.monotonically_increasing_id()), "value-counts")
-    sums = {r["_pid"]: r["s"] for r in staged.groupBy("_pid").agg(F.sum("_c").alias("s")).collect()}
-    offsets, total = [], 0
-    for pid in range(max(sums, default=-1) + 1):
-        offsets.append(total)
-        total += sums.get(pid, 0)
+    ranges, total = value_rank_ranges(df, value)
     if total == 0:
         return df.withColumn(out, F.lit(None).cast("int"))
-    offset_of = F.array(*[F.lit(o).cast("bigint") for o in offsets])
-    # each range partition of distinct values is a bounded group of similar size
-    w = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranges = staged.select(value, "_c", (F.get(offset_of, F.col("_pid")) + F.sum("_c").over(w)).alias("_end"))
-    ranges = ranges.withColumn("_start", F.col("_end") - F.col("_c") + 1)
     ranges = ranges.select(value, "_start", equal_count_tile(F.col("_start"), total, n).alias("_t0"),
                            equal_count_tile(F.col("_end"), total, n).alias("_t1"))
     whole = broadcast_if_small(ranges.filter(F.col("_t0") == F.col("_t1")).select(

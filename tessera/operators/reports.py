@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import share
 from tessera.functions.dates import days_since
-from tessera.operators.ranking import equal_count_tiles
+from tessera.operators.ranking import equal_count_tiles, exact_quantiles
 
 HIGH_RATINGS = ("Exceptional", "Exceeds Expectations")
 
@@ -73,12 +73,16 @@ def quantile_metrics(df: DataFrame, value: str = "salary", key: str = "departmen
                      quantiles: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Tiers cut at exact quantiles (linear interpolation), right-closed so ties stay together.
 
+    The cut points come from :func:`exact_quantiles` (per-value rank ranges),
+    so no single task collects the distinct values.
+
     Every key present is paired with every tier; an empty pair keeps null
     ratios and a zero total.  One aggregation pass computes all tiers as
     conditional aggregates, then ``inline`` turns them into rows, so no join
     or spine table is needed.
     """
-    cuts = df.agg(F.percentile(F.col(value), list(quantiles)).alias("q")).first()["q"]
+    cuts = exact_quantiles(df, value, quantiles)
+    cuts = None if cuts and cuts[0] is None else cuts
     labels = [f"Q{i + 1}" for i in range(len(quantiles) + 1)]
     v = F.col(value)
     tier = F.when(v.isNull(), F.lit(None))

@@ -56,3 +56,17 @@ def test_equal_count_tiles_with_hot_values_and_nulls(spark):
     for r in rows:
         got_counts[(r[1], r[2], got[r[0]])] = got_counts.get((r[1], r[2], got[r[0]]), 0) + 1
     assert got_counts == want_counts
+
+
+def test_exact_quantiles_match_linear_interpolation(spark):
+    import numpy as np
+
+    from tessera.operators.ranking import exact_quantiles
+
+    rng = random.Random(11)
+    vals = [None if rng.random() < 0.1 else (7 if rng.random() < 0.3 else rng.randrange(10000)) for _ in range(2501)]
+    df = spark.createDataFrame([(v,) for v in vals], "v int")
+    got = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.75, 1.0])
+    want = np.percentile([v for v in vals if v is not None], [0, 25, 50, 75, 100])
+    assert all(abs(g - w) < 1e-9 for g, w in zip(got, want))
+    assert exact_quantiles(df.filter("v is null"), "v", [0.5]) == [None]
