@@ -20,7 +20,11 @@ def test_last_before_matches_a_sequential_scan(spark):
     rows = [("hot" if rng.random() < 0.6 else f"k{rng.randrange(40)}", i,
              None if rng.random() < 0.7 else rng.randrange(1000)) for i in range(3000)]
     df = spark.createDataFrame(rows, "k string, o int, v int")
-    got = {(r["k"], r["o"]): r["prev"] for r in last_before(df, "k", [F.asc("o")], "v", "prev", 16).collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # many batches per partition
+    try:
+        got = {(r["k"], r["o"]): r["prev"] for r in last_before(df, "k", [F.asc("o")], "v", "prev", 16).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == brute(rows)
 
 
@@ -70,3 +74,29 @@ def test_exact_quantiles_match_linear_interpolation(spark):
     want = np.percentile([v for v in vals if v is not None], [0, 25, 50, 75, 100])
     assert all(abs(g - w) < 1e-9 for g, w in zip(got, want))
     assert exact_quantiles(df.filter("v is null"), "v", [0.5]) == [None]
+
+
+def test_scan_runs_matches_a_sequential_scan(spark):
+    from tessera.operators.scans import scan_runs
+
+    rng = random.Random(5)
+    rows = [("big" if rng.random() < 0.7 else f"f{rng.randrange(9)}", i, rng.random() < 0.3, f"v{i}")
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, o int, brk boolean, v string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # many batches per partition
+    try:
+        got = {(r["k"], r["o"]): (r["_run"], r["_next_v"], r["_next_o"])
+               for r in scan_runs(df, "k", [F.asc("o")], "brk", ["v", "o"], 16).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = {}
+    by_key = {}
+    for r in sorted(rows, key=lambda r: (r[0], r[1])):
+        by_key.setdefault(r[0], []).append(r)
+    for k, rs in by_key.items():
+        run = 0
+        for i, r in enumerate(rs):
+            nxt = rs[i + 1] if i + 1 < len(rs) else None
+            want[(k, r[1])] = (run, nxt[3] if nxt else None, nxt[1] if nxt else None)
+            run = 0 if r[2] else run + 1
+    assert got == want
