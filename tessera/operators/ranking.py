@@ -90,6 +90,16 @@ def value_rank_ranges(df: DataFrame, value: str) -> tuple[DataFrame, int]:
     return ranges.select(value, (F.col("_end") - F.col("_c") + 1).alias("_start"), "_end"), total
 
 
+def _values_at_ranks(ranges: DataFrame, value: str, ranks: Sequence[int]) -> dict[int, tuple]:
+    """``rank -> (value, start, end)`` for a few ranks (one small collect)."""
+    if not ranks:
+        return {}
+    r = F.explode(F.array(*[F.lit(int(x)) for x in sorted(set(ranks))]))
+    hits = (ranges.select(value, "_start", "_end", r.alias("_r"))
+            .filter((F.col("_r") >= F.col("_start")) & (F.col("_r") <= F.col("_end"))).collect())
+    return {h["_r"]: (h[value], h["_start"], h["_end"]) for h in hits}
+
+
 def exact_quantiles(df: DataFrame, value: str, quantiles: Sequence[float]) -> list[float | None]:
     """Quantiles of the non-null values by linear interpolation between order statistics.
 
@@ -100,48 +110,67 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: Sequence[float]) -> li
     ranges, total = value_rank_ranges(df.filter(F.col(value).isNotNull()), value)
     if total == 0:
         return [None for _ in quantiles]
-    wanted = set()
     plan = []
     for q in quantiles:
         h = (total - 1) * float(q)
         lo, hi = int(h // 1), int(-(-h // 1))
         plan.append((h, lo, hi))
-        wanted.update({lo + 1, hi + 1})
-    rank_col = F.explode(F.array(*[F.lit(r) for r in sorted(wanted)]))
-    hits = (ranges.select(value, "_start", "_end", rank_col.alias("_r"))
-            .filter((F.col("_r") >= F.col("_start")) & (F.col("_r") <= F.col("_end"))).collect())
-    at = {r["_r"]: float(r[value]) for r in hits}
-    return [at[lo + 1] + (h - lo) * (at[hi + 1] - at[lo + 1]) for h, lo, hi in plan]
+    at = _values_at_ranks(ranges, value, [x + 1 for _, lo, hi in plan for x in (lo, hi)])
+    return [float(at[lo + 1][0]) + (h - lo) * (float(at[hi + 1][0]) - float(at[lo + 1][0])) for h, lo, hi in plan]
+
+
+def _after(v: Column, bound) -> Column:
+    """``v`` sorts after ``bound`` in ascending order with nulls first."""
+    if bound is None:
+        return v.isNotNull()
+    return F.coalesce(v > F.lit(bound), F.lit(False))
 
 
 def equal_count_tiles(df: DataFrame, value: str, tie: str, n: int, out: str = "tile",
-                      max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                      window_rows: int = 5_000_000) -> DataFrame:
     """Tile (1..n) of every row when rows ordered by (value, nulls first; tie) are cut into ``n``
     consecutive tiles whose sizes differ by at most one, larger tiles first.
 
-    Only the distinct values are ordered: rows are counted per value (a
-    partial aggregate), cumulative counts give each value's range of ranks,
-    and a value whose range lies inside one tile sends all its rows there
-    through a join.  Only the rows of values whose range crosses a tile
-    boundary (at most ``n - 1`` values) are ranked individually by ``tie``,
-    again by a range-partitioned sort.  No step sorts the whole table.
+    Tiles are contiguous in value order, so only the values at the ``n - 1``
+    tile boundaries matter: a row's tile is one plus the number of boundary
+    values below its value - ``n - 1`` literal comparisons, no join.  Rows
+    whose value spans a boundary are ranked by ``tie`` within their value:
+    with a window when they are few, otherwise with a range-partitioned
+    global position.  No step sorts the whole table.
     """
-    from tessera.operators.joins import broadcast_if_small
-
     ranges, total = value_rank_ranges(df, value)
     if total == 0:
         return df.withColumn(out, F.lit(None).cast("int"))
-    ranges = ranges.select(value, "_start", equal_count_tile(F.col("_start"), total, n).alias("_t0"),
-                           equal_count_tile(F.col("_end"), total, n).alias("_t1"))
-    whole = broadcast_if_small(ranges.filter(F.col("_t0") == F.col("_t1")).select(
-        F.col(value).alias("_v"), F.col("_t0").alias(out)), max_broadcast_rows)
-    split = ranges.filter(F.col("_t0") != F.col("_t1")).select(F.col(value).alias("_v"), "_start")
-    easy = df.join(whole, df[value].eqNullSafe(whole["_v"])).drop("_v")
-    hard_rows = df.join(F.broadcast(split), df[value].eqNullSafe(split["_v"])).drop("_v")
-    ranked = with_global_position(hard_rows, [F.asc_nulls_first(value), F.asc(tie)], "_pos")
-    first = ranked.groupBy(value).agg(F.min("_pos").alias("_p0"))
-    ranked = ranked.join(F.broadcast(first.withColumnRenamed(value, "_v")),
-                         ranked[value].eqNullSafe(F.col("_v"))).drop("_v")
-    rank = F.col("_start") + F.col("_pos") - F.col("_p0")
-    hard = ranked.withColumn(out, equal_count_tile(rank, total, n)).drop("_start", "_pos", "_p0")
+    q, r = divmod(total, n)
+    cuts = [t * q + min(t, r) for t in range(1, n) if t * q + min(t, r) > 0]
+    at = _values_at_ranks(ranges, value, cuts)
+    v = F.col(value)
+    base = F.lit(1)
+    for c in cuts:
+        base = base + F.when(_after(v, at[c][0]), 1).otherwise(0)
+    straddling = {}
+    for c in cuts:
+        val, start, end = at[c]
+        if end > c:
+            straddling[val] = (start, end)
+    if not straddling:
+        return df.withColumn(out, base.cast("int"))
+    is_hard = F.lit(False)
+    for val in straddling:
+        is_hard = is_hard | (v.isNull() if val is None else F.coalesce(v == F.lit(val), F.lit(False)))
+    easy = df.filter(~is_hard).withColumn(out, base.cast("int"))
+    hard_rows = df.filter(is_hard)
+    start_of = F.lit(None).cast("bigint")
+    for val, (start, _) in straddling.items():
+        cond = v.isNull() if val is None else v == F.lit(val)
+        start_of = F.when(cond, F.lit(start)).otherwise(start_of)
+    if sum(e - s + 1 for s, e in straddling.values()) <= window_rows:
+        local = F.row_number().over(Window.partitionBy(value).orderBy(F.asc(tie)))
+        ranked = hard_rows.withColumn("_rank", start_of + local - F.lit(1))
+    else:
+        pos = with_global_position(hard_rows, [F.asc_nulls_first(value), F.asc(tie)], "_pos")
+        first = pos.groupBy(value).agg(F.min("_pos").alias("_p0"))
+        pos = pos.join(F.broadcast(first.withColumnRenamed(value, "_v")), pos[value].eqNullSafe(F.col("_v")))
+        ranked = pos.withColumn("_rank", start_of + F.col("_pos") - F.col("_p0")).drop("_v", "_pos", "_p0")
+    hard = ranked.withColumn(out, equal_count_tile(F.col("_rank"), total, n)).drop("_rank")
     return easy.unionByName(hard)

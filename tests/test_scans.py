@@ -44,6 +44,7 @@ def test_equal_count_tiles_with_hot_values_and_nulls(spark):
              f"r{rng.randrange(4000):05d}") for i in range(3001)]
     df = spark.createDataFrame(rows, "row int, v int, tie string")
     got = {r["row"]: r["tile"] for r in equal_count_tiles(df, "v", "tie", 4).collect()}
+    spread = {r["row"]: r["tile"] for r in equal_count_tiles(df, "v", "tie", 4, window_rows=0).collect()}
     ordered = sorted(rows, key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[2]))
     n = len(ordered)
     q, extra = divmod(n, 4)
@@ -57,9 +58,12 @@ def test_equal_count_tiles_with_hot_values_and_nulls(spark):
     for idx, r in enumerate(ordered):
         tile = next(t + 1 for t, (a, b) in enumerate(bounds) if a <= idx < b)
         want_counts[(r[1], r[2], tile)] = want_counts.get((r[1], r[2], tile), 0) + 1
+    spread_counts = {}
     for r in rows:
         got_counts[(r[1], r[2], got[r[0]])] = got_counts.get((r[1], r[2], got[r[0]]), 0) + 1
+        spread_counts[(r[1], r[2], spread[r[0]])] = spread_counts.get((r[1], r[2], spread[r[0]]), 0) + 1
     assert got_counts == want_counts
+    assert spread_counts == want_counts
 
 
 def test_exact_quantiles_match_linear_interpolation(spark):
