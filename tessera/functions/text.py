@@ -180,3 +180,12 @@ def stop_filter(words: Sequence[str] = ENGLISH_STOP_WORDS) -> Callable:
 def ascii_folding_filter() -> Callable:
     return lambda toks: F.transform(toks, lambda e: F.struct(e["pos"].alias("pos"),
                                                              ascii_fold_text(e["term"]).alias("term")))
+
+
+def stop_words(language: str = "english") -> list[str]:
+    """Stop words of a language: the short English list above, or Spark ML's default list."""
+    if language == "english":
+        return list(ENGLISH_STOP_WORDS)
+    from pyspark.ml.feature import StopWordsRemover
+
+    return list(StopWordsRemover.loadDefaultStopWords(language))

@@ -294,3 +294,21 @@ def dis_max(scores: Sequence[Column], tie_breaker: float = 0.0) -> Column:
     best = F.array_max(arr)
     total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
     return F.when(F.size(arr) > 0, best + F.lit(tie_breaker) * (total - best))
+
+
+def analyze_string(spark, query: str, char_filters: Sequence = (), tokenizer=None,
+                   token_filters: Sequence = ()) -> list[str]:
+    """Terms of a query string under an analyzer chain, run by the same Spark code as the field."""
+    from tessera.functions import text as tx
+
+    chain = tx.analyze(F.lit(query), char_filters, tokenizer, token_filters)
+    row = spark.range(1).select(chain.alias("a")).first()
+    return [e["term"] for e in row["a"]]
+
+
+def match_with_analyzer(docs: DataFrame, tokens, query: str, char_filters: Sequence = (), tokenizer=None,
+                        token_filters: Sequence = (), operator: str = "or") -> Column:
+    """BM25 of the query analysed with a chosen analyzer (not necessarily the field's own)."""
+    terms = analyze_string(docs.sparkSession, query, char_filters, tokenizer, token_filters)
+    stats = field_stats(docs, tokens, terms)
+    return bm25(tokens, terms, stats, operator)
