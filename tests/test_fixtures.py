@@ -97,3 +97,39 @@ def test_query_analyzer_decides_the_match(spark):
     own = match_with_analyzer(analysed, "t", "that", **field_chain)
     r = analysed.select(keyword.alias("k"), own.alias("o")).first()
     assert r["k"] is None and r["o"] is not None
+
+
+def test_four_bulk_actions(spark):
+    from tessera.plans.catalog import BODY_SCHEMA
+    from tessera.sources.bulk import read_bulk_actions
+
+    # A made-up bulk file: index 200, create 201, update 201, delete 200.
+    lines = ['{"index": {"_id": "200"}}', '{"name": "Espresso Machine", "price": 199, "in_stock": 5}',
+             '{"create": {"_id": "201"}}', '{"name": "Milk Frother", "price": 149, "in_stock": 14}',
+             '{"update": {"_id": "201"}}', '{"doc": {"price": 129}}', '{"delete": {"_id": "200"}}']
+    df = spark.createDataFrame([("f", i + 1, x) for i, x in enumerate(lines)], "file_name string, line_no bigint, line string")
+    empty = spark.createDataFrame([], "id string, name string, description string, price bigint, in_stock bigint, "
+                                      "is_active boolean, tags array<string>, created timestamp, version bigint")
+    snap, counts = M.apply_bulk(empty, read_bulk_actions(df), BODY_SCHEMA)
+    docs = {r["id"]: (r["name"], r["price"], r["in_stock"]) for r in snap.collect()}
+    assert docs == {"201": ("Milk Frother", 129, 14)}
+    assert {r["op"]: (r["succeeded"], r["failed"]) for r in counts.collect()} == {
+        "index": (1, 0), "create": (1, 0), "update": (1, 0), "delete": (1, 0)}
+
+
+def test_numeric_coercion(spark):
+    df = spark.createDataFrame([(1, '{"price": 7.4}'), (2, '{"price": "7.4"}'), (3, '{"price": "f7.4"}')],
+                               "id int, body string")
+    vmap, tmap = conform.parse_object(F.col("body"))
+    k, t = conform.field_value(vmap, tmap, "price")
+    value, ok = conform.number_or_numeric_text(k, t)
+    got = {r[0]: (r[1], r[2]) for r in df.select("id", value, ok).collect()}
+    assert got == {1: (7.4, True), 2: (7.4, True), 3: (None, False)}
+
+
+def test_nested_elements_counted_not_parents(spark):
+    # Two made-up departments with nested employees.
+    rows = [("Sales", [("Alice", 30), ("Bob", 25), ("Charlie", 35)]), ("Marketing", [("David", 40), ("Eve", 28)])]
+    df = spark.createDataFrame(rows, "name string, employees array<struct<name:string, age:int>>")
+    r = df.select(F.inline("employees")).agg(F.count(F.lit(1)).alias("n"), F.min("age").alias("youngest")).first()
+    assert (r["n"], r["youngest"]) == (5, 25)
