@@ -133,3 +133,36 @@ def test_nested_elements_counted_not_parents(spark):
     df = spark.createDataFrame(rows, "name string, employees array<struct<name:string, age:int>>")
     r = df.select(F.inline("employees")).agg(F.count(F.lit(1)).alias("n"), F.min("age").alias("youngest")).first()
     assert (r["n"], r["youngest"]) == (5, 25)
+
+
+def _departments(spark):
+    # A small made-up collection mixing departments (1, 2) and their employees.
+    rows = [(1, "department", None, "Development", None), (2, "department", None, "Marketing", None),
+            (3, "employee", 1, "Bo Andersen", 28), (4, "employee", 2, "John Doe", 44),
+            (5, "employee", 1, "James Evans", 32), (6, "employee", 1, "Daniel Harris", 52),
+            (7, "employee", 2, "Jane Park", 23), (8, "employee", 1, "Christina Parker", 29)]
+    return spark.createDataFrame(rows, "unit_id int, relation string, parent_id int, name string, age int")
+
+
+def test_children_and_parents(spark):
+    from tessera.operators import relations as rel
+
+    units = _departments(spark)
+    emps, depts = rel.split_relation(units, "employee"), rel.split_relation(units, "department")
+    assert {r[0] for r in rel.children_of(emps, 1).select("unit_id").collect()} == {3, 5, 6, 8}
+    assert {r[0] for r in rel.has_child(depts, emps, F.col("age") >= 50).select("unit_id").collect()} == {1}
+    older = rel.has_child_scored(depts, emps, F.lit(1.0), F.col("age") >= 30, "sum", 1, 3)
+    assert {(r[0], r[1]) for r in older.select("unit_id", "matching_children").collect()} == {(1, 2), (2, 1)}
+    young_parent = rel.has_parent(emps, depts, F.col("name") == "Marketing")
+    assert {r[0] for r in young_parent.select("unit_id").collect()} == {4, 7}
+
+
+def test_terms_lookup_through_a_follow_list(spark):
+    from tessera.operators import relations as rel
+
+    # Made-up users and stories: user 1 follows users 2 and 3.
+    users = spark.createDataFrame([(1, [2, 3]), (2, []), (3, [1, 2]), (4, [3, 1])], "id int, following array<int>")
+    stories = spark.createDataFrame([(1, 3), (2, 1), (3, 1), (4, 4), (5, 4), (6, 2)], "story int, user int")
+    follows = rel.lookup_members(users.filter(F.col("id") == 1), "following", "id", "user")
+    got = {r[0] for r in stories.join(follows, "user", "left_semi").select("story").collect()}
+    assert got == {1, 6}
