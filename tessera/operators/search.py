@@ -45,16 +45,31 @@ class FieldStats:
         return math.log(1.0 + (self.n_docs - d + 0.5) / (d + 0.5))
 
 
-def field_stats(docs: DataFrame, tokens, terms: Sequence[str]) -> FieldStats:
-    """Statistics over every document with at least one token, before any filter."""
+def field_stats(docs: DataFrame, tokens, terms: Sequence[str], inline_terms: int = 16) -> FieldStats:
+    """Statistics over every document with at least one token, before any filter.
+
+    Up to ``inline_terms`` query terms are counted in the same single pass;
+    for longer lists (fuzzy expansions) each document's distinct matching
+    terms are exploded and counted per term, which is linear in the tokens
+    whatever the number of terms.  One number per term reaches the driver.
+    """
     t = as_col(tokens)
     terms = sorted(set(terms))
     n = F.size(t)
-    row = docs.agg(F.count_if(n > 0).alias("n"), F.avg(F.when(n > 0, n)).alias("avgdl"),
-                   *[F.count_if(F.array_contains(t, F.lit(term))).alias(f"df{i}") for i, term in enumerate(terms)]
-                   ).first()
-    return FieldStats(int(row["n"] or 0), float(row["avgdl"] or 0.0),
-                      {term: int(row[f"df{i}"]) for i, term in enumerate(terms)})
+    if len(terms) <= inline_terms:
+        row = docs.agg(F.count_if(n > 0).alias("n"), F.avg(F.when(n > 0, n)).alias("avgdl"),
+                       *[F.count_if(F.array_contains(t, F.lit(term))).alias(f"df{i}") for i, term in enumerate(terms)]
+                       ).first()
+        return FieldStats(int(row["n"] or 0), float(row["avgdl"] or 0.0),
+                          {term: int(row[f"df{i}"]) for i, term in enumerate(terms)})
+    row = docs.agg(F.count_if(n > 0).alias("n"), F.avg(F.when(n > 0, n)).alias("avgdl")).first()
+    wanted = _lit_array(terms)
+    per_term = (docs.select(F.explode(F.array_distinct(F.filter(t, lambda x: F.array_contains(wanted, x))))
+                            .alias("term"))
+                .groupBy("term").agg(F.count(F.lit(1)).alias("df")).collect())
+    freq = {term: 0 for term in terms}
+    freq.update({r["term"]: int(r["df"]) for r in per_term})
+    return FieldStats(int(row["n"] or 0), float(row["avgdl"] or 0.0), freq)
 
 
 def _lit_array(values: Sequence[str]) -> Column:

@@ -43,7 +43,7 @@ def use_utc(spark: SparkSession) -> None:
 
 def _configured_dir(spark: SparkSession) -> str | None:
     sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None)
+    base = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if base:
         return base
     current = sc.getCheckpointDir()
