@@ -54,3 +54,33 @@ WITH c AS (SELECT floor(value / 25)::BIGINT AS b, count(*) AS n FROM events WHER
 spine AS (SELECT unnest(range(min(b), max(b) + 1)) AS b FROM c)
 SELECT (s.b * 25)::DOUBLE AS key, coalesce(c.n, 0) AS doc_count FROM spine s LEFT JOIN c ON s.b = c.b
 """
+
+
+def document_phrase_search(spark: SparkSession, root: str, phrase: str = "esndha reedes") -> DataFrame:
+    """Documents holding a two-word phrase (adjacent, in order), ranked by phrase BM25.
+
+    Statistics cover all documents; returns ``(doc_id, lang, freq, score)``.
+    """
+    docs = materialize(load(spark, root, "documents")
+                       .select("doc_id", "lang", text.standard_tokens(F.col("text")).alias("tokens")),
+                       "document-index")
+    terms = text.analyze_query(phrase)
+    stats = search.field_stats(docs, "tokens", terms)
+    freq = search.phrase_freq("tokens", terms)
+    return (docs.select("doc_id", "lang", "tokens", freq.cast("int").alias("freq"))
+            .filter(F.col("freq") >= 1)
+            .select("doc_id", "lang", "freq", search.phrase_score(F.col("freq"), "tokens", terms, stats).alias("score")))
+
+
+DOCUMENT_PHRASE_SEARCH_SQL = """
+WITH p AS (SELECT doc_id, lang, len(toks) AS dl, unnest(toks) AS term, generate_subscripts(toks, 1) - 1 AS pos
+           FROM (SELECT doc_id, lang, list_transform(regexp_extract_all(text, '[\\p{L}\\p{N}]+(?:[''’]\\p{L}+)*'),
+                                                     lambda x: lower(x)) AS toks FROM documents)),
+st AS (SELECT count(DISTINCT doc_id) AS n, avg(dl) AS avgdl FROM (SELECT DISTINCT doc_id, dl FROM p)),
+df AS (SELECT sum(ln(1 + (st.n - d.df + 0.5) / (d.df + 0.5))) AS idf
+       FROM (SELECT term, count(DISTINCT doc_id) AS df FROM p WHERE term IN ('esndha', 'reedes') GROUP BY term) d, st),
+m AS (SELECT a.doc_id, any_value(a.lang) AS lang, any_value(a.dl) AS dl, count(*) AS freq FROM p a JOIN p b
+      ON a.doc_id = b.doc_id AND b.pos = a.pos + 1 WHERE a.term = 'esndha' AND b.term = 'reedes' GROUP BY a.doc_id)
+SELECT m.doc_id, m.lang, m.freq::INT AS freq, df.idf * freq * 2.2 / (freq + 1.2 * (0.25 + 0.75 * dl / st.avgdl)) AS score
+FROM m, df, st
+"""
