@@ -65,3 +65,9 @@ def iso_millis_z(c) -> Column:
 
 def epoch_millis(c) -> Column:
     return F.unix_millis(as_col(c))
+
+
+def mm_ss_text(c) -> Column:
+    """``mm:ss`` of an instant given as text; text that is not a date comes back unchanged."""
+    s = as_col(c)
+    return F.coalesce(F.date_format(parse_instant_text(s), "mm:ss"), s)

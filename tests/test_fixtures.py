@@ -166,3 +166,17 @@ def test_terms_lookup_through_a_follow_list(spark):
     follows = rel.lookup_members(users.filter(F.col("id") == 1), "following", "id", "user")
     got = {r[0] for r in stories.join(follows, "user", "left_semi").select("story").collect()}
     assert got == {1, 6}
+
+
+def test_time_text_and_dynamic_policies(spark):
+    from tessera.functions.dates import mm_ss_text
+
+    df = spark.createDataFrame([("2024-11-11T01:53:42Z",), ("not a time",)], "t string")
+    assert [r[0] for r in df.select(mm_ss_text("t")).collect()] == ["53:42", "not a time"]
+    # Made-up documents: one with an unknown field, one without.
+    raw = spark.createDataFrame([(1, '{"rating": 4, "verified": true}'), (2, '{"rating": 3}')], "review_id int, body string")
+    checked = conform.dynamic_policy(raw, ["rating"])
+    assert [r[0] for r in conform.apply_policy(checked, "strict").select("review_id").collect()] == [2]
+    assert conform.apply_policy(checked, "ignore").count() == 2
+    added = {r["review_id"]: r["verified"] for r in conform.apply_policy(checked, "add").collect()}
+    assert added == {1: "true", 2: None}
