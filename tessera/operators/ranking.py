@@ -34,8 +34,9 @@ def positions_and_total(df: DataFrame, order: Sequence[Column], name: str = "pos
                         num_partitions: int | None = None) -> tuple[DataFrame, int]:
     """:func:`with_global_position` plus the row count, which the per-partition counts already give."""
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n, *order)
+    # without an explicit count, adaptive execution can merge small partitions
+    by_range = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    ranged = materialize(by_range
                          .sortWithinPartitions(*order)
                          .withColumn("_pid", F.spark_partition_id())
                          .withColumn("_mid", F.monotonically_increasing_id()), "positions")
@@ -71,10 +72,8 @@ def value_rank_ranges(df: DataFrame, value: str) -> tuple[DataFrame, int]:
     window over that bounded partition, and per-partition totals (one number
     per partition) give the offsets.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
-    staged = materialize(per_value.repartitionByRange(parts, F.asc_nulls_first(value))
+    staged = materialize(per_value.repartitionByRange(F.asc_nulls_first(value))
                          .sortWithinPartitions(F.asc_nulls_first(value))
                          .withColumn("_pid", F.spark_partition_id())
                          .withColumn("_mid", F.monotonically_increasing_id()), "value-counts")
