@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators import reports
 from tessera.operators.ranking import with_global_position
 from tessera.operators.snapshots import merge_latest, write_version
-from tessera.session import scratch_path
+from tessera.session import replace_mode, scratch_path
 from tessera.sources.csv import read_csv, write_csv
 from tessera.tables import STAFF_SCHEMA, load
 
@@ -132,8 +132,10 @@ GROUP BY department
 def staff_reports_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Batch HR job: read the records with the declared schema, write the five reports as CSV folders.
 
-    Each report is written by the executors (no report is collected); rerunning
-    overwrites the same folders.  Returns the first report read back from its folder.
+    Each report is written by the executors (no report is collected).
+    Rerunning into a folder this process created overwrites the same
+    folders; a folder passed in by the caller is never cleared.  Returns the
+    first report read back from its folder.
     """
     out = out_dir or scratch_path(spark, "staff-reports")
     records = staff(spark, root)
@@ -145,7 +147,7 @@ def staff_reports_job(spark: SparkSession, root: str, out_dir: str | None = None
         "top_performers": reports.top_performers(records, "department", "salary", 10),
     }
     for name, report in built.items():
-        write_csv(report, f"{out}/{name}", mode="overwrite")
+        write_csv(report, f"{out}/{name}", mode=replace_mode(out))
     schema = built["salary_stats"].schema
     return read_csv(spark, f"{out}/salary_stats", schema)
 
@@ -217,7 +219,7 @@ FROM (SELECT DISTINCT department AS label FROM staff_records WHERE department IS
 def csv_round_trip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Export every record as CSV with a header, read it back under the declared schema."""
     out = out_dir or scratch_path(spark, "staff-csv")
-    write_csv(staff(spark, root), out, mode="overwrite")
+    write_csv(staff(spark, root), out, mode=replace_mode(out))
     return read_csv(spark, out, STAFF_SCHEMA)
 
 

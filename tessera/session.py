@@ -71,9 +71,24 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+_MADE_HERE: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of one job."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE_HERE.add(path)
+    return path
+
+
+def replace_mode(path: str) -> str:
+    """Write mode for ``path``: overwrite only inside folders this process created.
+
+    Jobs rerun into their own scratch folders overwrite them; a folder that
+    came from a caller is never cleared - writing there fails if it exists.
+    """
+    p = path.rstrip("/")
+    return "overwrite" if any(p == m or p.startswith(m + "/") for m in _MADE_HERE) else "errorifexists"
 
 
 def ship_library(spark: SparkSession) -> None:

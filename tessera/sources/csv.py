@@ -20,7 +20,7 @@ _COMMON = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "
            "emptyValue": '""'}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = True) -> None:
     (df.write.mode(mode)
      .options(**{**_COMMON, "header": str(header).lower()})
      .option("ignoreLeadingWhiteSpace", "false")

@@ -42,3 +42,15 @@ def test_latest_snapshot_is_independent_of_increments(spark, sf_small):
         inc = records.filter(F.abs(F.hash("record_id")) % 3 == part)
         current = merge_latest(current, inc, "employee_id", ["timestamp", "record_id"], hr.LATEST_COLUMNS)
     assert sorted(map(tuple, current.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_caller_folders_are_never_cleared(spark, sf_small, tmp_path):
+    import pytest as _pytest
+    from pyspark.errors import AnalysisException
+
+    out = str(tmp_path / "reports")
+    hr.staff_reports_job(spark, sf_small, out_dir=out).count()
+    (tmp_path / "reports" / "keep.txt").write_text("made up for the test")
+    with _pytest.raises(AnalysisException):
+        hr.staff_reports_job(spark, sf_small, out_dir=out)
+    assert (tmp_path / "reports" / "keep.txt").read_text() == "made up for the test"
