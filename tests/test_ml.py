@@ -110,3 +110,17 @@ def test_model_jobs_capture_failures(spark):
     ex = {x["id"]: x for x in models.lm_examples(t, "text", char_tokens, 0, 8).collect()}
     assert ex[1]["input_ids"] == [97, 98, 99, 0, 0, 0, 0, 0] and ex[1]["attention_mask"] == [1, 1, 1, 0, 0, 0, 0, 0]
     assert ex[2]["input_ids"] == [120] * 8 and ex[2]["labels"] == ex[2]["input_ids"]
+
+
+def test_label_encode_decode_round_trip(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from tessera.plans.hr import label_mappings, staff
+    maps = label_mappings(spark, sf_small)
+    recs = staff(spark, sf_small).select("record_id", "department")
+    enc = models.encode_labels(recs, "department", maps)
+    dec = models.decode_labels(enc, "label_id", maps, out="decoded")
+    bad = dec.filter(~F.col("department").eqNullSafe(F.col("decoded"))).count()
+    assert bad == 0 and dec.count() == recs.count()
+    ids = sorted(r["label_id"] for r in maps.collect())
+    assert ids == list(range(len(ids)))
