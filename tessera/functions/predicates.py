@@ -8,7 +8,6 @@ not negated so Catalyst can still push them into the Parquet scan.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -149,10 +148,6 @@ def nested_match(array_field, cond) -> Column:
     return definitely(F.exists(as_col(array_field), cond))
 
 
-def escape_regex(text: str) -> str:
-    return re.escape(text)
-
-
 def in_date_range(field, gte=None, lte=None, time_zone=None, gt=None, lt=None) -> Column:
     """Calendar date range in a time zone; a date-only ``lte`` covers that whole day.
 
