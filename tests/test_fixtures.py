@@ -180,3 +180,37 @@ def test_time_text_and_dynamic_policies(spark):
     assert conform.apply_policy(checked, "ignore").count() == 2
     added = {r["review_id"]: r["verified"] for r in conform.apply_policy(checked, "add").collect()}
     assert added == {1: "true", 2: None}
+
+
+def _chain_terms(spark, texts, rule_lines, stem):
+    """Tokens -> synonyms -> (optional) stems, per (id, pos)."""
+    from tessera.operators import analysis
+
+    rules = analysis.synonym_rules(spark.createDataFrame(list(enumerate(rule_lines, 1)), "line_no bigint, line string"))
+    docs = spark.createDataFrame(texts, "id int, t string")
+    toks = analysis.token_table(docs, "id", text.standard_tokens(F.col("t")))
+    out = analysis.apply_synonyms(toks, rules, "id")
+    if stem:
+        out = analysis.stem_tokens(out, "id")
+    got = {}
+    for r in out.collect():
+        got.setdefault(r["id"], {}).setdefault(r["pos"], set()).add(r["term"])
+    return got
+
+
+def test_synonym_rules_replace_and_expand(spark):
+    # Made-up rule lines and text for the test.
+    lines = ["awful => terrible", "awesome => great, super", "elasticsearch, logstash, kibana => elk", "weird, strange"]
+    got = _chain_terms(spark, [(1, "Awesome weird elasticsearch, awful day")], lines, stem=False)[1]
+    assert got == {0: {"great", "super"}, 1: {"weird", "strange"}, 2: {"elk"}, 3: {"terrible"}, 4: {"day"}}
+
+
+def test_synonyms_then_stems_match_inflected_queries(spark):
+    # Made-up rule lines, document and queries for the test.
+    lines = ["firm => company", "love, enjoy"]
+    doc = _chain_terms(spark, [(1, "I love working for my firm!")], lines, stem=True)[1]
+    doc_terms = set().union(*doc.values())
+    for qid, query in [(2, "enjoy work"), (3, "love working")]:
+        q = _chain_terms(spark, [(qid, query)], lines, stem=True)[qid]
+        assert all(terms & doc_terms for terms in q.values()), query
+    assert {"enjoi", "love", "work", "compani"} <= doc_terms
