@@ -43,8 +43,10 @@ def test_equal_count_tiles_with_hot_values_and_nulls(spark):
     rows = [(i, None if rng.random() < 0.05 else (500 if rng.random() < 0.35 else rng.randrange(1000)),
              f"r{rng.randrange(4000):05d}") for i in range(3001)]
     df = spark.createDataFrame(rows, "row int, v int, tie string")
-    got = {r["row"]: r["tile"] for r in equal_count_tiles(df, "v", "tie", 4).collect()}
-    spread = {r["row"]: r["tile"] for r in equal_count_tiles(df, "v", "tie", 4, window_rows=0).collect()}
+    got = {r["row"]: r["tile"] for r in equal_count_tiles(df, "v", "tie", 4, small_input_bytes=0).collect()}
+    spread = {r["row"]: r["tile"]
+              for r in equal_count_tiles(df, "v", "tie", 4, window_rows=0, small_input_bytes=0).collect()}
+    small = {r["row"]: r["tile"] for r in equal_count_tiles(df, "v", "tie", 4).collect()}
     ordered = sorted(rows, key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[2]))
     n = len(ordered)
     q, extra = divmod(n, 4)
@@ -58,12 +60,14 @@ def test_equal_count_tiles_with_hot_values_and_nulls(spark):
     for idx, r in enumerate(ordered):
         tile = next(t + 1 for t, (a, b) in enumerate(bounds) if a <= idx < b)
         want_counts[(r[1], r[2], tile)] = want_counts.get((r[1], r[2], tile), 0) + 1
-    spread_counts = {}
+    spread_counts, small_counts = {}, {}
     for r in rows:
+        small_counts[(r[1], r[2], small[r[0]])] = small_counts.get((r[1], r[2], small[r[0]]), 0) + 1
         got_counts[(r[1], r[2], got[r[0]])] = got_counts.get((r[1], r[2], got[r[0]]), 0) + 1
         spread_counts[(r[1], r[2], spread[r[0]])] = spread_counts.get((r[1], r[2], spread[r[0]]), 0) + 1
     assert got_counts == want_counts
     assert spread_counts == want_counts
+    assert small_counts == want_counts
 
 
 def test_exact_quantiles_match_linear_interpolation(spark):
@@ -74,10 +78,11 @@ def test_exact_quantiles_match_linear_interpolation(spark):
     rng = random.Random(11)
     vals = [None if rng.random() < 0.1 else (7 if rng.random() < 0.3 else rng.randrange(10000)) for _ in range(2501)]
     df = spark.createDataFrame([(v,) for v in vals], "v int")
-    got = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.75, 1.0])
     want = np.percentile([v for v in vals if v is not None], [0, 25, 50, 75, 100])
-    assert all(abs(g - w) < 1e-9 for g, w in zip(got, want))
-    assert exact_quantiles(df.filter("v is null"), "v", [0.5]) == [None]
+    for limit in (0, 1 << 40):
+        got = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.75, 1.0], small_input_bytes=limit)
+        assert all(abs(g - w) < 1e-9 for g, w in zip(got, want))
+        assert exact_quantiles(df.filter("v is null"), "v", [0.5], small_input_bytes=limit) == [None]
 
 
 def test_scan_runs_matches_a_sequential_scan(spark):
