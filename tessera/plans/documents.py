@@ -84,3 +84,36 @@ m AS (SELECT a.doc_id, any_value(a.lang) AS lang, any_value(a.dl) AS dl, count(*
 SELECT m.doc_id, m.lang, m.freq::INT AS freq, df.idf * freq * 2.2 / (freq + 1.2 * (0.25 + 0.75 * dl / st.avgdl)) AS score
 FROM m, df, st
 """
+
+
+def document_sloppy_search(spark: SparkSession, root: str, phrase: str = "esndha reedes", slop: int = 2) -> DataFrame:
+    """Documents holding the phrase terms near each other (gaps and swaps up to ``slop``), ranked by closeness.
+
+    Returns ``(doc_id, lang, sloppy_freq, score)``; statistics cover all documents.
+    """
+    docs = materialize(load(spark, root, "documents")
+                       .select("doc_id", "lang", text.standard_tokens(F.col("text")).alias("tokens")),
+                       "document-index")
+    terms = text.analyze_query(phrase)
+    stats = search.field_stats(docs, "tokens", terms)
+    f = search.sloppy_freq("tokens", terms, slop)
+    return (docs.select("doc_id", "lang", "tokens", f.alias("sloppy_freq"))
+            .filter(F.col("sloppy_freq") > 0)
+            .select("doc_id", "lang", "sloppy_freq",
+                    search.phrase_score(F.col("sloppy_freq"), "tokens", terms, stats).alias("score")))
+
+
+DOCUMENT_SLOPPY_SEARCH_SQL = """
+WITH p AS (SELECT doc_id, lang, len(toks) AS dl, unnest(toks) AS term, generate_subscripts(toks, 1) - 1 AS pos
+           FROM (SELECT doc_id, lang, list_transform(regexp_extract_all(text, '[\\p{L}\\p{N}]+(?:[''’]\\p{L}+)*'),
+                                                     lambda x: lower(x)) AS toks FROM documents)),
+st AS (SELECT count(DISTINCT doc_id) AS n, avg(dl) AS avgdl FROM (SELECT DISTINCT doc_id, dl FROM p)),
+df AS (SELECT sum(ln(1 + (st.n - d.df + 0.5) / (d.df + 0.5))) AS idf
+       FROM (SELECT term, count(DISTINCT doc_id) AS df FROM p WHERE term IN ('esndha', 'reedes') GROUP BY term) d, st),
+d AS (SELECT a.doc_id, a.pos, any_value(a.lang) AS lang, any_value(a.dl) AS dl, min(abs(a.pos - (b.pos - 1))) AS dist
+      FROM p a JOIN p b ON a.doc_id = b.doc_id WHERE a.term = 'esndha' AND b.term = 'reedes' GROUP BY a.doc_id, a.pos),
+m AS (SELECT doc_id, any_value(lang) AS lang, any_value(dl) AS dl, sum(1.0 / (1 + dist)) AS f
+      FROM d WHERE dist <= 2 GROUP BY doc_id)
+SELECT m.doc_id, m.lang, m.f AS sloppy_freq, df.idf * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * dl / st.avgdl)) AS score
+FROM m, df, st
+"""

@@ -8,7 +8,8 @@ from tests.oracle import assert_same_rows, duck_rows, spark_rows
     (dp.english_documents_top10, dp.ENGLISH_DOCUMENTS_TOP10_SQL, True),
     (dp.event_value_histogram, dp.EVENT_VALUE_HISTOGRAM_SQL, False),
     (dp.document_phrase_search, dp.DOCUMENT_PHRASE_SEARCH_SQL, False),
-], ids=["english_documents_top10", "event_value_histogram", "document_phrase_search"])
+    (dp.document_sloppy_search, dp.DOCUMENT_SLOPPY_SEARCH_SQL, False),
+], ids=["english_documents_top10", "event_value_histogram", "document_phrase_search", "document_sloppy_search"])
 def test_matches_sql(spark, sf_small, duck, job, sql, ordered):
     got = job(spark, sf_small)
     if ordered:
