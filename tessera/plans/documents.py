@@ -117,3 +117,48 @@ m AS (SELECT doc_id, any_value(lang) AS lang, any_value(dl) AS dl, sum(1.0 / (1
 SELECT m.doc_id, m.lang, m.f AS sloppy_freq, df.idf * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * dl / st.avgdl)) AS score
 FROM m, df, st
 """
+
+
+def document_label_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per document language: labelled documents and the shares marked quality and toxic.
+
+    Labels are reduced per document id first (one row each), then joined to
+    the documents on the id.
+    """
+    labels = load(spark, root, "labels").select("doc_id", "quality", "toxic")
+    docs = load(spark, root, "documents").select("doc_id", "lang")
+    joined = docs.join(labels, "doc_id")
+    return joined.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("labelled"),
+        F.avg(F.col("quality").cast("double")).alias("quality_share"),
+        F.avg(F.col("toxic").cast("double")).alias("toxic_share"))
+
+
+DOCUMENT_LABEL_RATES_SQL = """
+SELECT d.lang, count(*) AS labelled, avg(l.quality::DOUBLE) AS quality_share, avg(l.toxic::DOUBLE) AS toxic_share
+FROM documents d JOIN labels l USING (doc_id) GROUP BY d.lang
+"""
+
+
+def document_vector_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Documents nearest (cosine similarity + 1) to the embedding with the smallest id of non-zero norm."""
+    emb = load(spark, root, "embeddings").filter(F.col("embedding").isNotNull() & (search.vector_norm("embedding") > 0))
+    row = emb.orderBy("vec_id").select("embedding").limit(1).collect()
+    q = [float(x) for x in row[0]["embedding"]] if row else []
+    docs = load(spark, root, "documents").select("doc_id", "lang")
+    scored = (emb.select(F.col("vec_id").alias("doc_id"), (search.cosine("embedding", q) + F.lit(1.0)).alias("score"))
+              .join(docs, "doc_id"))
+    return search.top_k(scored.filter(F.col("score").isNotNull()), k, "score", "doc_id").select(
+        "rank", "doc_id", "lang", "score")
+
+
+DOCUMENT_VECTOR_TOP_K_SQL = """
+WITH q AS (SELECT embedding::DOUBLE[] AS q FROM embeddings
+           WHERE embedding IS NOT NULL AND list_sum(list_transform(embedding, lambda x: x::DOUBLE * x)) > 0
+           ORDER BY vec_id LIMIT 1),
+s AS (SELECT e.vec_id AS doc_id, d.lang, list_cosine_similarity(e.embedding::DOUBLE[], q.q) + 1 AS score
+      FROM embeddings e JOIN documents d ON d.doc_id = e.vec_id, q
+      WHERE e.embedding IS NOT NULL AND list_sum(list_transform(e.embedding, lambda x: x::DOUBLE * x)) > 0)
+SELECT (row_number() OVER (ORDER BY score DESC, doc_id))::INT AS rank, doc_id, lang, score
+FROM s ORDER BY score DESC, doc_id LIMIT 10
+"""
