@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tessera.plans import catalog, hr, orders, org, recipes, reviews
+from tessera.plans import catalog, documents, hr, orders, org, recipes, reviews
 
 UNPARTITIONED_WINDOW = re.compile(r"Window \[[^\n]*\], \[\], \[")
 
@@ -16,10 +16,12 @@ JOBS = [hr.salary_stats_by_dept_level, hr.retention_by_department, hr.salary_til
         recipes.bool_scored_search, recipes.recipe_nested_match, recipes.follow_feed, recipes.stemmed_tokens,
         recipes.fuzzy_term_search, org.org_ancestor_paths, org.org_inner_hits, org.org_parents_scored_by_children,
         catalog.bulk_action_table, catalog.catalog_upsert, catalog.stock_decrement_from_orders,
-        reviews.review_rating_by_product, reviews.infer_field_types]
+        reviews.review_rating_by_product, reviews.infer_field_types, documents.document_phrase_search,
+        documents.document_sloppy_search, documents.document_label_rates, documents.event_value_histogram]
 
 # Windows over results already cut to a few rows (a top-k or one row per status).
-BOUNDED = [orders.tag_terms_agg, orders.status_sub_aggregate, recipes.paged_search, recipes.vector_top_k]
+BOUNDED = [orders.tag_terms_agg, orders.status_sub_aggregate, recipes.paged_search, recipes.vector_top_k,
+           documents.document_vector_top_k, documents.english_documents_top10]
 
 
 def _plan(df) -> str:
