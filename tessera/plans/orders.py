@@ -232,8 +232,10 @@ FROM purchase_orders
 def orders_in_date_range(spark: SparkSession, root: str) -> DataFrame:
     """Orders placed from 2024-03-01 through 2024-03-31 in UTC+02:00 (the last day whole).
 
-    The bounds become UTC literals, so the comparison is pushed into the Parquet scan.
+    The bounds become UTC literals, so the comparison is pushed into the Parquet scan;
+    the stored times carry no zone and are UTC, so the session reads them in UTC.
     """
+    use_utc(spark)
     tz = dt.timezone(dt.timedelta(hours=2))
     o = purchase_orders(spark, root)
     return o.filter(in_date_range("purchased_at", gte=dt.date(2024, 3, 1), lte=dt.date(2024, 3, 31),
