@@ -73,6 +73,10 @@ def encode_text(text: str | None, ranks: bytes, pattern: str = SPLIT_PATTERN, le
     return np.array(ids, "<u4").tobytes()
 
 
+def decode_ids(packed: bytes | None, ranks: bytes, pattern: str = SPLIT_PATTERN) -> bytes:
+    return encoding(ranks, pattern).decode_bytes(np.frombuffer(packed or b"", "<u4").tolist())
+
+
 def encode(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Packed token ids of a text column; a null text gives no tokens, as an empty one."""
     def run(texts: pd.Series) -> pd.Series:
@@ -84,8 +88,7 @@ def encode(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
 def decode(tokens: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """The raw bytes that packed token ids stand for; null ids give no bytes."""
     def run(packed: pd.Series) -> pd.Series:
-        tokenizer = encoding(ranks, pattern)
-        return packed.map(lambda ids: tokenizer.decode_bytes(np.frombuffer(ids or b"", "<u4").tolist()))
+        return packed.map(lambda ids: decode_ids(ids, ranks, pattern))
 
     return F.pandas_udf(run, "binary")(tokens)
 
@@ -102,10 +105,19 @@ def tokenize(docs: DataFrame, ranks: bytes) -> DataFrame:
     return docs.select(docs["doc_id"], docs["source"], encode(docs["text"], ranks).alias("tokens"))
 
 
+def round_trip(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """``struct<tokens, decoded>`` from one pass: the packed ids and the bytes they decode to."""
+    def run(texts: pd.Series) -> pd.DataFrame:
+        tokens = texts.map(lambda t: encode_text(t, ranks, pattern))
+        return pd.DataFrame({"tokens": tokens, "decoded": tokens.map(lambda ids: decode_ids(ids, ranks, pattern))})
+
+    return F.pandas_udf(run, "tokens binary, decoded binary")(text)
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again: number of tokens, digests of the ids and of the decoded bytes."""
-    ranks = read_ranks()
-    tokens = tokenize(load(spark, tables_dir, "documents"), ranks)
-    tokens = tokens.withColumn("decoded", decode(F.col("tokens"), ranks))
-    return tokens.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
-                         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    ship_library(spark)
+    both = round_trip(F.col("text"), read_ranks()).alias("both")
+    return load(spark, tables_dir, "documents").select("doc_id", both).select(
+        "doc_id", (F.octet_length("both.tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("both.tokens", 256).alias("ids_sha256"), F.sha2("both.decoded", 256).alias("decoded_sha256"))
