@@ -27,7 +27,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def _powers_of(base: int, n: int) -> np.ndarray:
     """``base ** 0 .. n - 1`` modulo 2**64; the table grows as longer texts come."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         steps = np.full(max(n, 1 << 17), base, _U64)
         steps[0] = 1
         _powers[base] = np.multiply.accumulate(steps)
