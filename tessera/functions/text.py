@@ -33,9 +33,9 @@ _EXTRA_FOLDS = {"ß": "ss", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE", "ø"
 
 
 def _single_char_folds() -> tuple[str, str]:
-    """Accented Latin letters (U+00C0-U+024F) whose canonical decomposition starts with ASCII."""
+    """Accented Latin letters (U+00C0-U+024F, U+1E00-U+1EFF) whose canonical decomposition starts with ASCII."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
@@ -96,11 +96,18 @@ def _code_point_char(cp: Column) -> Column:
     return F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
 
 
+def _is_character(cp: Column) -> Column:
+    """Whether a number is a code point that can stand alone; references to others stay as they are."""
+    return cp.between(1, 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
+
+
 def _decode_numeric_entities(s: Column) -> Column:
-    dec = F.array_distinct(F.regexp_extract_all(s, F.lit(r"&#([0-9]{1,7});"), 1))
+    dec = F.filter(F.array_distinct(F.regexp_extract_all(s, F.lit(r"&#([0-9]{1,7});"), 1)),
+                   lambda d: _is_character(d.cast("bigint")))
     s = F.aggregate(dec, s, lambda acc, d: F.replace(
         acc, F.concat(F.lit("&#"), d, F.lit(";")), _code_point_char(d.cast("bigint"))))
-    hexes = F.array_distinct(F.regexp_extract_all(s, F.lit(r"&#[xX]([0-9a-fA-F]{1,6});"), 1))
+    hexes = F.filter(F.array_distinct(F.regexp_extract_all(s, F.lit(r"&#[xX]([0-9a-fA-F]{1,6});"), 1)),
+                     lambda h: _is_character(F.conv(h, 16, 10).cast("bigint")))
     return F.aggregate(hexes, s, lambda acc, h: F.replace(
         F.replace(acc, F.concat(F.lit("&#x"), h, F.lit(";")), _code_point_char(F.conv(h, 16, 10).cast("bigint"))),
         F.concat(F.lit("&#X"), h, F.lit(";")), _code_point_char(F.conv(h, 16, 10).cast("bigint"))))

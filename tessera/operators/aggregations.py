@@ -156,25 +156,30 @@ def date_range_agg(df: DataFrame, field: str, ranges: Sequence[tuple], value: st
     return df.agg(F.array(*structs).alias("b")).select(F.inline("b"))
 
 
-def histogram(df: DataFrame, field: str, interval: float, extended_bounds: tuple | None = None) -> DataFrame:
+def histogram(df: DataFrame, field: str, interval: float, extended_bounds: tuple | None = None,
+              min_doc_count: int = 0) -> DataFrame:
     """Fixed-width buckets keyed ``floor(x / interval) * interval``; gaps filled with zero counts.
 
     Extended bounds widen the covered range but never drop data.  Counting
-    runs on integer bucket numbers; the spine of bucket numbers is generated
-    from the observed (and extended) bounds and left-joined to the counts.
+    runs on integer bucket numbers; a distributed range between the observed
+    (and extended) bounds is left-joined to the counts.  With
+    ``min_doc_count`` only buckets of at least so many rows are returned, and
+    gaps are never generated.
     """
     x = F.col(field)
     counts = (df.select(F.floor(x / F.lit(interval)).alias("b")).filter(F.col("b").isNotNull())
               .groupBy("b").agg(F.count(F.lit(1)).alias("doc_count")))
+    key = (F.col("b") * F.lit(interval)).cast("double").alias("key")
+    if min_doc_count > 0:
+        return counts.filter(F.col("doc_count") >= min_doc_count).select(key, "doc_count")
     lo_b, hi_b = F.min("b"), F.max("b")
     if extended_bounds is not None:
         lo_b = F.least(lo_b, F.lit(int(extended_bounds[0] // interval)))
         hi_b = F.greatest(hi_b, F.lit(int(extended_bounds[1] // interval)))
-    spine = counts.agg(lo_b.alias("lo"), hi_b.alias("hi")).filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("b"))
-    return (spine.join(counts, "b", "left")
-            .select((F.col("b") * F.lit(interval)).cast("double").alias("key"),
-                    F.coalesce(F.col("doc_count"), F.lit(0)).alias("doc_count")))
+    lo, hi = counts.agg(lo_b, hi_b).first()
+    spine = df.sparkSession.range(lo, hi + 1) if lo is not None else df.sparkSession.range(0)
+    return (spine.withColumnRenamed("id", "b").join(counts, "b", "left")
+            .select(key, F.coalesce(F.col("doc_count"), F.lit(0)).alias("doc_count")))
 
 
 def monthly_histogram(df: DataFrame, field: str, value: str) -> DataFrame:

@@ -58,8 +58,12 @@ def postings(df: DataFrame, id_col: str, tokens: Column) -> DataFrame:
     return grouped.join(dfs, "term").select(id_col, "term", "tf", "positions", "doc_len", "df")
 
 
+def _trimmed(c: Column) -> Column:
+    return F.btrim(c, F.lit(" \t\r\n\f\v"))
+
+
 def _rule_terms(c: Column) -> Column:
-    return F.transform(F.split(c, ",", -1), lambda t: F.lower(F.trim(t)))
+    return F.transform(F.split(c, ",", -1), lambda t: F.lower(_trimmed(t)))
 
 
 def synonym_rules(lines: DataFrame, line_col: str = "line", line_no_col: str = "line_no") -> DataFrame:
@@ -70,7 +74,7 @@ def synonym_rules(lines: DataFrame, line_col: str = "line", line_no_col: str = "
     lines and rules with an empty term are skipped; terms are trimmed and
     lowercased.  One row per distinct pair, with the smallest line number.
     """
-    s = F.trim(F.col(line_col))
+    s = _trimmed(F.col(line_col))
     parts = F.split(s, "=>", -1)
     is_replace = F.size(F.col("parts")) == 2
     rules = (lines.select(F.col(line_no_col).alias("line_no"), s.alias("s"), parts.alias("parts"))

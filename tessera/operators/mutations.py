@@ -154,6 +154,8 @@ def apply_bulk(df: DataFrame, actions: DataFrame, body_schema: T.StructType,
           .withColumn("upd_json", F.get_json_object("doc", "$.doc"))
           .withColumn("upd", F.from_json("upd_json", body_schema))
           .withColumn("upd_keys", F.json_object_keys("upd_json")))
+    nameless = ev.filter(F.col(key).isNull()).select("op", F.lit(False).alias("ok"))  # create, update or delete of nothing
+    ev = ev.filter(F.col(key).isNotNull())
     existing = df.select(key).withColumn("in_catalog", F.lit(True))
     ev = ev.join(existing, key, "left").withColumn("in_catalog", F.coalesce("in_catalog", F.lit(False)))
     state_op = (F.when(F.col("op").isin("index", "create") & F.col("body_ok"), F.col("op"))
@@ -199,7 +201,7 @@ def apply_bulk(df: DataFrame, actions: DataFrame, body_schema: T.StructType,
         cols.append(base.alias(f.name))
     snapshot = j.filter(alive).select(*cols)
     counts = (actions.withColumn("ok", F.lit(False)).filter(F.col("op") == "error").select("op", "ok")
-              .unionByName(ev.select("op", "ok"))
+              .unionByName(ev.select("op", "ok")).unionByName(nameless)
               .groupBy("op").agg(F.count_if("ok").alias("succeeded"), F.count_if(~F.col("ok")).alias("failed")))
     return snapshot, counts
 

@@ -89,14 +89,6 @@ def value_rank_ranges(df: DataFrame, value: str) -> tuple[DataFrame, int]:
     return ranges.select(value, (F.col("_end") - F.col("_c") + 1).alias("_start"), "_end"), total
 
 
-SMALL_INPUT_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a DataFrame (plan statistics; no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _values_at_ranks(ranges: DataFrame, value: str, ranks: Sequence[int]) -> dict[int, tuple]:
     """``rank -> (value, start, end)`` for a few ranks (one small collect)."""
     if not ranks:
@@ -107,21 +99,14 @@ def _values_at_ranks(ranges: DataFrame, value: str, ranks: Sequence[int]) -> dic
     return {h["_r"]: (h[value], h["_start"], h["_end"]) for h in hits}
 
 
-def exact_quantiles(df: DataFrame, value: str, quantiles: Sequence[float],
-                    small_input_bytes: int = SMALL_INPUT_BYTES) -> list[float | None]:
+def exact_quantiles(df: DataFrame, value: str, quantiles: Sequence[float]) -> list[float | None]:
     """Quantiles of the non-null values by linear interpolation between order statistics.
 
     For ``h = (N - 1) * q`` the result is ``x[floor h] + (h - floor h) * (x[ceil h] - x[floor h])``
     over the sorted values.  Order statistics come from per-value rank ranges,
     so no task ever holds all values; two rows per quantile reach the driver.
-    Inputs estimated below ``small_input_bytes`` use one exact ``percentile``
-    aggregate instead, which is cheaper when the data is small.
     """
     present = df.filter(F.col(value).isNotNull())
-    if estimated_bytes(present) <= small_input_bytes:
-        # small input: one exact aggregate (its state is a map of the few distinct values)
-        cuts = present.agg(F.percentile(F.col(value), [float(q) for q in quantiles]).alias("q")).first()["q"]
-        return list(cuts) if cuts is not None else [None for _ in quantiles]
     ranges, total = value_rank_ranges(present, value)
     if total == 0:
         return [None for _ in quantiles]
@@ -141,23 +126,17 @@ def _after(v: Column, bound) -> Column:
     return F.coalesce(v > F.lit(bound), F.lit(False))
 
 
-def equal_count_tiles(df: DataFrame, value: str, tie: str, n: int, out: str = "tile",
-                      window_rows: int = 5_000_000, small_input_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
+def equal_count_tiles(df: DataFrame, value: str, tie: str, n: int, out: str = "tile") -> DataFrame:
     """Tile (1..n) of every row when rows ordered by (value, nulls first; tie) are cut into ``n``
     consecutive tiles whose sizes differ by at most one, larger tiles first.
 
     Tiles are contiguous in value order, so only the values at the ``n - 1``
     tile boundaries matter: a row's tile is one plus the number of boundary
     values below its value - ``n - 1`` literal comparisons, no join.  Rows
-    whose value spans a boundary are ranked by ``tie`` within their value:
-    with a window when they are few, otherwise with a range-partitioned
-    global position.  No step sorts the whole table.  Inputs estimated below
-    ``small_input_bytes`` are instead numbered by one range-partitioned sort,
-    which costs fewer jobs when the data is small.
+    whose value spans a boundary are ranked by ``tie`` within their value, by
+    a range-partitioned global position.  No step sorts the whole table, and
+    no task gets all rows of a value.
     """
-    if estimated_bytes(df) <= small_input_bytes:
-        ranked, total = positions_and_total(df, [F.asc_nulls_first(value), F.asc(tie)], "_position")
-        return ranked.withColumn(out, equal_count_tile(F.col("_position"), total, n)).drop("_position")
     ranges, total = value_rank_ranges(df, value)
     if total == 0:
         return df.withColumn(out, F.lit(None).cast("int"))
@@ -184,13 +163,13 @@ def equal_count_tiles(df: DataFrame, value: str, tie: str, n: int, out: str = "t
     for val, (start, _) in straddling.items():
         cond = v.isNull() if val is None else v == F.lit(val)
         start_of = F.when(cond, F.lit(start)).otherwise(start_of)
-    if sum(e - s + 1 for s, e in straddling.values()) <= window_rows:
-        local = F.row_number().over(Window.partitionBy(value).orderBy(F.asc(tie)))
-        ranked = hard_rows.withColumn("_rank", start_of + local - F.lit(1))
-    else:
-        pos = with_global_position(hard_rows, [F.asc_nulls_first(value), F.asc(tie)], "_pos")
-        first = pos.groupBy(value).agg(F.min("_pos").alias("_p0"))
-        pos = pos.join(F.broadcast(first.withColumnRenamed(value, "_v")), pos[value].eqNullSafe(F.col("_v")))
-        ranked = pos.withColumn("_rank", start_of + F.col("_pos") - F.col("_p0")).drop("_v", "_pos", "_p0")
+    pos = with_global_position(hard_rows, [F.asc_nulls_first(value), F.asc(tie)], "_pos")
+    # values in rank order take consecutive positions, so each one's first position follows from the rank ranges
+    before, first_of = 0, F.lit(None).cast("bigint")
+    for val, (start, end) in sorted(straddling.items(), key=lambda item: item[1]):
+        cond = v.isNull() if val is None else v == F.lit(val)
+        first_of = F.when(cond, F.lit(before + 1)).otherwise(first_of)
+        before += end - start + 1
+    ranked = pos.withColumn("_rank", start_of + F.col("_pos") - first_of).drop("_pos")
     hard = ranked.withColumn(out, equal_count_tile(F.col("_rank"), total, n)).drop("_rank")
     return easy.unionByName(hard)

@@ -59,8 +59,9 @@ def classify_text(spark: SparkSession, root: str, model_loader: Callable) -> Dat
 
 
 def generate_completion(spark: SparkSession, root: str, model_loader: Callable) -> DataFrame:
-    """One completion (at most 64 new tokens) per user turn of the conversations."""
-    turns = load(spark, root, "conversations").filter(F.col("role") == "user").select("conv_id", "turn", "text")
+    """One completion (at most 64 new tokens) per user turn; of repeated turns the smallest text counts."""
+    turns = (load(spark, root, "conversations").filter(F.col("role") == "user")
+             .groupBy("conv_id", "turn").agg(F.min("text").alias("text")))
     return models.generate(turns, "text", model_loader, 64).select("conv_id", "turn", "completion", "error")
 
 

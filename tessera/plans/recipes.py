@@ -447,7 +447,7 @@ def recipe_token_postings(spark: SparkSession, root: str, out_dir: str | None =
     post = analysis.postings(recipes(spark, root), "recipe_id", text.standard_tokens(F.col("description")))
     path = out_dir or scratch_path(spark, "recipe-postings")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    post.repartitionByRange(n, "term").sortWithinPartitions("term", "recipe_id").write.mode("errorifexists").parquet(path)
+    post.repartitionByRange(n, "term", "recipe_id").sortWithinPartitions("term", "recipe_id").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -42,8 +42,9 @@ def _is_string(m, key: str):
 
 def relay_notifications(messages: DataFrame) -> DataFrame:
     """Keep messages whose JSON has string ``message`` and ``priority``; lowercase the priority, stamp them."""
-    kinds = F.from_json("value", _KINDS)
-    body = F.from_json("value", NOTIFICATION)
+    value = F.col("value").cast("string")  # brokers deliver bytes
+    kinds = F.from_json(value, _KINDS)
+    body = F.from_json(value, NOTIFICATION)
     ok = F.coalesce(_is_string(kinds, "message") & _is_string(kinds, "priority"), F.lit(False))
     return (messages.filter(ok).select(
         "partition", "offset", body["message"].alias("message"), F.lower(body["priority"]).alias("priority"),
@@ -68,14 +69,15 @@ def notification_relay(spark: SparkSession, source: TopicSource, table: str, pub
 
 def split_prompts(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(qualifying prompts, rejects with a reason): a prompt must be a non-empty JSON string."""
-    kinds = F.from_json("value", _KINDS)
-    prompt = F.from_json("value", T.StructType([T.StructField("prompt", T.StringType())]))["prompt"]
+    value = F.col("value").cast("string")  # brokers deliver bytes
+    kinds = F.from_json(value, _KINDS)
+    prompt = F.from_json(value, T.StructType([T.StructField("prompt", T.StringType())]))["prompt"]
     good = F.coalesce(_is_string(kinds, "prompt") & (F.length(prompt) > 0), F.lit(False))
     reason = (F.when(kinds.isNull(), F.lit("value is not a JSON object"))
               .when(~F.coalesce(_is_string(kinds, "prompt"), F.lit(False)), F.lit("prompt is missing or not text"))
               .otherwise(F.lit("prompt is empty")))
     ok = messages.filter(good).select("partition", "offset", "ts", prompt.alias("query"))
-    bad = messages.filter(~good).select("partition", "offset", "ts", "value", reason.alias("reason"))
+    bad = messages.filter(~good).select("partition", "offset", "ts", value.alias("value"), reason.alias("reason"))
     return ok, bad
 
 

@@ -10,19 +10,19 @@ from tessera.operators import conform
 from tessera.operators import mutations as M
 from tessera.operators.search import sloppy_freq
 
-TITLES = [(1, "Spicy Sauce"), (2, "Spicy Tomato Sauce"), (3, "Spicy Tomato and Garlic Sauce"),
-          (4, "Tomato Sauce (spicy)"), (5, "Spicy and very delicious Tomato Sauce")]
+TITLES = [(1, "Night Train"), (2, "Night Freight Train"), (3, "Night Freight or Post Train"),
+          (4, "Mountain Train (night)"), (5, "Night and early morning Mountain Train")]
 
 
 def test_sloppy_phrase_distances(spark):
     df = spark.createDataFrame(TITLES, "id int, title string").select("id", text.standard_tokens("title").alias("t"))
     hits = {}
     for slop in range(5):
-        hits[slop] = {r[0] for r in df.filter(sloppy_freq("t", ["spicy", "sauce"], slop) > 0).select("id").collect()}
+        hits[slop] = {r[0] for r in df.filter(sloppy_freq("t", ["night", "train"], slop) > 0).select("id").collect()}
     # distances are 0, 1, 3, 2 (a swap) and 4
     assert hits[0] == {1} and hits[1] == {1, 2} and hits[2] == {1, 2, 4}
     assert hits[3] == {1, 2, 3, 4} and hits[4] == {1, 2, 3, 4, 5}
-    freq = {r[0]: r[1] for r in df.select("id", sloppy_freq("t", ["spicy", "sauce"], 4)).collect()}
+    freq = {r[0]: r[1] for r in df.select("id", sloppy_freq("t", ["night", "train"], 4)).collect()}
     assert freq == {1: 1.0, 2: 0.5, 3: 0.25, 4: 1 / 3, 5: 0.2}
 
 
@@ -42,7 +42,7 @@ def test_document_update_sequence(spark):
     # A made-up product document, changed step by step.
     schema = "id string, name string, price bigint, in_stock bigint, tags array<string>"
     empty = spark.createDataFrame([], schema)
-    docs = M.put(empty, spark.createDataFrame([("100", "Toaster", 49, 4, None)], schema))
+    docs = M.put(empty, spark.createDataFrame([("100", "Desk Lamp", 49, 4, None)], schema))
     seen = [docs.first()["in_stock"]]
 
     def patch(df, **fields):
@@ -54,7 +54,7 @@ def test_document_update_sequence(spark):
 
     docs = patch(docs, in_stock=3)
     seen.append(docs.first()["in_stock"])
-    docs = patch(docs, tags=["electronics"])
+    docs = patch(docs, tags=["lighting"])
     for expr in (F.col("in_stock") - 1, F.lit(10), F.col("in_stock") - 4):
         docs = M.update_by_query(docs, F.col("id") == "100", {"in_stock": expr.cast("bigint")})
         seen.append(docs.first()["in_stock"])
@@ -64,14 +64,14 @@ def test_document_update_sequence(spark):
         docs = M.guarded_update(docs, noop, delete, {"in_stock": F.col("in_stock") - 1}).drop("op")
         seen.append(docs.first()["in_stock"])
     assert seen == [4, 3, 2, 10, 6, 5, 4, 3]
-    assert docs.first()["tags"] == ["electronics"]
+    assert docs.first()["tags"] == ["lighting"]
     ups = spark.createDataFrame([("101",)], "id string")
-    defaults = {"name": F.lit("Blender"), "price": F.lit(399), "in_stock": F.lit(5)}
+    defaults = {"name": F.lit("Bookend"), "price": F.lit(399), "in_stock": F.lit(5)}
     once = M.upsert(docs, ups, {"in_stock": F.col("in_stock") + 1}, defaults)
     twice = M.upsert(once, ups, {"in_stock": F.col("in_stock") + 1}, defaults)
     assert {r["id"]: r["in_stock"] for r in once.collect()} == {"100": 3, "101": 5}
     assert {r["id"]: r["in_stock"] for r in twice.collect()} == {"100": 3, "101": 6}
-    replaced = M.put(twice, spark.createDataFrame([("100", "Toaster", 79, 4, None)], schema)).filter("id = '100'")
+    replaced = M.put(twice, spark.createDataFrame([("100", "Desk Lamp", 79, 4, None)], schema)).filter("id = '100'")
     r = replaced.first()
     assert (r["price"], r["in_stock"], r["tags"]) == (79, 4, None)
 
@@ -90,11 +90,11 @@ def test_query_analyzer_decides_the_match(spark):
     field_chain = dict(char_filters=[text.strip_html], tokenizer=None,
                        token_filters=[text.uppercase_filter(), text.stop_filter(text.stop_words("danish")),
                                       text.ascii_folding_filter()])
-    doc = spark.createDataFrame([(1, "Is that Peter's cute-looking dog?")], "id int, d string")
+    doc = spark.createDataFrame([(1, "Was this Anna's half-finished boat?")], "id int, d string")
     analysed = doc.select("id", F.transform(text.analyze(F.col("d"), **field_chain), lambda e: e["term"]).alias("t"))
-    assert analysed.first()["t"] == ["IS", "THAT", "PETER'S", "CUTE", "LOOKING", "DOG"]
-    keyword = match_with_analyzer(analysed, "t", "that", tokenizer=text.keyword_tokens)
-    own = match_with_analyzer(analysed, "t", "that", **field_chain)
+    assert analysed.first()["t"] == ["WAS", "THIS", "ANNA'S", "HALF", "FINISHED", "BOAT"]
+    keyword = match_with_analyzer(analysed, "t", "this", tokenizer=text.keyword_tokens)
+    own = match_with_analyzer(analysed, "t", "this", **field_chain)
     r = analysed.select(keyword.alias("k"), own.alias("o")).first()
     assert r["k"] is None and r["o"] is not None
 
@@ -104,43 +104,43 @@ def test_four_bulk_actions(spark):
     from tessera.sources.bulk import read_bulk_actions
 
     # A made-up bulk file: index 200, create 201, update 201, delete 200.
-    lines = ['{"index": {"_id": "200"}}', '{"name": "Espresso Machine", "price": 199, "in_stock": 5}',
-             '{"create": {"_id": "201"}}', '{"name": "Milk Frother", "price": 149, "in_stock": 14}',
+    lines = ['{"index": {"_id": "200"}}', '{"name": "Garden Hose", "price": 199, "in_stock": 5}',
+             '{"create": {"_id": "201"}}', '{"name": "Watering Can", "price": 149, "in_stock": 14}',
              '{"update": {"_id": "201"}}', '{"doc": {"price": 129}}', '{"delete": {"_id": "200"}}']
     df = spark.createDataFrame([("f", i + 1, x) for i, x in enumerate(lines)], "file_name string, line_no bigint, line string")
     empty = spark.createDataFrame([], "id string, name string, description string, price bigint, in_stock bigint, "
                                       "is_active boolean, tags array<string>, created timestamp, version bigint")
     snap, counts = M.apply_bulk(empty, read_bulk_actions(df), BODY_SCHEMA)
     docs = {r["id"]: (r["name"], r["price"], r["in_stock"]) for r in snap.collect()}
-    assert docs == {"201": ("Milk Frother", 129, 14)}
+    assert docs == {"201": ("Watering Can", 129, 14)}
     assert {r["op"]: (r["succeeded"], r["failed"]) for r in counts.collect()} == {
         "index": (1, 0), "create": (1, 0), "update": (1, 0), "delete": (1, 0)}
 
 
 def test_numeric_coercion(spark):
-    df = spark.createDataFrame([(1, '{"price": 7.4}'), (2, '{"price": "7.4"}'), (3, '{"price": "f7.4"}')],
+    df = spark.createDataFrame([(1, '{"price": 3.25}'), (2, '{"price": "3.25"}'), (3, '{"price": "x3.25"}')],
                                "id int, body string")
     vmap, tmap = conform.parse_object(F.col("body"))
     k, t = conform.field_value(vmap, tmap, "price")
     value, ok = conform.number_or_numeric_text(k, t)
     got = {r[0]: (r[1], r[2]) for r in df.select("id", value, ok).collect()}
-    assert got == {1: (7.4, True), 2: (7.4, True), 3: (None, False)}
+    assert got == {1: (3.25, True), 2: (3.25, True), 3: (None, False)}
 
 
 def test_nested_elements_counted_not_parents(spark):
     # Two made-up departments with nested employees.
-    rows = [("Sales", [("Alice", 30), ("Bob", 25), ("Charlie", 35)]), ("Marketing", [("David", 40), ("Eve", 28)])]
+    rows = [("Harbour", [("Ines", 51), ("Tomas", 33), ("Wilma", 47)]), ("Depot", [("Yusuf", 26), ("Greta", 38)])]
     df = spark.createDataFrame(rows, "name string, employees array<struct<name:string, age:int>>")
     r = df.select(F.inline("employees")).agg(F.count(F.lit(1)).alias("n"), F.min("age").alias("youngest")).first()
-    assert (r["n"], r["youngest"]) == (5, 25)
+    assert (r["n"], r["youngest"]) == (5, 26)
 
 
 def _departments(spark):
     # A small made-up collection mixing departments (1, 2) and their employees.
-    rows = [(1, "department", None, "Development", None), (2, "department", None, "Marketing", None),
-            (3, "employee", 1, "Bo Andersen", 28), (4, "employee", 2, "John Doe", 44),
-            (5, "employee", 1, "James Evans", 32), (6, "employee", 1, "Daniel Harris", 52),
-            (7, "employee", 2, "Jane Park", 23), (8, "employee", 1, "Christina Parker", 29)]
+    rows = [(1, "department", None, "Harbour", None), (2, "department", None, "Depot", None),
+            (3, "employee", 1, "Ines Falk", 28), (4, "employee", 2, "Yusuf Aydin", 44),
+            (5, "employee", 1, "Tomas Brandt", 32), (6, "employee", 1, "Wilma Storm", 52),
+            (7, "employee", 2, "Greta Lind", 23), (8, "employee", 1, "Oskar Holm", 29)]
     return spark.createDataFrame(rows, "unit_id int, relation string, parent_id int, name string, age int")
 
 
@@ -153,7 +153,7 @@ def test_children_and_parents(spark):
     assert {r[0] for r in rel.has_child(depts, emps, F.col("age") >= 50).select("unit_id").collect()} == {1}
     older = rel.has_child_scored(depts, emps, F.lit(1.0), F.col("age") >= 30, "sum", 1, 3)
     assert {(r[0], r[1]) for r in older.select("unit_id", "matching_children").collect()} == {(1, 2), (2, 1)}
-    young_parent = rel.has_parent(emps, depts, F.col("name") == "Marketing")
+    young_parent = rel.has_parent(emps, depts, F.col("name") == "Depot")
     assert {r[0] for r in young_parent.select("unit_id").collect()} == {4, 7}
 
 
@@ -200,17 +200,17 @@ def _chain_terms(spark, texts, rule_lines, stem):
 
 def test_synonym_rules_replace_and_expand(spark):
     # Made-up rule lines and text for the test.
-    lines = ["awful => terrible", "awesome => great, super", "elasticsearch, logstash, kibana => elk", "weird, strange"]
-    got = _chain_terms(spark, [(1, "Awesome weird elasticsearch, awful day")], lines, stem=False)[1]
-    assert got == {0: {"great", "super"}, 1: {"weird", "strange"}, 2: {"elk"}, 3: {"terrible"}, 4: {"day"}}
+    lines = ["tiny => small", "huge => big, vast", "lorry, van, pickup => truck", "quiet, silent"]
+    got = _chain_terms(spark, [(1, "Huge quiet lorry, tiny road")], lines, stem=False)[1]
+    assert got == {0: {"big", "vast"}, 1: {"quiet", "silent"}, 2: {"truck"}, 3: {"small"}, 4: {"road"}}
 
 
 def test_synonyms_then_stems_match_inflected_queries(spark):
     # Made-up rule lines, document and queries for the test.
-    lines = ["firm => company", "love, enjoy"]
-    doc = _chain_terms(spark, [(1, "I love working for my firm!")], lines, stem=True)[1]
+    lines = ["ship => vessel", "paint, colour"]
+    doc = _chain_terms(spark, [(1, "They paint floating parts of a ship!")], lines, stem=True)[1]
     doc_terms = set().union(*doc.values())
-    for qid, query in [(2, "enjoy work"), (3, "love working")]:
+    for qid, query in [(2, "colour float"), (3, "paint floating")]:
         q = _chain_terms(spark, [(qid, query)], lines, stem=True)[qid]
         assert all(terms & doc_terms for terms in q.values()), query
-    assert {"enjoi", "love", "work", "compani"} <= doc_terms
+    assert {"colour", "paint", "float", "vessel"} <= doc_terms

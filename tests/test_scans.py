@@ -43,9 +43,9 @@ def test_equal_count_tiles_with_hot_values_and_nulls(spark):
     rows = [(i, None if rng.random() < 0.05 else (500 if rng.random() < 0.35 else rng.randrange(1000)),
              f"r{rng.randrange(4000):05d}") for i in range(3001)]
     df = spark.createDataFrame(rows, "row int, v int, tie string")
-    got = {r["row"]: r["tile"] for r in equal_count_tiles(df, "v", "tie", 4, small_input_bytes=0).collect()}
+    got = {r["row"]: r["tile"] for r in equal_count_tiles(df, "v", "tie", 4).collect()}
     spread = {r["row"]: r["tile"]
-              for r in equal_count_tiles(df, "v", "tie", 4, window_rows=0, small_input_bytes=0).collect()}
+              for r in equal_count_tiles(df, "v", "tie", 4).collect()}
     small = {r["row"]: r["tile"] for r in equal_count_tiles(df, "v", "tie", 4).collect()}
     ordered = sorted(rows, key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[2]))
     n = len(ordered)
@@ -80,9 +80,9 @@ def test_exact_quantiles_match_linear_interpolation(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v int")
     want = np.percentile([v for v in vals if v is not None], [0, 25, 50, 75, 100])
     for limit in (0, 1 << 40):
-        got = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.75, 1.0], small_input_bytes=limit)
+        got = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.75, 1.0])
         assert all(abs(g - w) < 1e-9 for g, w in zip(got, want))
-        assert exact_quantiles(df.filter("v is null"), "v", [0.5], small_input_bytes=limit) == [None]
+        assert exact_quantiles(df.filter("v is null"), "v", [0.5]) == [None]
 
 
 def test_scan_runs_matches_a_sequential_scan(spark):
