@@ -26,6 +26,7 @@ from tessera.session import ship_library
 from tessera.tables import load
 
 SHINGLE, CONTAINMENT, BANDS = 5, 0.8, 32
+PART = 1 << 16  # shingles matched at a time, which bounds memory for long texts
 _FACTORS = mixed(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 LICENSES = "array<struct<license: string, start: int, end: int, containment: double>>"
 
@@ -47,14 +48,13 @@ def shingles(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def window_minima(found: np.ndarray, sizes: Sequence[int]) -> dict[int, np.ndarray]:
     """For each size ``s``, a power of two: the MinHash values of all windows of ``2 s`` shingles, one every ``s``."""
-    minima: dict[int, list[np.ndarray]] = {s: [] for s in sizes}
-    for factor in _FACTORS:
-        values, width = found * factor, 1
-        for size in sorted(sizes):
-            values = np.minimum.reduceat(values, np.arange(0, len(values), size // width))
+    values, width, minima = _FACTORS[:, None] * found, 1, {}
+    for size in sorted(sizes):
+        if size > width:
+            values = np.minimum.reduceat(values, np.arange(0, values.shape[1], size // width), axis=1)
             width = size
-            minima[size].append(np.minimum(values, np.append(values[1:], values[-1])))
-    return {s: np.stack(rows, axis=1) for s, rows in minima.items()}
+        minima[size] = np.minimum(values, np.append(values[:, 1:], values[:, -1:], axis=1))
+    return minima
 
 
 @cache
@@ -69,14 +69,20 @@ def _templates() -> list[tuple[str, np.ndarray, int, np.ndarray]]:
 
 def licenses(text: str | None, containment: float = CONTAINMENT) -> list[dict]:
     """Licences in a text with their place and the share of the template that is there, in order of place."""
-    found, starts, ends = shingles(text or "")
-    if not len(found):
-        return []
-    templates = _templates()
-    minima = window_minima(found, sorted({t[2] for t in templates}))
+    every, first, last = shingles(text or "")
+    sizes = {t[2] for t in _templates()}
     best: dict[tuple[str, int], dict] = {}
-    for name, wanted, size, signature in templates:
-        for at in np.flatnonzero((minima[size] == signature).any(axis=1)) * size:
+    for part in range(0, len(every), PART):  # parts overlap by the longest window
+        found, starts, ends = (x[part:part + PART + 2 * max(sizes)] for x in (every, first, last))
+        _match(found, starts, ends, window_minima(found, sorted(sizes)), containment, best)
+    return sorted(best.values(), key=lambda h: (h["start"], h["license"]))
+
+
+def _match(found: np.ndarray, starts: np.ndarray, ends: np.ndarray, minima: dict[int, np.ndarray], containment: float,
+           best: dict[tuple[str, int], dict]) -> None:
+    """Add the templates that windows of ``found`` hold to ``best``, the fullest match for each place."""
+    for name, wanted, size, signature in _templates():
+        for at in np.flatnonzero((minima[size] == signature[:, None]).any(axis=0)) * size:
             there = np.flatnonzero(np.isin(found[at:at + 2 * size], wanted)) + at
             share = len(np.unique(found[there])) / len(wanted)
             if share >= containment:
@@ -84,7 +90,6 @@ def licenses(text: str | None, containment: float = CONTAINMENT) -> list[dict]:
                 held = best.get(key := (name, hit["start"]))
                 if not held or (hit["end"], share) > (held["end"], held["containment"]):
                     best[key] = hit
-    return sorted(best.values(), key=lambda h: (h["start"], h["license"]))
 
 
 def scan(text: Column) -> Column:
