@@ -30,13 +30,14 @@ _U64 = np.uint64
 
 
 @cache
-def _draws(samples: int, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each slot and sample: a gamma value, the logarithm of another, and a uniform shift."""
+def _draws(samples: int, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each slot and sample: a gamma value, the logarithm of another, a uniform shift, and the draw at weight one."""
     draw = np.random.Generator(np.random.PCG64(20))
     shape = (slots, samples)
     step = draw.standard_gamma(2.0, shape, np.float32) + np.float32(1e-6)
     cost = np.log(draw.standard_gamma(2.0, shape, np.float32) + np.float32(1e-30))
-    return step, cost, draw.random(shape, np.float32)
+    shift = draw.random(shape, np.float32)
+    return step, cost, shift, cost - step * (np.float32(1) - shift)
 
 
 def weighted_terms(text: str | None, slots: int = TERM_SLOTS) -> tuple[np.ndarray, np.ndarray]:
@@ -51,15 +52,17 @@ def signature(text: str | None, samples: int = SAMPLES, slots: int = TERM_SLOTS)
     terms, counts = weighted_terms(text, slots)
     if not len(terms):
         return np.zeros(samples, np.uint16)
-    steps, costs, shifts = _draws(samples, slots)
+    steps, costs, shifts, ones = _draws(samples, slots)
     least = np.full(samples, np.inf, np.float32)
     taken = np.zeros(samples, np.uint64)
     every = np.arange(samples)
     for part in range(0, len(terms), 1 << 14):
-        term, weight = terms[part:part + (1 << 14)], np.log(counts[part:part + (1 << 14)]).astype(np.float32)
-        step, shift = steps[term], shifts[term]
-        level = np.floor(weight[:, None] / step + shift)
-        value = costs[term] - step * (level - shift + np.float32(1))
+        term, count = terms[part:part + (1 << 14)], counts[part:part + (1 << 14)]
+        value, level = ones[term], np.zeros((len(term), samples), np.float32)
+        more = np.flatnonzero(count > 1)  # most terms occur once
+        step, shift = steps[term[more]], shifts[term[more]]
+        level[more] = np.floor(np.log(count[more]).astype(np.float32)[:, None] / step + shift)
+        value[more] = costs[term[more]] - step * (level[more] - shift + np.float32(1))
         at = value.argmin(axis=0)
         better = value[at, every] < least
         least = np.where(better, value[at, every], least)
@@ -103,7 +106,7 @@ def with_following(docs: DataFrame, blocks: int) -> DataFrame:
         uses = F.when(also.isNotNull(), F.array(once, again)).otherwise(uses)
     spread = texts.select("doc_id", "text", "place", F.explode(uses).alias("use")).select(
         "doc_id", "text", "place", "use.*")
-    return (spread.repartition(blocks, "block")
+    return (spread.repartitionById(blocks, "block")
             .sortWithinPartitions("block", "last", F.desc("place"), "text").select("doc_id", "text", "block", "last"))
 
 
