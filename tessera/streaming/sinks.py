@@ -1,13 +1,11 @@
-"""Exactly-once appends from ``foreachBatch``.
-
-A micro-batch can be replayed after a failure, and a topic can hold
-redelivered copies of a message.  Each batch therefore (1) keeps one row per
-message key, (2) drops keys already committed by earlier batches - read
-from the sink with partition pruning and, per topic partition, the batch's
-lowest offset as a lower bound, so Parquet statistics skip old files - and
-(3) overwrites its own
-``micro_batch=<id>`` folder, so a replay of the same batch rewrites the
-same rows instead of adding them again.
+"""Exactly-once tables from topic streams.
+
+A topic can hold redelivered copies of a message, and a micro-batch can be
+replayed after a failure.  Message keys therefore pass through a stateful
+deduplication first: its state lies on disk, never expires and is versioned
+with the checkpoint, so a replayed batch holds the same messages again, and a
+batch costs the same however many came before it.  Each batch then overwrites
+its own ``micro_batch=<id>`` folder, so a replay adds nothing.
 """
 
 from __future__ import annotations
@@ -16,10 +14,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COL = "micro_batch"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -30,36 +30,30 @@ def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         return spark.createDataFrame([], schema)
 
 
-def exactly_once_append(batch: DataFrame, batch_id: int, sink: str, keys: Sequence[str],
-                        transform: Callable[[DataFrame], DataFrame] | None = None,
-                        offset_col: str = "offset") -> int:
-    """Append the batch's new messages (after ``transform``) to the sink; returns rows written."""
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates(list(keys)).persist()
-    try:
-        part_cols = [k for k in keys if k != offset_col]
-        lows = fresh.groupBy(*part_cols).agg(F.min(offset_col).alias("lo")).collect()
-        if not lows:
-            return 0
-        # one (topic, partition) range per row: a handful of rows, pushed into the Parquet scan
-        bound = F.lit(False)
-        for r in lows:
-            same = F.lit(True)
-            for c in part_cols:
-                same = same & (F.col(c).eqNullSafe(F.lit(r[c])))
-            bound = bound | (same & (F.col(offset_col) >= F.lit(r["lo"])))
+def for_each_batch(stream: DataFrame, keys: Sequence[str], each: Callable[[DataFrame, int], None], checkpoint: str,
+                   available_now: bool = True, processing_time: str = "10 seconds") -> StreamingQuery:
+    """Call ``each(batch, batch_id)`` with the messages whose ``keys`` no earlier message had."""
+    spark = stream.sparkSession
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        held = batch.persist()  # several outputs of one batch read the state once
         try:
-            seen = (spark.read.parquet(sink).filter((F.col(BATCH_COL) < batch_id) & bound)
-                    .select(*keys).distinct())
-            fresh_new = fresh.join(seen, list(keys), "left_anti")
-        except AnalysisException:
-            fresh_new = fresh
-        out = transform(fresh_new) if transform else fresh_new
-        out = out.persist()
-        n = out.count()
-        if n:
-            out.write.mode("overwrite").parquet(f"{sink}/{BATCH_COL}={batch_id}")
-        out.unpersist()
-        return n
+            each(held, batch_id)
+        finally:
+            held.unpersist()
+
+    writer = stream.dropDuplicates(list(keys)).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    before = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, ON_DISK)  # a query keeps the settings that it starts with
+    try:
+        return writer.start()
     finally:
-        fresh.unpersist()
+        spark.conf.set(STATE_PROVIDER, before)
+
+
+def write_batch(rows: DataFrame, batch_id: int, sink: str) -> DataFrame:
+    """Write the rows of one micro-batch to its own folder of the sink and return them read back."""
+    folder = f"{sink}/{BATCH_COL}={batch_id}"
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

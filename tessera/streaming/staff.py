@@ -8,7 +8,6 @@ same code.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.columns import percent
 from tessera.functions.dates import strict_date
 from tessera.sources.topics import TopicSource, read_topic
-from tessera.streaming.sinks import exactly_once_append, read_sink
+from tessera.streaming.sinks import for_each_batch, read_sink, write_batch
 
 
 def _struct(*names_types) -> T.StructType:
@@ -150,16 +149,13 @@ REPORTS = {
 # ------------------------------------------------------------------ streaming jobs
 
 def ingest(spark: SparkSession, source: TopicSource, sink: str, checkpoint: str,
-           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+           available_now: bool = True, processing_time: str = "10 seconds") -> StreamingQuery:
     """Decode the staff topic into the records table at ``sink``, exactly once across restarts."""
-    stream = read_topic(spark, source)
-
     def each(batch: DataFrame, batch_id: int) -> None:
-        exactly_once_append(batch, batch_id, sink, ["partition", "offset"], decode_envelopes)
+        write_batch(decode_envelopes(batch), batch_id, sink)
 
-    w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "10 seconds")
-    return w.start()
+    return for_each_batch(read_topic(spark, source), ["partition", "offset"], each, checkpoint, available_now,
+                          processing_time)
 
 
 def records(spark: SparkSession, sink: str) -> DataFrame:
@@ -194,45 +190,27 @@ def throughput(spark: SparkSession, source: TopicSource, out: str, checkpoint: s
                available_now: bool = True) -> StreamingQuery:
     """Running message count, mean delivery latency and first/last broker time, exact across restarts.
 
-    Each micro-batch appends its new message keys (with broker time and
-    latency) to ``out/messages`` exactly once, then writes cumulative totals
-    - the previous batch's totals plus this batch - to
-    ``out/totals/micro_batch=<id>``.  The running state is that one row;
-    a replayed batch recomputes the same row from the same inputs.
+    Each micro-batch adds its messages to the totals of the batch before it and
+    writes the sum, one row, to ``out/totals/micro_batch=<id>``.  A replayed
+    batch recomputes the same row from the same inputs.
     """
-    stream = read_topic(spark, source)
     env = F.from_json(F.col("value").cast("string"), _struct(("batch_timestamp", S)))
-    sent = _millis(env["batch_timestamp"])
     ts = F.col("ts").cast("timestamp")
-    latency = (F.unix_millis(ts) - F.unix_millis(sent)).cast("double")
-    msgs = stream.select("topic", "partition", "offset", ts.alias("ts"), latency.alias("latency_ms"))
-    seen, totals = f"{out}/messages", f"{out}/totals"
+    latency = (F.unix_millis(ts) - F.unix_millis(_millis(env["batch_timestamp"]))).cast("double")
+    msgs = read_topic(spark, source).select("topic", "partition", "offset", ts.alias("ts"), latency.alias("latency_ms"))
+    totals = f"{out}/totals"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        n = exactly_once_append(batch, batch_id, seen, ["topic", "partition", "offset"])
-        try:
-            prev = (spark.read.parquet(totals).filter(F.col("micro_batch") < batch_id)
-                    .orderBy(F.desc("micro_batch")).limit(1).drop("micro_batch"))
-        except AnalysisException:
-            prev = None
-        parts = []
-        if n:
-            new = spark.read.parquet(f"{seen}/micro_batch={batch_id}")
-            parts.append(new.agg(F.count(F.lit(1)).alias("message_count"),
-                                 F.sum("latency_ms").alias("latency_sum"), F.count("latency_ms").alias("latency_n"),
-                                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
-        if prev is not None:
-            parts.append(prev)
-        if not parts:
-            return
-        both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        running = both.agg(F.sum("message_count").alias("message_count"), F.sum("latency_sum").alias("latency_sum"),
-                           F.sum("latency_n").alias("latency_n"), F.min("first_ts").alias("first_ts"),
-                           F.max("last_ts").alias("last_ts"))
-        running.write.mode("overwrite").parquet(f"{totals}/micro_batch={batch_id}")
-
-    w = msgs.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    return (w.trigger(availableNow=True) if available_now else w).start()
+        both = batch.agg(F.count(F.lit(1)).alias("message_count"), F.sum("latency_ms").alias("latency_sum"),
+                         F.count("latency_ms").alias("latency_n"), F.min("ts").alias("first_ts"),
+                         F.max("ts").alias("last_ts"))
+        if batch_id:
+            both = both.unionByName(spark.read.parquet(f"{totals}/micro_batch={batch_id - 1}"))
+        write_batch(both.agg(F.sum("message_count").alias("message_count"), F.sum("latency_sum").alias("latency_sum"),
+                             F.sum("latency_n").alias("latency_n"), F.min("first_ts").alias("first_ts"),
+                             F.max("last_ts").alias("last_ts")), batch_id, totals)
+
+    return for_each_batch(msgs, ["topic", "partition", "offset"], each, checkpoint, available_now)
 
 
 def throughput_result(spark: SparkSession, out: str) -> DataFrame:

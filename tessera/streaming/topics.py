@@ -11,25 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.models import generate
 from tessera.sources.topics import TOPIC_COLUMNS, TopicSource, as_messages, read_topic, write_messages
-from tessera.streaming.sinks import exactly_once_append
+from tessera.streaming.sinks import for_each_batch, write_batch
 
 KEYS = ["topic", "partition", "offset"]
 
 
-def _start(stream: DataFrame, each, checkpoint: str, available_now: bool) -> StreamingQuery:
-    w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    return (w.trigger(availableNow=True) if available_now else w).start()
-
-
 def archive(spark: SparkSession, source: TopicSource, sink: str, checkpoint: str,
             available_now: bool = True) -> StreamingQuery:
     """Copy messages unchanged into a searchable archive table, each (topic, partition, offset) once."""
     stream = read_topic(spark, source).select(*TOPIC_COLUMNS)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        exactly_once_append(batch, batch_id, sink, KEYS)
+        write_batch(batch, batch_id, sink)
 
-    return _start(stream, each, checkpoint, available_now)
+    return for_each_batch(stream, KEYS, each, checkpoint, available_now)
 
 
 NOTIFICATION = T.StructType([T.StructField("message", T.StringType()), T.StructField("priority", T.StringType())])
@@ -57,14 +52,12 @@ def notification_relay(spark: SparkSession, source: TopicSource, table: str, pub
     stream = read_topic(spark, source)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        n = exactly_once_append(batch, batch_id, table, ["partition", "offset"], relay_notifications)
-        if n:
-            rows = spark.read.parquet(f"{table}/micro_batch={batch_id}")
-            keyed = rows.withColumn("_key", F.concat_ws(":", "partition", "offset"))
-            (as_messages(keyed, "_key", ["partition", "offset", "message", "priority", "timestamp"])
-             .write.mode("overwrite").json(f"{publish_dir}/micro_batch={batch_id}"))
+        keyed = write_batch(relay_notifications(batch), batch_id, table).withColumn(
+            "_key", F.concat_ws(":", "partition", "offset"))
+        (as_messages(keyed, "_key", ["partition", "offset", "message", "priority", "timestamp"])
+         .write.mode("overwrite").json(f"{publish_dir}/micro_batch={batch_id}"))
 
-    return _start(stream, each, checkpoint, available_now)
+    return for_each_batch(stream, KEYS, each, checkpoint, available_now)
 
 
 def split_prompts(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,22 +80,19 @@ def prompt_scoring(spark: SparkSession, source: TopicSource, model_loader: Calla
     """Score each prompt with the model; results, rejects and published responses are exactly once."""
     stream = read_topic(spark, source)
 
-    def scored(fresh: DataFrame) -> DataFrame:
-        ok, _ = split_prompts(fresh)
-        res = generate(ok, "query", model_loader, max_new_tokens)
+    def scored(prompts: DataFrame) -> DataFrame:
+        res = generate(prompts, "query", model_loader, max_new_tokens)
         return res.select("partition", "offset", F.date_format("ts", "HH:mm:ss").alias("time"), "query",
                           F.col("completion").alias("response"), "error")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        n = exactly_once_append(batch, batch_id, out, ["partition", "offset"], scored)
-        exactly_once_append(batch, batch_id, rejects, ["partition", "offset"], lambda b: split_prompts(b)[1])
-        if n:
-            rows = spark.read.parquet(f"{out}/micro_batch={batch_id}")
-            keyed = rows.withColumn("_key", F.concat_ws(":", "partition", "offset"))
-            (as_messages(keyed, "_key", ["time", "query", "response"])
-             .write.mode("overwrite").json(f"{responses_dir}/micro_batch={batch_id}"))
-
-    return _start(stream, each, checkpoint, available_now)
+        prompts, unfit = split_prompts(batch)
+        write_batch(unfit, batch_id, rejects)
+        keyed = write_batch(scored(prompts), batch_id, out).withColumn("_key", F.concat_ws(":", "partition", "offset"))
+        (as_messages(keyed, "_key", ["time", "query", "response"])
+         .write.mode("overwrite").json(f"{responses_dir}/micro_batch={batch_id}"))
+
+    return for_each_batch(stream, KEYS, each, checkpoint, available_now)
 
 
 def publish(df: DataFrame, key_col: str, sink_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import os
 import re
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from tessera.session import scratch_path
 from tessera.sources.topics import TopicSource
 from tessera.streaming import staff as st
 from tessera.streaming import topics as tp
-from tessera.streaming.sinks import exactly_once_append, read_sink
+from tessera.streaming.sinks import read_sink
 from tessera.tables import load
 
 
@@ -71,12 +72,18 @@ def test_ingest_is_exact_across_restarts(spark, sf_small, duck):
 
 def test_replayed_batch_adds_nothing(spark, sf_small):
     env = load(spark, sf_small, "staff_envelopes")
-    sink = scratch_path(spark, "replay")
-    a = exactly_once_append(env, 0, sink, ["partition", "offset"], st.decode_envelopes)
-    b = exactly_once_append(env, 0, sink, ["partition", "offset"], st.decode_envelopes)
-    c = exactly_once_append(env, 1, sink, ["partition", "offset"], st.decode_envelopes)
-    assert a == b and c == 0
-    assert st.records(spark, sink).count() == a
+    sink, ckpt = scratch_path(spark, "replay"), scratch_path(spark, "replay-ckpt")
+    src = TopicSource(path=_land(spark, env, 3), schema=env.schema, max_per_trigger=1)
+    st.ingest(spark, src, sink, ckpt).awaitTermination()
+    before = sorted(map(str, st.records(spark, sink).collect()))
+    # as after a crash between writing the last batch and noting it as done
+    last = max((f for f in os.listdir(f"{ckpt}/commits") if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+    written = os.stat(f"{sink}/micro_batch={last}").st_mtime_ns
+    st.ingest(spark, src, sink, ckpt).awaitTermination()
+    assert os.stat(f"{sink}/micro_batch={last}").st_mtime_ns > written
+    assert sorted(map(str, st.records(spark, sink).collect())) == before
 
 
 def test_reports_over_stream_match_batch(spark, sf_small):
