@@ -45,31 +45,37 @@ class FieldStats:
         return math.log(1.0 + (self.n_docs - d + 0.5) / (d + 0.5))
 
 
-def field_stats(docs: DataFrame, tokens, terms: Sequence[str], inline_terms: int = 16) -> FieldStats:
+def only_terms(tokens, terms: Sequence[str]) -> Column:
+    """The tokens with all but ``terms`` blanked to null.
+
+    Lengths and positions stay, so scores do not change, while a stored column
+    takes little more room than its matches.
+    """
+    wanted = sorted(set(terms))
+    return F.transform(as_col(tokens), lambda t: F.when(t.isin(*wanted), t))
+
+
+def matches_any(tokens, terms: Sequence[str]) -> Column:
+    return F.coalesce(F.arrays_overlap(as_col(tokens), _lit_array(sorted(set(terms)))), F.lit(False))
+
+
+def field_stats(docs: DataFrame, tokens, terms: Sequence[str]) -> FieldStats:
     """Statistics over every document with at least one token, before any filter.
 
-    Up to ``inline_terms`` query terms are counted in the same single pass;
-    for longer lists (fuzzy expansions) each document's distinct matching
-    terms are exploded and counted per term, which is linear in the tokens
-    whatever the number of terms.  One number per term reaches the driver.
+    One pass: each document counts once for every query term that it holds and
+    once for itself.  One row per term reaches the driver.
     """
     t = as_col(tokens)
     terms = sorted(set(terms))
-    n = F.size(t)
-    if len(terms) <= inline_terms:
-        row = docs.agg(F.count_if(n > 0).alias("n"), F.avg(F.when(n > 0, n)).alias("avgdl"),
-                       *[F.count_if(F.array_contains(t, F.lit(term))).alias(f"df{i}") for i, term in enumerate(terms)]
-                       ).first()
-        return FieldStats(int(row["n"] or 0), float(row["avgdl"] or 0.0),
-                          {term: int(row[f"df{i}"]) for i, term in enumerate(terms)})
-    row = docs.agg(F.count_if(n > 0).alias("n"), F.avg(F.when(n > 0, n)).alias("avgdl")).first()
     wanted = _lit_array(terms)
-    per_term = (docs.select(F.explode(F.array_distinct(F.filter(t, lambda x: F.array_contains(wanted, x))))
-                            .alias("term"))
-                .groupBy("term").agg(F.count(F.lit(1)).alias("df")).collect())
-    freq = {term: 0 for term in terms}
-    freq.update({r["term"]: int(r["df"]) for r in per_term})
-    return FieldStats(int(row["n"] or 0), float(row["avgdl"] or 0.0), freq)
+    itself = F.array(F.lit(None).cast("string"))
+    held = F.array_distinct(F.filter(t, lambda x: F.array_contains(wanted, x)))
+    counts = (docs.filter(F.size(t) > 0).select(F.size(t).alias("n"), F.explode(F.concat(itself, held)).alias("term"))
+              .groupBy("term").agg(F.count(F.lit(1)).alias("docs"), F.avg("n").alias("avgdl")).collect())
+    found = {r["term"]: r for r in counts}
+    whole = found.get(None)
+    return FieldStats(whole["docs"] if whole else 0, whole["avgdl"] if whole else 0.0,
+                      {term: found[term]["docs"] if term in found else 0 for term in terms})
 
 
 def _lit_array(values: Sequence[str]) -> Column:

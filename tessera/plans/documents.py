@@ -12,16 +12,20 @@ from tessera.session import materialize
 from tessera.tables import load
 
 
+def _matches(spark: SparkSession, root: str, terms: list[str], *keep: str) -> DataFrame:
+    """Every document's ``tokens`` with only the searched terms left in, stored for statistics and scoring."""
+    tokens = search.only_terms(text.standard_tokens(F.col("text")), terms)
+    return materialize(load(spark, root, "documents").select("doc_id", *keep, tokens.alias("tokens")), "document-matches")
+
+
 def english_documents_top10(spark: SparkSession, root: str, query: str = "rewh orre") -> DataFrame:
     """The ten English documents most relevant to a two-word query.
 
     BM25 statistics cover every document (all languages) before the language
     filter; the score is rounded to 6 decimals and ties go to the smaller id.
     """
-    docs = materialize(load(spark, root, "documents")
-                       .select("doc_id", "lang", "source", text.standard_tokens(F.col("text")).alias("tokens")),
-                       "document-index")
     terms = text.analyze_query(query)
+    docs = _matches(spark, root, terms, "lang", "source")
     stats = search.field_stats(docs, "tokens", terms)
     scored = (docs.withColumn("score", F.round(search.bm25("tokens", terms, stats), 6))
               .filter(F.col("score").isNotNull() & (F.col("lang") == "en")))
@@ -61,10 +65,8 @@ def document_phrase_search(spark: SparkSession, root: str, phrase: str = "esndha
 
     Statistics cover all documents; returns ``(doc_id, lang, freq, score)``.
     """
-    docs = materialize(load(spark, root, "documents")
-                       .select("doc_id", "lang", text.standard_tokens(F.col("text")).alias("tokens")),
-                       "document-index")
     terms = text.analyze_query(phrase)
+    docs = _matches(spark, root, terms, "lang")
     stats = search.field_stats(docs, "tokens", terms)
     freq = search.phrase_freq("tokens", terms)
     return (docs.select("doc_id", "lang", "tokens", freq.cast("int").alias("freq"))
@@ -91,10 +93,8 @@ def document_sloppy_search(spark: SparkSession, root: str, phrase: str = "esndha
 
     Returns ``(doc_id, lang, sloppy_freq, score)``; statistics cover all documents.
     """
-    docs = materialize(load(spark, root, "documents")
-                       .select("doc_id", "lang", text.standard_tokens(F.col("text")).alias("tokens")),
-                       "document-index")
     terms = text.analyze_query(phrase)
+    docs = _matches(spark, root, terms, "lang")
     stats = search.field_stats(docs, "tokens", terms)
     f = search.sloppy_freq("tokens", terms, slop)
     return (docs.select("doc_id", "lang", "tokens", f.alias("sloppy_freq"))

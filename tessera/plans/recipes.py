@@ -8,7 +8,10 @@ joins score tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text
@@ -22,27 +25,29 @@ def recipes(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "recipes")
 
 
-def _analysed(spark: SparkSession, root: str, *fields: str, fold: bool = False,
+def _field_tokens(field: str, fold: bool = False) -> Column:
+    tokens = text.standard_tokens(F.col(field))
+    return text.ascii_fold(tokens) if fold else tokens
+
+
+def _analysed(spark: SparkSession, root: str, terms: list[str], *fields: str, fold: bool = False,
               keep: tuple[str, ...] = ()) -> DataFrame:
-    """Analysed token arrays of the given fields, stored once like an index.
+    """What a search for ``terms`` needs of every recipe: ``<field>_tokens`` with only those terms left in.
 
-    The arrays are written as a table to the shared folder: statistics and
-    scoring then read stored arrays instead of tokenising twice, and the
-    optimizer cannot inline the tokeniser into the scoring lambdas (which
-    would run it once per array element).
+    Statistics and scoring read this small table, so texts are tokenised once
+    and never copied; the columns ``keep`` are held for matching recipes only.
     """
-    r = recipes(spark, root)
-    cols = []
-    for f in fields:
-        toks = text.standard_tokens(F.col(f))
-        cols.append((text.ascii_fold(toks) if fold else toks).alias(f"{f}_tokens"))
-    return materialize(r.select("recipe_id", *keep, *cols), "recipe-index")
+    docs = recipes(spark, root).select("recipe_id", *keep, *(_field_tokens(f, fold).alias(f"{f}_tokens") for f in fields))
+    matching = reduce(or_, (search.matches_any(f"{f}_tokens", terms) for f in fields))
+    return materialize(docs.select("recipe_id", *(F.when(matching, F.col(c)).alias(c) for c in keep),
+                                   *(search.only_terms(f"{f}_tokens", terms).alias(f"{f}_tokens") for f in fields)),
+                       "recipe-matches")
 
 
 def _ranked(spark: SparkSession, root: str, field: str, query: str, operator: str = "or",
             keep: tuple[str, ...] = ()) -> DataFrame:
-    docs = _analysed(spark, root, field, keep=keep)
     terms = text.analyze_query(query)
+    docs = _analysed(spark, root, terms, field, keep=keep)
     stats = search.field_stats(docs, f"{field}_tokens", terms)
     score = search.bm25(f"{field}_tokens", terms, stats, operator)
     return docs.withColumn("score", score).filter(F.col("score").isNotNull())
@@ -99,8 +104,8 @@ BM25_MATCH_ALL_SQL = _bm25_sql("description", ["spicy", "garlic", "sauce"], "and
 
 def multi_field_search(spark: SparkSession, root: str) -> DataFrame:
     """'lemon pasta' over title (boost 2) and description; the best field decides."""
-    docs = _analysed(spark, root, "title", "description")
     terms = text.analyze_query("lemon pasta")
+    docs = _analysed(spark, root, terms, "title", "description")
     ts = search.field_stats(docs, "title_tokens", terms)
     ds = search.field_stats(docs, "description_tokens", terms)
     score = F.greatest(F.lit(2.0) * search.bm25("title_tokens", terms, ts), search.bm25("description_tokens", terms, ds))
@@ -116,8 +121,8 @@ USING (recipe_id)
 
 def phrase_search(spark: SparkSession, root: str) -> DataFrame:
     """Recipes whose description holds 'spicy sauce' as adjacent terms, ranked by phrase BM25."""
-    docs = _analysed(spark, root, "description")
     phrase = text.analyze_query("spicy sauce")
+    docs = _analysed(spark, root, phrase, "description")
     stats = search.field_stats(docs, "description_tokens", phrase)
     freq = search.phrase_freq("description_tokens", phrase)
     return (docs.select("recipe_id", "description_tokens", freq.cast("int").alias("freq"))
@@ -139,8 +144,8 @@ FROM m, {_IDF_PAIR} i
 
 def sloppy_phrase_search(spark: SparkSession, root: str, slop: int = 2) -> DataFrame:
     """Recipes holding 'spicy sauce' within a slop of 2 (gaps and swaps), ranked by closeness."""
-    docs = _analysed(spark, root, "description")
     phrase = text.analyze_query("spicy sauce")
+    docs = _analysed(spark, root, phrase, "description")
     stats = search.field_stats(docs, "description_tokens", phrase)
     f = search.sloppy_freq("description_tokens", phrase, slop)
     return (docs.select("recipe_id", "description_tokens", f.alias("sloppy_freq"))
@@ -162,8 +167,8 @@ FROM m, {_IDF_PAIR} i
 
 def proximity_boosted_search(spark: SparkSession, root: str) -> DataFrame:
     """Any-term match for 'spicy sauce' plus the sloppy-phrase score (slop 2) when terms are close."""
-    docs = _analysed(spark, root, "description")
     phrase = text.analyze_query("spicy sauce")
+    docs = _analysed(spark, root, phrase, "description")
     stats = search.field_stats(docs, "description_tokens", phrase)
     base = search.bm25("description_tokens", phrase, stats)
     f = search.sloppy_freq("description_tokens", phrase, 2)
@@ -180,8 +185,9 @@ LEFT JOIN ({SLOPPY_PHRASE_SEARCH_SQL}) s USING (recipe_id)
 
 def bool_scored_search(spark: SparkSession, root: str) -> DataFrame:
     """must: description ~ 'garlic'; filter: time <= 60; must_not: a 'tofu' ingredient; should: title ~ 'quick'."""
-    docs = _analysed(spark, root, "title", "description", keep=("preparation_time_minutes", "ingredients"))
     must_terms, should_terms = text.analyze_query("garlic"), text.analyze_query("quick")
+    docs = _analysed(spark, root, must_terms + should_terms, "title", "description",
+                     keep=("preparation_time_minutes", "ingredients"))
     ms = search.field_stats(docs, "description_tokens", must_terms)
     ss = search.field_stats(docs, "title_tokens", should_terms)
     must = search.bm25("description_tokens", must_terms, ms)
@@ -203,8 +209,8 @@ WHERE r.preparation_time_minutes <= 60
 
 def boosting_search(spark: SparkSession, root: str) -> DataFrame:
     """description ~ 'pasta'; recipes whose title holds 'spicy' keep half their score."""
-    docs = _analysed(spark, root, "title", "description")
     terms = text.analyze_query("pasta")
+    docs = _analysed(spark, root, [*terms, "spicy"], "title", "description")
     stats = search.field_stats(docs, "description_tokens", terms)
     pos = search.bm25("description_tokens", terms, stats)
     neg = definitely(F.array_contains("title_tokens", "spicy"))
@@ -221,8 +227,8 @@ FROM {_bm25_sql("description", ["pasta"])} p JOIN recipes r USING (recipe_id)
 
 def folded_title_search(spark: SparkSession, root: str) -> DataFrame:
     """'Creme brulee JALAPENO' over titles analysed with lowercase and ASCII folding."""
-    docs = _analysed(spark, root, "title", fold=True)
     terms = text.analyze_query("Creme brulee JALAPENO", fold=True)
+    docs = _analysed(spark, root, terms, "title", fold=True)
     stats = search.field_stats(docs, "title_tokens", terms)
     return (docs.select("recipe_id", search.bm25("title_tokens", terms, stats).alias("score"))
             .filter(F.col("score").isNotNull()))
@@ -233,23 +239,23 @@ FOLDED_TITLE_SEARCH_SQL = _bm25_sql("title", ["creme", "brulee", "jalapeno"], fo
 
 def fuzzy_match_search(spark: SparkSession, root: str) -> DataFrame:
     """'garlik sauze crmee' with automatic fuzziness: each term also matches its 50 nearest vocabulary terms."""
-    docs = _analysed(spark, root, "description")
     terms = list(dict.fromkeys(text.analyze_query("garlik sauze crmee")))
-    vocab = docs.select(F.explode("description_tokens").alias("term")).distinct()
+    vocab = recipes(spark, root).select(F.explode(_field_tokens("description")).alias("term")).distinct()
     cands = search.fuzzy_candidates(vocab, terms, "auto", True, max_expansions=50)
     # at most 50 expansions per query term reach the driver
     expansions: dict[str, list[str]] = {q: [] for q in terms}
     for r in cands.collect():
         expansions[r["query"]].append(r["term"])
-    stats = search.field_stats(docs, "description_tokens", [e for es in expansions.values() for e in es])
+    found = [e for es in expansions.values() for e in es]
+    docs = _analysed(spark, root, found, "description")
+    stats = search.field_stats(docs, "description_tokens", found)
     score = search.bm25_expanded("description_tokens", expansions, stats)
     return docs.select("recipe_id", score.alias("score")).filter(F.col("score").isNotNull())
 
 
 def fuzzy_term_search(spark: SparkSession, root: str) -> DataFrame:
     """Title terms within one edit (swaps cost one) of 'crsipy' and of 'CRISPY', the value taken as given."""
-    docs = _analysed(spark, root, "title")
-    tokens = docs.select("recipe_id", F.explode("title_tokens").alias("term"))
+    tokens = recipes(spark, root).select("recipe_id", F.explode(_field_tokens("title")).alias("term"))
     vocab = tokens.select("term").distinct()
     cands = search.fuzzy_candidates(vocab, ["crsipy", "CRISPY"], 1, True).select(
         F.col("query").alias("value"), "term")
