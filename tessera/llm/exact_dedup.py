@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import rows
+from tessera.llm.groups import with_group
 from tessera.session import materialize, scratch_path
 from tessera.tables import load
 
@@ -97,10 +98,10 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     texts.select("digest", "id", "at").write.parquet(folder)
     state = update_state(spark, folder, scratch_path(spark, "digest-stream"))
 
-    shared = state.filter("n > 1").select("digest")
-    compared = texts.join(shared, "digest").groupBy("digest", "text").agg(F.count(F.lit(1)).alias("n"))
+    shared = state.filter("n > 1").select("digest", "n")
+    compared = with_group(texts, shared, "digest").groupBy("digest", "text").agg(F.count(F.lit(1)).alias("n"))
     unequal = materialize(compared.groupBy("digest").count().filter("count > 1").select("digest"), "unequal")
-    grouped = spark.read.parquet(folder).join(state, "digest")
+    grouped = with_group(spark.read.parquet(folder), state, "digest")
     if not unequal.isEmpty():
         clashing = texts.join(unequal, "digest")
         by_text = clashing.groupBy("digest", "text").agg(F.max(F.struct("id", "at")).alias("keep"),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tessera.llm import rows
 from tessera.llm.bk_forest import Forest
 from tessera.llm.components import connected
+from tessera.llm.groups import with_group
 from tessera.session import materialize, ship_library
 from tessera.tables import load
 
@@ -123,13 +124,13 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -
     found = materialize(docs.select(rows.locator(docs).alias("at"), docs["doc_id"].alias("id"),
                                     fingerprint(docs["text"], shingle).alias("value")), "fingerprints")
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "at"))
-    values = materialize(found.groupBy("value").agg(first.alias("keep")), "distinct-fingerprints")
+    values = materialize(found.groupBy("value").agg(first.alias("keep"), F.count(F.lit(1)).alias("n")), "distinct-fingerprints")
     ties = connected(near_links(values, radius=radius))
     rooted = values.join(ties, values["value"] == ties["node"], "left").select(
-        "value", "keep", F.coalesce("root", "value").alias("root"))
+        "value", "keep", "n", F.coalesce("root", "value").alias("root"))
     chosen = rooted.groupBy("root").agg(F.min("keep").alias("keep"))
-    classes = rooted.select("value", "root").join(chosen, "root").select("value", "keep")
-    return found.join(classes, "value").select("at", "id", "value", "keep")
+    classes = rooted.select("value", "n", "root").join(chosen, "root").select("value", "n", "keep")
+    return with_group(found, classes, "value").select("at", "id", "value", "keep")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
