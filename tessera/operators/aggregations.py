@@ -53,15 +53,15 @@ def value_count(col, is_array: bool = False) -> Column:
 
 
 def terms_agg(df: DataFrame, field: str, size: int = 10, is_array: bool = False,
-              key_name: str = "key") -> DataFrame:
-    """Top buckets by document count, then key; a document counts once per distinct value."""
+              key_name: str = "key", by_key: bool = False) -> DataFrame:
+    """Top buckets by document count, then key (or by key alone); a document counts once per distinct value."""
     c = F.col(field)
     values = F.explode(F.array_distinct(F.filter(c, lambda x: x.isNotNull()))) if is_array else c
     counted = (df.select(values.alias(key_name)).filter(F.col(key_name).isNotNull())
                .groupBy(key_name).agg(F.count(F.lit(1)).alias("doc_count")))
-    top = counted.orderBy(F.desc("doc_count"), F.asc(key_name)).limit(size)
-    # The window runs over at most ``size`` rows.
-    w = Window.orderBy(F.desc("doc_count"), F.asc(key_name))
+    order = [F.asc(key_name)] if by_key else [F.desc("doc_count"), F.asc(key_name)]
+    top = counted.orderBy(*order).limit(size)
+    w = Window.orderBy(*order)  # over at most ``size`` rows
     return top.select(F.row_number().over(w).cast("int").alias("rank"), key_name, "doc_count")
 
 

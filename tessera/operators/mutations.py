@@ -68,12 +68,15 @@ def delete_ids(df: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
     return df.join(ids.select(key).dropna().distinct(), key, "left_anti")
 
 
+def guarded_op(noop_if: Column, delete_if: Column) -> Column:
+    """What a guarded update does to a row: ``noop``, ``delete`` or ``updated``."""
+    return F.when(definitely(noop_if), "noop").when(definitely(delete_if), "delete").otherwise("updated")
+
+
 def guarded_update(df: DataFrame, noop_if: Column, delete_if: Column,
                    assignments: Mapping[str, Column]) -> DataFrame:
     """Skip, delete or update each row according to its old values; adds an ``op`` column."""
-    op = (F.when(definitely(noop_if), F.lit("noop")).when(definitely(delete_if), F.lit("delete"))
-          .otherwise(F.lit("updated")))
-    staged = df.withColumn("op", op)
+    staged = df.withColumn("op", guarded_op(noop_if, delete_if))
     upd = F.col("op") == "updated"
     return staged.filter(F.col("op") != "delete").select(
         *[F.when(upd, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)

@@ -133,6 +133,13 @@ def has_parent_scored(children: DataFrame, parent_scores: DataFrame, child_key:
     return children.join(p, children[child_key] == p["_pid"]).drop("_pid")
 
 
+def with_parent(children: DataFrame, parents: DataFrame, parent_cond: Column, fields: Sequence[str],
+                child_key: str = "parent_id", parent_key: str = "unit_id") -> DataFrame:
+    """Children whose parent matches the condition, with ``fields`` of that parent in a struct ``parent``."""
+    p = parents.filter(definitely(parent_cond)).select(F.col(parent_key).alias("_pid"), F.struct(*fields).alias("parent"))
+    return children.join(p, children[child_key] == p["_pid"]).drop("_pid")
+
+
 def children_of(children: DataFrame, parent: object, child_key: str = "parent_id") -> DataFrame:
     """Direct children of one parent id."""
     return children.filter(F.col(child_key) == F.lit(parent))

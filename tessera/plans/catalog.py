@@ -110,14 +110,6 @@ def guarded_update(spark: SparkSession, root: str) -> DataFrame:
     return out.select("id", "in_stock", "op")
 
 
-def guarded_update_counts(updated: DataFrame, original: DataFrame) -> DataFrame:
-    """Counts of noop, updated and deleted rows of a guarded update."""
-    kept = updated.groupBy("op").count()
-    deleted = original.join(updated.select("id"), "id", "left_anti").agg(F.count(F.lit(1)).alias("count")).select(
-        F.lit("delete").alias("op"), "count")
-    return kept.unionByName(deleted)
-
-
 GUARDED_UPDATE_SQL = """
 SELECT id, CASE WHEN in_stock IS NULL THEN NULL ELSE in_stock - 1 END AS in_stock,
        CASE WHEN in_stock IS NULL THEN 'noop' ELSE 'updated' END AS op
@@ -125,6 +117,18 @@ FROM catalog_products WHERE in_stock IS NULL OR in_stock > 0
 """
 
 
+def guarded_update_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many products the guarded stock update leaves alone, updates and deletes."""
+    op = M.guarded_op(F.col("in_stock").isNull(), F.col("in_stock") <= 0)
+    return catalog(spark, root).groupBy(op.alias("op")).agg(F.count(F.lit(1)).alias("products"))
+
+
+GUARDED_UPDATE_COUNTS_SQL = """
+SELECT CASE WHEN in_stock IS NULL THEN 'noop' WHEN in_stock <= 0 THEN 'delete' ELSE 'updated' END AS op,
+       count(*) AS products FROM catalog_products GROUP BY 1
+"""
+
+
 def update_by_query(spark: SparkSession, root: str) -> DataFrame:
     """Deactivate every product that is out of stock."""
     out = M.update_by_query(catalog(spark, root), F.col("in_stock") == 0, {"is_active": F.lit(False)})
@@ -177,6 +181,19 @@ WHERE is_active AND price >= 10 AND price < 100
 """
 
 
+def product_value_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose id is in a list, and those with any tag of a list; unknown ids give no rows."""
+    rules = {"ids": P.ids("id", ["1", "7", "42", "no such id"]), "tags": P.terms("tags", ["sale", "eco"], is_array=True)}
+    rule = F.explode(F.array_compact(F.array(*(F.when(cond, F.lit(name)) for name, cond in rules.items()))))
+    return catalog(spark, root).select(rule.alias("rule"), "id")
+
+
+PRODUCT_VALUE_LISTS_SQL = """
+SELECT 'ids' AS rule, id FROM catalog_products WHERE id IN ('1', '7', '42', 'no such id')
+UNION ALL SELECT 'tags', id FROM catalog_products WHERE list_has_any(tags, ['sale', 'eco'])
+"""
+
+
 def product_pattern_filter(spark: SparkSession, root: str) -> DataFrame:
     """Products matched by a wildcard, a whole-value regexp, a case-insensitive prefix and tag term."""
     c = catalog(spark, root)

@@ -158,12 +158,14 @@ LATEST_COLUMNS = ["employee_id", "record_id", "timestamp", "name", "email", "dep
                   "experience_level", "salary", "office", "country", "last_rating"]
 
 
-def employee_latest_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def employee_latest_snapshot(spark: SparkSession, root: str, out_dir: str | None = None,
+                             current: DataFrame | None = None) -> DataFrame:
     """Current table with one row per employee: the newest record wins (timestamp, then record_id).
 
-    The merge is written as a new snapshot version; the input is never overwritten.
+    Records are merged into ``current``, an earlier snapshot, if there is one.
+    The result is written as a new snapshot version; the input is never overwritten.
     """
-    merged = merge_latest(None, staff(spark, root), "employee_id", ["timestamp", "record_id"], LATEST_COLUMNS)
+    merged = merge_latest(current, staff(spark, root), "employee_id", ["timestamp", "record_id"], LATEST_COLUMNS)
     return write_version(merged, out_dir or scratch_path(spark, "employee-snapshot"))
 
 

@@ -65,6 +65,18 @@ FROM t ORDER BY doc_count DESC, tag LIMIT 5
 """
 
 
+def tags_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten product tags in alphabetical order, with the number of products carrying them."""
+    return agg.terms_agg(load(spark, root, "catalog_products"), "tags", 10, is_array=True, key_name="tag", by_key=True)
+
+
+TAGS_BY_NAME_SQL = """
+WITH t AS (SELECT tag, count(*) AS doc_count FROM
+  (SELECT DISTINCT id, unnest(tags) AS tag FROM catalog_products) WHERE tag IS NOT NULL GROUP BY tag)
+SELECT (row_number() OVER (ORDER BY tag))::INT AS rank, tag, doc_count FROM t ORDER BY tag LIMIT 10
+"""
+
+
 def status_terms_missing(spark: SparkSession, root: str) -> DataFrame:
     """Large-order counts and totals per status, 'N/A' for missing status, zero buckets kept."""
     o = purchase_orders(spark, root)
@@ -182,6 +194,17 @@ SELECT (s.b * 250)::DOUBLE AS key, coalesce(c.n, 0) AS doc_count FROM spine s LE
 """
 
 
+def amount_histogram_filled(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of totals in buckets of 250, only those that hold orders."""
+    return agg.histogram(purchase_orders(spark, root), "total_amount", 250.0, min_doc_count=1)
+
+
+AMOUNT_HISTOGRAM_FILLED_SQL = """
+SELECT (floor(total_amount / 250) * 250)::DOUBLE AS key, count(*) AS doc_count FROM purchase_orders
+WHERE total_amount IS NOT NULL GROUP BY 1
+"""
+
+
 def monthly_order_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Orders and revenue per calendar month (UTC), months without orders filled in."""
     use_utc(spark)

@@ -44,6 +44,33 @@ WHERE e.relation = 'employee' AND e.parent_id IN
 """
 
 
+def org_children_with_parent_hit(spark: SparkSession, root: str) -> DataFrame:
+    """Employees of departments with a budget of at least one million, with that department's id and name."""
+    u = units(spark, root)
+    return rel.with_parent(rel.split_relation(u, "employee"), rel.split_relation(u, "department"),
+                           F.col("budget") >= 1_000_000, ["unit_id", "name"]).select("unit_id", "parent")
+
+
+ORG_CHILDREN_WITH_PARENT_HIT_SQL = """
+SELECT e.unit_id, {'unit_id': d.unit_id, 'name': d.name} AS parent FROM org_units e JOIN org_units d
+ON e.parent_id = d.unit_id WHERE e.relation = 'employee' AND d.relation = 'department' AND d.budget >= 1000000
+"""
+
+
+def org_children_scored_by_parent(spark: SparkSession, root: str) -> DataFrame:
+    """Employees of such departments, each with its department's budget in millions as its score."""
+    u = units(spark, root)
+    rich = rel.split_relation(u, "department").filter(F.col("budget") >= 1_000_000)
+    scores = rich.select("unit_id", (F.col("budget").cast("double") / 1_000_000).alias("score"))
+    return rel.has_parent_scored(rel.split_relation(u, "employee"), scores, parent_id="unit_id").select("unit_id", "score")
+
+
+ORG_CHILDREN_SCORED_BY_PARENT_SQL = """
+SELECT e.unit_id, d.budget::DOUBLE / 1000000 AS score FROM org_units e JOIN org_units d ON e.parent_id = d.unit_id
+WHERE e.relation = 'employee' AND d.relation = 'department' AND d.budget >= 1000000
+"""
+
+
 def org_parents_scored_by_children(spark: SparkSession, root: str) -> DataFrame:
     """Departments scored by their employees skilled in python, kept with 2 to 10 such employees."""
     u = units(spark, root)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions import text
 from tessera.functions.predicates import definitely, flattened_match, nested_match
 from tessera.operators import analysis, search
+from tessera.operators.projections import select_source
 from tessera.session import materialize, scratch_path
 from tessera.tables import load
 
@@ -119,6 +120,34 @@ USING (recipe_id)
 """
 
 
+def tie_break_search(spark: SparkSession, root: str) -> DataFrame:
+    """'lemon pasta' over title and description: the better field counts fully, the other one by 0.3."""
+    terms = text.analyze_query("lemon pasta")
+    docs = _analysed(spark, root, terms, "title", "description")
+    fields = [search.bm25(f, terms, search.field_stats(docs, f, terms)) for f in ("title_tokens", "description_tokens")]
+    return docs.select("recipe_id", search.dis_max(fields, 0.3).alias("score")).filter(F.col("score").isNotNull())
+
+
+TIE_BREAK_SEARCH_SQL = f"""
+SELECT recipe_id, greatest(coalesce(t.score, 0), coalesce(d.score, 0))
+                  + 0.3 * least(coalesce(t.score, 0), coalesce(d.score, 0)) AS score
+FROM {_bm25_sql("title", ["lemon", "pasta"])} t FULL OUTER JOIN {_bm25_sql("description", ["lemon", "pasta"])} d
+USING (recipe_id)
+"""
+
+
+def stopword_free_search(spark: SparkSession, root: str) -> DataFrame:
+    """Descriptions ranked for 'The sauce with GARLIC', whose stop words the query's own analyzer removes."""
+    chain = [text.lowercase_filter(), text.stop_filter()]
+    terms = search.analyze_string(spark, "The sauce with GARLIC", token_filters=chain)
+    docs = _analysed(spark, root, terms, "description")
+    score = search.bm25("description_tokens", terms, search.field_stats(docs, "description_tokens", terms))
+    return docs.select("recipe_id", score.alias("score")).filter(F.col("score").isNotNull())
+
+
+STOPWORD_FREE_SEARCH_SQL = _bm25_sql("description", ["sauce", "garlic"])
+
+
 def phrase_search(spark: SparkSession, root: str) -> DataFrame:
     """Recipes whose description holds 'spicy sauce' as adjacent terms, ranked by phrase BM25."""
     phrase = text.analyze_query("spicy sauce")
@@ -414,6 +443,16 @@ SELECT recipe_id, len(m)::INT AS match_count, m[1:3] AS matched FROM m WHERE len
 """
 
 
+def recipe_source_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen fields only: id, title and the smallest serving."""
+    return select_source(recipes(spark, root), ["recipe_id", "title", "servings"], ["servings.max"])
+
+
+RECIPE_SOURCE_FIELDS_SQL = """
+SELECT recipe_id, title, CASE WHEN servings IS NOT NULL THEN {'min': servings.min} END AS servings FROM recipes
+"""
+
+
 def copy_to_field(spark: SparkSession, root: str) -> DataFrame:
     """One searchable array: title, description, then each step, nulls left out."""
     parts = F.concat(F.array("title", "description"), F.coalesce(F.col("steps"), F.array().cast("array<string>")))

@@ -10,6 +10,8 @@ from tests.oracle import assert_same_rows, duck_rows, spark_rows
 CASES = [
     (cp.stock_decrement_from_orders, cp.STOCK_DECREMENT_FROM_ORDERS_SQL),
     (cp.guarded_update, cp.GUARDED_UPDATE_SQL),
+    (cp.guarded_update_counts, cp.GUARDED_UPDATE_COUNTS_SQL),
+    (cp.product_value_lists, cp.PRODUCT_VALUE_LISTS_SQL),
     (cp.update_by_query, cp.UPDATE_BY_QUERY_SQL),
     (cp.delete_by_query, cp.DELETE_BY_QUERY_SQL),
     (cp.reindex_transform, cp.REINDEX_TRANSFORM_SQL),

@@ -17,6 +17,8 @@ CASES = [
     (orders.orders_sorted_nulls_last, orders.ORDERS_SORTED_NULLS_LAST_SQL),
     (orders.orders_in_date_range, orders.ORDERS_IN_DATE_RANGE_SQL),
     (orders.revenue_by_tag, orders.REVENUE_BY_TAG_SQL),
+    (orders.tags_by_name, orders.TAGS_BY_NAME_SQL),
+    (orders.amount_histogram_filled, orders.AMOUNT_HISTOGRAM_FILLED_SQL),
 ]
 
 

@@ -11,6 +11,8 @@ CASES = [
     (org.org_multi_level_match, org.ORG_MULTI_LEVEL_MATCH_SQL),
     (org.org_inner_hits, org.ORG_INNER_HITS_SQL),
     (org.org_ancestor_paths, org.ORG_ANCESTOR_PATHS_SQL),
+    (org.org_children_with_parent_hit, org.ORG_CHILDREN_WITH_PARENT_HIT_SQL),
+    (org.org_children_scored_by_parent, org.ORG_CHILDREN_SCORED_BY_PARENT_SQL),
 ]
 
 

@@ -29,6 +29,9 @@ CASES = [
     (rp.field_views, rp.FIELD_VIEWS_SQL),
     (rp.recipe_token_postings, rp.RECIPE_TOKEN_POSTINGS_SQL),
     (rp.follow_feed, rp.FOLLOW_FEED_SQL),
+    (rp.tie_break_search, rp.TIE_BREAK_SEARCH_SQL),
+    (rp.stopword_free_search, rp.STOPWORD_FREE_SEARCH_SQL),
+    (rp.recipe_source_fields, rp.RECIPE_SOURCE_FIELDS_SQL),
 ]
 
 

@@ -103,6 +103,36 @@ def test_reports_over_stream_match_batch(spark, sf_small):
     assert per_batch == n
 
 
+def test_report_values(spark):
+    """Every report over four made-up records, with values worked out by hand."""
+    columns = ("record_id string, employee_id string, department string, position string, experience_level string, "
+               "last_rating string, salary int, bonus_eligible boolean, stock_options int, projects_completed int, "
+               "country string, office string, remote_work_eligible boolean, join_date date, last_promotion_date date")
+    joined, promoted = dt.date(2024, 12, 2), dt.date(2024, 12, 22)
+    df = spark.createDataFrame([
+        ("a", "E1", "Ops", "Lead", "Senior", "Good", 100, True, 10, 4, "DE", "Ulm", True, joined, promoted),
+        ("b", "E2", "Ops", "Lead", "Senior", "Good", 300, None, 30, 6, "DE", "Ulm", False, joined, None),
+        ("c", "E3", "Ops", "Lead", "Senior", "Fair", None, True, None, 1, "DE", "Ulm", None, None, None),
+        ("d", "E4", "Lab", "Aide", "Junior", None, 50, False, 0, None, "FR", "Lyon", True, dt.date(2025, 1, 1), None)],
+        columns)
+
+    def rows(report):
+        return [tuple(r) for r in report.collect()]
+
+    assert rows(st.salary_by_position(df)) == [("Ops", "Lead", 200.0, 3, 300, 100), ("Lab", "Aide", 50.0, 1, 50, 50)]
+    remote = rows(st.remote_work(df))
+    assert [r[:4] for r in remote] == [("DE", "Ulm", 3, 1), ("FR", "Lyon", 1, 1)]
+    assert [round(r[4], 2) for r in remote] == [33.33, 100.0]
+    assert set(rows(st.performance_by_level(df))) == {
+        ("Lab", "Junior", None, 1, None, 50.0), ("Ops", "Senior", "Good", 2, 5.0, 200.0),
+        ("Ops", "Senior", "Fair", 1, 1.0, None)}
+    assert set(rows(st.compensation_by_level(df))) == {("Ops", "Senior", 200.0, 2, 20.0, 100, 300),
+                                                       ("Lab", "Junior", 50.0, 0, 0.0, 50, 50)}
+    assert rows(st.tenure(df)) == [("a", "E1", "Ops", 30, 10), ("b", "E2", "Ops", 30, None),
+                                   ("d", "E4", "Lab", 0, None), ("c", "E3", "Ops", None, None)]
+    assert rows(st.batch_summary(df)) == [(4, 150.0, 50.0, 50.0)]
+
+
 def test_throughput_state_survives_restart(spark, sf_small, duck):
     env = load(spark, sf_small, "staff_envelopes")
     land = scratch_path(spark, "tp-landing")
