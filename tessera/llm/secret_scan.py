@@ -5,9 +5,11 @@ long hexadecimal strings.  Besides, every long run of key characters gets an
 inferred encoding and is tested for being random under it: chi-squared
 uniformity over the alphabet, the number of runs of digits and letters, and
 serial correlation.  Identifiers, paths and words fail the tests; keys
-pass.  How many failures to expect by chance depends on how many strings there
-are, and how well a test tells them apart depends on their length, so the
-false-discovery rate is controlled over all documents within each length class.
+pass.  A run that fails or fits no encoding may be a key within a path or a
+name, so its parts between separators are tested too.  How many failures to
+expect by chance depends on how many strings there are, and how well a test
+tells them apart depends on their length, so the false-discovery rate is
+controlled over all documents within each length class.
 """
 
 from __future__ import annotations
@@ -30,7 +32,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")  # trailing padding says nothing, and any other "=" follows a name
+#: What lies between the signs that may join a key to a path or a name, for keys with the other two signs and with none.
+PARTS = tuple(map(re.compile, ("[^+/]{20,}", "[^_-]{20,}", "[^+/_-]{20,}")))
 
 #: Alphabets by name, the narrowest first.
 ALPHABETS = {
@@ -91,31 +95,58 @@ def randomness(value: str, encoding: str) -> float:
     return min(1.0, 3 * min(uniform, runs, serial))
 
 
+def candidates(text: str, known: list[tuple[str, int, int]], rate: float = FALSE_DISCOVERY_RATE
+               ) -> Iterator[tuple[int, int, float]]:
+    """Start, end and test result of strings that may be keys, outside known forms.
+
+    A run and its parts may overlap, as which of them are random is only known
+    after all documents.  Parts within one whose result can't be dismissed
+    are left out.
+    """
+    for run in CANDIDATE.finditer(text):
+        if not any(map(str.isdigit, run[0])):
+            continue
+        near = [(a, b) for _, a, b in known if a < run.end() and run.start() < b]
+        tested: dict[tuple[int, int], float] = {}
+        for pattern in (CANDIDATE, *PARTS):
+            for part in pattern.finditer(text, *run.span()):
+                value = part[0].strip("-_/")
+                start = part.start() + part[0].index(value)
+                end = start + len(value)
+                if len(value) < 20 or (start, end) in tested or any(a < end and start < b for a, b in near):
+                    continue
+                if kind := inferred_encoding(value):
+                    tested[start, end] = max(randomness(value, kind), 1e-30)
+            if pattern is CANDIDATE and any(p > rate for p in tested.values()):
+                break
+        covered = bytearray(len(run[0]))
+        for (start, end), p in sorted(tested.items(), key=lambda t: (t[0][0] - t[0][1], t[0])):
+            a, b = start - run.start(), end - run.start()
+            if 0 in covered[a:b]:
+                yield start, end, p
+                if p > rate:
+                    covered[a:b] = b"\1" * (b - a)
+
+
 FINDINGS = "array<struct<kind: string, start: int, end: int, length_class: int, bin: int>>"
 
 
-def findings(text: str | None) -> list[dict]:
+def findings(text: str | None, rate: float = FALSE_DISCOVERY_RATE) -> list[dict]:
     """Known forms, and candidates outside them with a length class and the bin of their test result."""
     text = text or ""
     known = known_spans(text)
     found = [{"kind": k, "start": a, "end": b} for k, a, b in known]
-    for match in CANDIDATE.finditer(text):
-        value = match[0].strip("=-_/")
-        start = match.start() + match[0].index(value) if value else 0
-        end = start + len(value)
-        if len(value) < 20 or any(a < end and start < b for _, a, b in known) or not (kind := inferred_encoding(value)):
-            continue
-        p = max(randomness(value, kind), 1e-30)
+    for start, end, p in candidates(text, known, rate):
         found.append({"kind": "random", "start": start, "end": end,
-                      "length_class": sum(len(value) >= c for c in LENGTH_CLASSES),
+                      "length_class": sum(end - start >= c for c in LENGTH_CLASSES),
                       "bin": math.ceil(math.log10(p) * _BINS_PER_DECADE)})
     return found
 
 
-def scan(text: Column) -> Column:
+def scan(text: Column, rate: float = FALSE_DISCOVERY_RATE) -> Column:
     """Findings of a text column; null counts as empty."""
     def run(texts: pd.Series) -> pd.Series:
-        return texts.map(findings)
+        return texts.map(lambda text: findings(text, rate))
 
     return F.pandas_udf(run, FINDINGS)(text)
 
@@ -142,7 +173,7 @@ def secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     empty have none; repeated rows are each reported.
     """
     ship_library(docs.sparkSession)
-    found = materialize(docs.select(docs["doc_id"], scan(docs["text"]).alias("findings")), "secret-findings")
+    found = materialize(docs.select(docs["doc_id"], scan(docs["text"], rate).alias("findings")), "secret-findings")
     limits = regular_up_to(found, rate)
     regular = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair)) if limits else None
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tessera.llm import secret_scan as ss
 
 
@@ -21,6 +23,19 @@ def test_randomness_separates_keys_from_identifiers():
     assert ss.inferred_encoding("0123456789abcdef0123") == "hex"
 
 
+@pytest.mark.parametrize("before,alphabet,after", [
+    ("AWS_SECRET_ACCESS_KEY=", "base64", ""), ("private_key=", "base62", "=="), ("?id=7&sig=", "url base64", "&x=1"),
+    ("https://files.example/my-app_v2/", "base62", "/read-me_first"), ("some-folder_name-", "base64", "_old-copy"),
+    ("/home/user/projects/archive/documents/letters/", "base62", "/index/pages/of/the/whole/archive"),
+])
+def test_keys_joined_to_names_and_paths(before, alphabet, after):
+    draw = random.Random(7)
+    for _ in range(50):
+        key = "x" + "".join(draw.choices(ss.ALPHABETS[alphabet], k=38)) + "7"  # made up
+        found = [(text[a:b], p) for text in [before + key + after] for a, b, p in ss.candidates(text, [])]
+        assert any(key in value and p > 1e-4 for value, p in found), (key, found)
+
+
 def test_scan_with_odd_rows(spark):
     draw = random.Random(2)
     key = "".join(draw.choices(ss.ALPHABETS["base62"], k=48))  # made up
