@@ -12,7 +12,7 @@ and one of 32 single-value bands collides with a probability of 0.999.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -27,6 +27,7 @@ from tessera.tables import load
 
 SHINGLE, CONTAINMENT, BANDS = 5, 0.8, 32
 PART = 1 << 16  # shingles matched at a time, which bounds memory for long texts
+LEADING = 22  # bits by which most MinHash values are told from those of all templates at once
 _FACTORS = mixed(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 LICENSES = "array<struct<license: string, start: int, end: int, containment: double>>"
 
@@ -58,38 +59,89 @@ def window_minima(found: np.ndarray, sizes: Sequence[int]) -> dict[int, np.ndarr
 
 
 @cache
-def _templates() -> list[tuple[str, np.ndarray, int, np.ndarray]]:
-    """Licence, distinct shingles, window size and MinHash values of each template."""
-    out = []
+def _templates() -> dict[int, list[tuple[str, np.ndarray, np.ndarray]]]:
+    """By window size: licence, distinct shingles and MinHash values of each template that is long enough."""
+    out: dict[int, list] = {}
     for name, text in TEMPLATES:
         found = np.unique(shingles(text)[0])
-        out.append((name, found, 1 << (len(found) - 1).bit_length(), (found[:, None] * _FACTORS).min(axis=0)))
+        if len(found):
+            out.setdefault(1 << (len(found) - 1).bit_length(), []).append((name, found, (found[:, None] * _FACTORS).min(axis=0)))
     return out
 
 
+@cache
+def _signatures(size: int) -> tuple[np.ndarray, dict[int, list[int]]]:
+    """Which leading bits the MinHash values of a size's templates have, and the templates of each value."""
+    leading, owners = np.zeros(1 << LEADING, bool), {}
+    for i, (_, _, signature) in enumerate(_templates()[size]):
+        leading[signature >> np.uint64(64 - LEADING)] = True
+        for value in signature.tolist():
+            owners.setdefault(value, []).append(i)
+    return leading, owners
+
+
 def licenses(text: str | None, containment: float = CONTAINMENT) -> list[dict]:
-    """Licences in a text with their place and the share of the template that is there, in order of place."""
+    """Licences in a text with their place and the share of the template that is there, in order of place.
+
+    Where templates claim the same words, the one that fits most of them counts.
+    """
     every, first, last = shingles(text or "")
-    sizes = {t[2] for t in _templates()}
-    best: dict[tuple[str, int], dict] = {}
+    sizes = sorted(_templates())
+    hits: dict[tuple[str, int, int], tuple] = {}
     for part in range(0, len(every), PART):  # parts overlap by the longest window
-        found, starts, ends = (x[part:part + PART + 2 * max(sizes)] for x in (every, first, last))
-        _match(found, starts, ends, window_minima(found, sorted(sizes)), containment, best)
-    return sorted(best.values(), key=lambda h: (h["start"], h["license"]))
-
-
-def _match(found: np.ndarray, starts: np.ndarray, ends: np.ndarray, minima: dict[int, np.ndarray], containment: float,
-           best: dict[tuple[str, int], dict]) -> None:
-    """Add the templates that windows of ``found`` hold to ``best``, the fullest match for each place."""
-    for name, wanted, size, signature in _templates():
-        for at in np.flatnonzero((minima[size] == signature[:, None]).any(axis=0)) * size:
+        found = every[part:part + PART + 2 * sizes[-1]]
+        for name, share, matched, places in _matches(found, window_minima(found, sizes), containment):
+            places = places + part
+            start, end = int(places[0]), int(places[-1])
+            hit = (2 * matched - (end + 1 - start), share, places)  # words that fit, less those that don't
+            hits[name, start, end] = max(hits.get((name, start, end), hit), hit, key=lambda h: h[:2])
+    claimed, out = np.zeros(len(every), bool), []
+    for (name, start, end), (_, share, places) in sorted(hits.items(), key=lambda h: (-h[1][0], -h[1][1], h[0])):
+        if 2 * claimed[places].sum() < len(places):
+            claimed[places] = True
+            out.append({"license": name, "start": int(first[start]), "end": int(last[end]), "containment": share})
+    return sorted(out, key=lambda h: (h["start"], h["license"]))
+
+
+def _matches(found: np.ndarray, minima: dict[int, np.ndarray], containment: float
+             ) -> Iterator[tuple[str, float, int, np.ndarray]]:
+    """Licence, share and number of the template's shingles, and their places, wherever a window of ``found`` holds enough."""
+    for size, templates in _templates().items():
+        leading, owners = _signatures(size)
+        bands, windows = np.nonzero(leading[minima[size] >> np.uint64(64 - LEADING)])
+        pairs = {(w, i) for w, value in zip(windows.tolist(), minima[size][bands, windows].tolist(), strict=True)
+                 for i in owners.get(value, ())}
+        for window, i in sorted(pairs):
+            name, wanted, _ = templates[i]
+            at = window * size
             there = np.flatnonzero(np.isin(found[at:at + 2 * size], wanted)) + at
-            share = len(np.unique(found[there])) / len(wanted)
-            if share >= containment:
-                hit = {"license": name, "start": int(starts[there[0]]), "end": int(ends[there[-1]]), "containment": share}
-                held = best.get(key := (name, hit["start"]))
-                if not held or (hit["end"], share) > (held["end"], held["containment"]):
-                    best[key] = hit
+            rest = [there]
+            while rest:  # a window may hold a notice more than once
+                there = rest.pop()
+                which = found[there].tolist()
+                if (matched := len(set(which))) >= containment * len(wanted):
+                    a, b = _shortest(which, there)
+                    yield name, matched / len(wanted), matched, there[a:b]
+                    rest += [there[:a], there[b:]]
+
+
+def _shortest(which: list[int], there: np.ndarray) -> tuple[int, int]:
+    """The shortest stretch that holds every distinct value of ``which``, whose places are ``there``, and what adjoins it."""
+    held: dict[int, int] = {}
+    distinct, a, best = len(set(which)), 0, (0, len(which))
+    for b, value in enumerate(which, 1):
+        held[value] = held.get(value, 0) + 1
+        while held[which[a]] > 1:
+            held[which[a]] -= 1
+            a += 1
+        if len(held) == distinct and there[b - 1] - there[a] < there[best[1] - 1] - there[best[0]]:
+            best = a, b
+    a, b = best
+    while a and there[a - 1] == there[a] - 1:  # wording that the template repeats
+        a -= 1
+    while b < len(there) and there[b] == there[b - 1] + 1:
+        b += 1
+    return a, b
 
 
 def scan(text: Column) -> Column:

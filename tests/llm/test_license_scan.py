@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tessera.llm import license_scan as ls
-from tessera.llm.license_texts import APACHE_NOTICE, MIT_TEXT, TEMPLATES
+from tessera.llm.license_texts import APACHE_NOTICE, GNU, MIT_TEXT, TEMPLATES, gnu_notice
 
 
 def filler(n, seed=0):
@@ -28,6 +28,25 @@ def test_threshold():
     assert {h["license"] for h in ls.licenses(APACHE_NOTICE)} == {"Apache-2.0"}
 
 
+def test_only_the_fullest_of_overlapping_templates():
+    notices = [gnu_notice(*g[1:]) for g in GNU]
+    assert [[h["license"] for h in ls.licenses(n)] for n in notices] == [[g[0]] for g in GNU]
+    assert [h["license"] for h in ls.licenses(" ".join(notices))] == [g[0] for g in GNU]
+    assert len(ls.licenses("Released under the MIT License. " * 3)) == 3
+
+
+@pytest.mark.parametrize("name,text", [
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-NC-SA-3.0", "under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License"),
+    ("MPL-2.0", "is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+     "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+     "purpose, commercial or non-commercial, and by any means."),
+])
+def test_common_notices(name, text):
+    assert [h["license"] for h in ls.licenses(text)] == [name]
+
+
 def test_odd_rows(spark):
     docs = [(1, None), (None, "İ Released under the MIT License."), (2, ""), (3, "a b"), (3, "a b"), (4, "x " * 200_000)]
     frame = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, licenses string")
