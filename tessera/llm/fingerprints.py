@@ -1,8 +1,8 @@
 """Document fingerprints by consistent weighted sampling.
 
 A text is a bag of weighted terms: pairs of neighbouring words and how often
-each occurs, hashed to a fixed number of term slots.  For every sample, each
-term draws gamma-distributed values that depend on the term alone, and the
+each occurs.  For every sample, each term draws gamma-distributed values that
+depend on the term's 64-bit hash alone, and the
 term with the least draw for its weight is taken together with a quantised
 weight.  Two texts take the same sample with a probability equal to their
 generalised Jaccard similarity (the sum of the smaller weights over the sum of
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,48 +24,58 @@ from tessera.session import ship_library
 from tessera.tables import load
 
 SAMPLES = 64
-TERM_SLOTS = 1 << 17
+PART = 1 << 16  # draws made at a time, which bounds memory for long texts and fits caches
 _U64 = np.uint64
 
 
-@cache
-def _draws(samples: int, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each slot and sample: a gamma value, the logarithm of another, a uniform shift, and the draw at weight one."""
-    draw = np.random.Generator(np.random.PCG64(20))
-    shape = (slots, samples)
-    step = draw.standard_gamma(2.0, shape, np.float32) + np.float32(1e-6)
-    cost = np.log(draw.standard_gamma(2.0, shape, np.float32) + np.float32(1e-30))
-    shift = draw.random(shape, np.float32)
-    return step, cost, shift, cost - step * (np.float32(1) - shift)
+def _draws(terms: np.ndarray, samples: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each term and sample: a gamma value, the logarithm of another, and a uniform shift, all from the term's hash."""
+    factors = mixed(np.arange(1, samples + 1, dtype=_U64)) | _U64(1)
+    bits = terms[:, None] * factors
+    bits ^= bits >> _U64(32)
+    bits *= _U64(0xD6E8FEB86659FD93)
+    bits ^= bits >> _U64(32)
+    more = bits * _U64(0x9E3779B97F4A7C15)
+    more ^= more >> _U64(29)
+    more *= _U64(0xBF58476D1CE4E5B9)
 
+    def uniform(source: np.ndarray, skip: int, size: int) -> np.ndarray:
+        part = (source >> _U64(64 - skip - size)) & _U64((1 << size) - 1)
+        return (part.astype(np.float32) + np.float32(0.5)) * np.float32(2.0 ** -size)
 
-def weighted_terms(text: str | None, slots: int = TERM_SLOTS) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of the text's word pairs and their counts; the last word pairs with the text's end."""
+    # the sum of two exponential values has the gamma distribution of shape two
+    step = -np.log(uniform(more, 0, 20) * uniform(more, 20, 20))
+    cost = np.log(-np.log(uniform(bits, 0, 23) * uniform(bits, 23, 23)))
+    return step, cost, uniform(more, 40, 20)
+
+
+def weighted_terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the text's word pairs and their counts; the last word pairs with the text's end."""
     words = token_hashes((text or "").lower())
     pairs = mixed(words * _U64(3) + np.append(words[1:], _U64(0))[:len(words)])
-    return np.unique((pairs % _U64(slots)).astype(np.int64), return_counts=True)
+    return np.unique(pairs, return_counts=True)
 
 
-def signature(text: str | None, samples: int = SAMPLES, slots: int = TERM_SLOTS) -> np.ndarray:
+def signature(text: str | None, samples: int = SAMPLES) -> np.ndarray:
     """One 16-bit value per sample; all zero for a text without words."""
-    terms, counts = weighted_terms(text, slots)
+    terms, counts = weighted_terms(text)
     if not len(terms):
         return np.zeros(samples, np.uint16)
-    steps, costs, shifts, ones = _draws(samples, slots)
     least = np.full(samples, np.inf, np.float32)
     taken = np.zeros(samples, np.uint64)
     every = np.arange(samples)
-    for part in range(0, len(terms), 1 << 14):
-        term, count = terms[part:part + (1 << 14)], counts[part:part + (1 << 14)]
-        value, level = ones[term], np.zeros((len(term), samples), np.float32)
+    block = max(1, PART // samples)
+    for part in range(0, len(terms), block):
+        term, count = terms[part:part + block], counts[part:part + block]
+        step, cost, shift = _draws(term, samples)
+        level = np.zeros(step.shape, np.float32)
         more = np.flatnonzero(count > 1)  # most terms occur once
-        step, shift = steps[term[more]], shifts[term[more]]
-        level[more] = np.floor(np.log(count[more]).astype(np.float32)[:, None] / step + shift)
-        value[more] = costs[term[more]] - step * (level[more] - shift + np.float32(1))
+        level[more] = np.floor(np.log(count[more]).astype(np.float32)[:, None] / step[more] + shift[more])
+        value = cost - step * (level - shift + np.float32(1))
         at = value.argmin(axis=0)
         better = value[at, every] < least
         least = np.where(better, value[at, every], least)
-        sample = mixed(term[at].astype(_U64) * _U64(1 << 20) + level[at, every].astype(np.int64).astype(_U64))
+        sample = mixed(term[at] + mixed(level[at, every].astype(np.int64).astype(_U64)))
         taken = np.where(better, sample, taken)
     return (taken % _U64(65535) + _U64(1)).astype(np.uint16)
 
@@ -110,7 +119,7 @@ def with_following(docs: DataFrame, blocks: int) -> DataFrame:
             .sortWithinPartitions("block", "last", F.desc("place"), "text").select("doc_id", "text", "block", "last"))
 
 
-def compare_with_following(docs: DataFrame, samples: int = SAMPLES, slots: int = TERM_SLOTS) -> DataFrame:
+def compare_with_following(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     """Fingerprint every text and compare it with an edited version of itself and with the next text by falling id.
 
     Null texts count as empty, and texts without words share one fingerprint.
@@ -128,10 +137,10 @@ def compare_with_following(docs: DataFrame, samples: int = SAMPLES, slots: int =
             out = []
             for doc_id, text, block, last in zip(*(batch[c] for c in ("doc_id", "text", "block", "last")), strict=True):
                 text, block, last = text.as_py(), block.as_py(), last.as_py()
-                sig = signature(text, samples, slots)
+                sig = signature(text, samples)
                 if held and held[2] == block and not held[4]:
                     changed = edited(held[1], text)
-                    changed_sig = signature(changed, samples, slots)
+                    changed_sig = signature(changed, samples)
                     out.append((held[0], len(held[1]), hashlib.sha256(changed.encode("utf-8", "surrogatepass")).hexdigest(),
                                 hex_of(held[3]), hex_of(changed_sig), likeness(held[3], changed_sig), likeness(held[3], sig)))
                 held = doc_id.as_py(), text, block, sig, last

@@ -20,9 +20,13 @@ def test_collision_rate_is_the_generalised_jaccard_similarity(shared):
     draw = np.random.default_rng(shared)
     words = [f"w{i}" for i in draw.zipf(1.5, 1000) % 300]
     a, b = " ".join(words[:500]), " ".join(words[500 - shared:1000 - shared])
-    got = fp.likeness(fp.signature(a, 2048, 1 << 12), fp.signature(b, 2048, 1 << 12))
-    terms = fp.TERM_SLOTS
-    assert got == pytest.approx(similarity(a, b), abs=0.05), terms
+    got = fp.likeness(fp.signature(a, 2048), fp.signature(b, 2048))
+    assert got == pytest.approx(similarity(a, b), abs=0.05)
+
+
+def test_long_unrelated_texts_are_not_alike():
+    a, b = (" ".join(f"{side}{i}" for i in range(200_000)) for side in "ab")
+    assert fp.likeness(fp.signature(a), fp.signature(b)) < 0.05
 
 
 def expected(docs):
