@@ -137,8 +137,11 @@ def with_language(docs: DataFrame) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that have no language: null texts and texts without a letter."""
-    return with_language(docs).filter(F.col("found.lang") != UNKNOWN).select("row.*")
+    """``docs`` without the rows that can have no language: null texts and texts without a letter.
+
+    Where no language could be learned, all other rows stay.
+    """
+    return with_language(docs).filter((F.col("found.lang") != UNKNOWN) | F.col("row.text").rlike(r"\p{L}")).select("row.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

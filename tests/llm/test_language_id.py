@@ -50,3 +50,9 @@ def test_token_hashes_tell_words_apart():
     assert ["ab cd, ab--\U0001f600"[a:b] for a, b in zip(starts, ends, strict=True)] == ["ab", "cd", ",", "ab", "--\U0001f600"]
     assert h[0] == h[3] and len(set(h.tolist())) == 4
     assert len(tokens("")[1]) == 0
+
+
+def test_texts_stay_when_nothing_was_learned(spark):
+    docs = [(1, "some words"), (2, None), (3, "12 - 34"), (4, "\u0416"), (5, "")]
+    frame = spark.createDataFrame([(*d, None) for d in docs], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in li.drop_unidentified(frame).collect()) == [1, 4]
