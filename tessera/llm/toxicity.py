@@ -30,6 +30,7 @@ THRESHOLD = 0.7
 FOLDS, HELD_OUT_FOLD = 3, 1
 BEGINNINGS = (4, 5, 6)
 TERMS = 2_000
+CHANCE = 1e-3
 #: Voters: so many lexicons of whole words, then so many groups of word beginnings.
 LEXICONS, PATTERNS = 6, 3
 
@@ -48,9 +49,10 @@ def terms(text: str | None) -> np.ndarray:
 def toxic_terms(known: DataFrame, most: int = TERMS) -> np.ndarray:
     """The ``most`` terms that set the toxic texts of ``known`` (``text, label``) apart, strongest first.
 
-    A term counts when at least three toxic texts and one in a hundred of them
-    have it, at thirty times the rate of other texts.  Documents are counted
-    on the executors.
+    A term counts when at least three toxic texts have it, at thirty times the
+    rate of other texts, and chance would hardly give it so many: the bound on
+    that probability (Chernoff's, for as many texts drawn from all) is at most
+    ``CHANCE``.  Documents are counted on the executors.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,7 +68,12 @@ def toxic_terms(known: DataFrame, most: int = TERMS) -> np.ndarray:
     counts = known.mapInArrow(count, "term long, toxic long, other long").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     lift = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("other") + 0.5) / (other + 1))
-    top = counts.filter(F.col("toxic") >= max(3.0, toxic / 100)).withColumn("lift", lift).filter(F.col("lift") > np.log(30.0))
+    share = (toxic + 0.5) / (toxic + other + 1)
+    n = F.col("toxic") + F.col("other")
+    surprise = F.col("toxic") * F.log(F.col("toxic") / n / share) + F.when(
+        F.col("other") > 0, F.col("other") * F.log(F.col("other") / n / (1 - share))).otherwise(0.0)
+    top = counts.filter("toxic >= 3").withColumn("lift", lift).filter(
+        (F.col("lift") > np.log(30.0)) & (surprise >= -np.log(CHANCE)))
     top = top.orderBy(F.desc(F.col("lift") * F.sqrt("toxic")), "term").limit(most).select("term").toPandas()
     return top["term"].to_numpy(np.int64)
 

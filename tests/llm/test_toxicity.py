@@ -38,3 +38,9 @@ def test_odd_rows(spark):
     assert (named[range(12)] > 0.7).all() and (named[12:] < 0.3).all()
     assert toxicity.toxicity_scores(frame, labels.limit(0), F.lit(True)).toPandas().score.lt(0.01).all()
     assert toxicity.toxicity_scores(frame.limit(0), labels, F.lit(True)).count() == 0
+
+
+def test_rare_wording_is_learned_from_many_examples(spark):
+    rows = [("common " + "rarer " * (i < 12), 1) for i in range(2000)] + [("harmless", 0)] * 6000
+    found = toxicity.toxic_terms(spark.createDataFrame(rows, "text string, label int"))
+    assert set(toxicity.terms("rarer")) <= set(found)
