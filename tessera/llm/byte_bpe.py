@@ -30,7 +30,7 @@ PIECE_LENGTH = 50_000
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SAFE = re.compile(f"(?<=[^{_WHITE}])[{_WHITE}]")
 #: A blank of this length is one token candidate: all of it at a text's end, all but its last character before a word.
-_BLANK = re.compile(f"[{_WHITE}]{{10000,}}(?=[{_WHITE}])|[{_WHITE}]{{10000,}}$")
+_BLANK = re.compile(rf"[{_WHITE}]{{10000,}}\Z|[{_WHITE}]{{10000,}}(?=[{_WHITE}])")
 
 
 @lru_cache(maxsize=4)

@@ -45,3 +45,9 @@ def test_documents_round_trip(spark, sf_small):
         assert got[doc_id].n_tokens == len(packed)
         assert got[doc_id].ids_sha256 == hashlib.sha256(packed.tobytes()).hexdigest()
         assert got[doc_id].decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_long_blank_at_the_end_is_one_match():
+    for blank in (" " * 10_001, " " * 10_001 + "\n"):
+        assert [m[0] for m in byte_bpe._BLANK.finditer("a" + blank)] == [blank]
+    assert [m[0] for m in byte_bpe._BLANK.finditer(" " * 10_001 + "a")] == [" " * 10_000]
