@@ -11,10 +11,12 @@ from tessera.llm import packing
 DEFINITION = packing.read_tokenizer()
 
 
+WHOLE = Tokenizer.from_buffer(DEFINITION)
+WHOLE.encode_special_tokens = True
+
+
 def whole(text):
-    tokenizer = Tokenizer.from_buffer(DEFINITION)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return WHOLE.encode(text or "", add_special_tokens=False).ids
 
 
 def packed(ids):
