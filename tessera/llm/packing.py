@@ -13,6 +13,7 @@ from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -59,27 +60,45 @@ class Piece(NamedTuple):
 
 
 class WordTokenizer:
-    """Packed ids of texts whose tokenizer never joins what white space divides: each distinct word is encoded once."""
+    """Packed ids of texts whose tokenizer never joins what white space divides: each distinct word is encoded once.
+
+    The tokenizer must ignore the case of A-Z.
+    """
 
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.encode_special_tokens = True
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.ends_word = np.array([(token or "").endswith("</w>") for token in tokens])
         self.known: dict[bytes, bytes] = {}
 
+    def encode_each(self, words: list[str]) -> list[bytes]:
+        """Packed ids of words; those of letters only are encoded as one text and told apart by their last tokens."""
+        if len(words) > 1 and all(map(str.isalpha, words)):
+            ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+            if len(ends) == len(words):
+                packed = ids.tobytes()
+                return [packed[i:j] for i, j in pairwise([0, *ends.tolist()])]
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+
     def learn(self, words: set[bytes]) -> None:
         """Encode new words.  Closing punctuation is a token candidate of its own, so it is encoded apart."""
-        parts = {word: (stem, word[len(stem):]) for word in words
-                 if (stem := word.rstrip(CLOSING)) != word and stem[-1:].isalnum()}
-        new = list(set().union(words - parts.keys(), *parts.values()) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
-        self.known.update((word, self.known[stem] + self.known[end]) for word, (stem, end) in parts.items())
+        stems = {word: stem.lower() if stem.isascii() else stem for word in words
+                 if (stem := word.rstrip(CLOSING))[-1:].isalnum()}
+        new = {*stems.values(), *(word[len(stem):] for word, stem in stems.items()), *(words - stems.keys())}
+        new = {word: word.decode() for word in new - self.known.keys()}
+        for letters in (True, False):
+            own = [w for w, text in new.items() if text.isalpha() == letters]
+            for some in (own[i:i + 1000] for i in range(0, len(own), 1000)):
+                self.known.update(zip(some, self.encode_each([new[w] for w in some]), strict=True))
+        self.known.update({word: self.known[stem] + self.known[word[len(stem):]] for word, stem in stems.items()})
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text; a null text counts as empty."""
         for part in slices(texts):
-            # the tokenizer ignores case, so ASCII texts may share their words whatever the case
-            words = [(t.lower() if t.isascii() else t).encode().split() for t in part]
+            words = [t.encode().split() for t in part]
             if len(self.known) > WORDS_KEPT:
                 self.known.clear()
             self.learn(set().union(*words) - self.known.keys())
