@@ -10,7 +10,7 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -99,10 +99,10 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-def tokenize(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """``doc_id, source`` and the packed ``tokens`` of every row of ``docs``; nulls in either stay."""
+def tokenize(docs: DataFrame, ranks: bytes, keep: Sequence[str] = ("doc_id", "source")) -> DataFrame:
+    """The columns ``keep`` and the packed ``tokens`` of every row of ``docs``; nulls in them stay."""
     ship_library(docs.sparkSession)
-    return docs.select(docs["doc_id"], docs["source"], encode(docs["text"], ranks).alias("tokens"))
+    return docs.select(*(docs[c] for c in keep), encode(docs["text"], ranks).alias("tokens"))
 
 
 def round_trip(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import rows
-from tessera.llm.groups import with_group
+from tessera.llm.groups import marked, with_group
 from tessera.session import materialize, scratch_path
 from tessera.tables import load
 
@@ -99,7 +99,8 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     state = update_state(spark, folder, scratch_path(spark, "digest-stream"))
 
     shared = state.filter("n > 1").select("digest", "n")
-    compared = with_group(texts, shared, "digest").groupBy("digest", "text").agg(F.count(F.lit(1)).alias("n"))
+    copies = marked(texts, shared, "digest").filter("maybe").drop("maybe")
+    compared = with_group(copies, shared, "digest").groupBy("digest", "text").agg(F.count(F.lit(1)).alias("n"))
     unequal = materialize(compared.groupBy("digest").count().filter("count > 1").select("digest"), "unequal")
     grouped = with_group(spark.read.parquet(folder), state, "digest")
     if not unequal.isEmpty():

@@ -23,6 +23,12 @@ from tessera.tables import load
 
 PROFILE_SIZE = 400
 UNKNOWN = "und"
+#: A text is foreign to all profiles if it is out of place by more than this share of the greatest distance there is.
+FOREIGN = 0.75
+#: Texts with fewer different n-grams say too little to be called foreign.
+FEWEST_GRAMS = 50
+#: N-grams counted in a task before they are passed on, over all languages together.
+GRAMS_HELD = 1_000_000
 _BITS = 21  # of a code point
 
 
@@ -70,14 +76,14 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return pa.record_batch({"lang": pa.array([lang] * len(grams)), "gram": grams, "n": counts.astype(np.int64)})
 
     held: dict[str, list] = {}
-    sizes: dict[str, int] = {}
+    size = 0
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
             held.setdefault(lang, []).append(counted := ngram_counts(text.as_py()))
-            sizes[lang] = sizes.get(lang, 0) + len(counted[0])
-            if sizes[lang] > 1_000_000:
-                yield out(lang, held.pop(lang))
-                sizes[lang] = 0
+            size += len(counted[0])
+            if size > GRAMS_HELD:
+                yield from map(out, held.keys(), held.values())
+                held, size = {}, 0
     for lang, parts in held.items():
         yield out(lang, parts)
 
@@ -102,25 +108,27 @@ def distance(document: np.ndarray, language: np.ndarray) -> int:
     return int(np.where(found, np.abs(order[at] - np.arange(len(document))), len(language)).sum())
 
 
-def identify(text: str | None, profiles: dict[str, np.ndarray], size: int = PROFILE_SIZE) -> tuple[str, float]:
-    """Language and a score from 0 to 1: the runner-up's share of the two smallest distances."""
+def identify(text: str | None, profiles: dict[str, np.ndarray], size: int = PROFILE_SIZE) -> tuple[str, float, bool]:
+    """Language, a score from 0 to 1 (the runner-up's share of the two smallest distances), and whether the text is foreign."""
     document = ranked(*ngram_counts(text or ""), size)
     if not len(document) or not profiles:
-        return UNKNOWN, 0.0
+        return UNKNOWN, 0.0, False
     (best, lang), (second, _) = (sorted((distance(document, p), name) for name, p in profiles.items()) + [(1, "")])[:2]
-    return lang, second / (best + second) if best + second else 0.5
+    foreign = len(document) >= FEWEST_GRAMS and best > FOREIGN * len(document) * len(profiles[lang])
+    return lang, second / (best + second) if best + second else 0.5, foreign
 
 
 def language(text: Column, profiles: dict[str, np.ndarray]) -> Column:
-    """``struct<lang, score>`` for a text column.
+    """``struct<lang, score, foreign>`` for a text column.
 
     Null texts and texts without a letter are ``und`` with score 0, and so is
-    every text when nothing was learned.
+    every text when nothing was learned.  A ``foreign`` text is unlike all
+    languages learned, such as one in another script.
     """
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([identify(t, profiles) for t in texts], columns=["lang", "score"])
+        return pd.DataFrame([identify(t, profiles) for t in texts], columns=["lang", "score", "foreign"])
 
-    return F.pandas_udf(predict, "lang string, score double")(text)
+    return F.pandas_udf(predict, "lang string, score double, foreign boolean")(text)
 
 
 def held_out(doc_id: Column, folds: int = 5, fold: int = 0) -> Column:
@@ -137,11 +145,16 @@ def with_language(docs: DataFrame) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that can have no language: null texts and texts without a letter.
+    """``docs`` in the languages that its own labels teach, with missing labels filled in.
 
-    Where no language could be learned, all other rows stay.
+    Null texts, texts without a letter and texts foreign to all languages go.
+    Where no language could be learned, texts with a letter stay, without a
+    label.  All other columns are unchanged, and repeated rows are decided alike.
     """
-    return with_language(docs).filter((F.col("found.lang") != UNKNOWN) | F.col("row.text").rlike(r"\p{L}")).select("row.*")
+    found = with_language(docs)
+    kept = found.filter(F.col("row.text").rlike(r"\p{L}") & ~F.col("found.foreign"))
+    label = F.coalesce(F.col("row.lang"), F.nullif(F.col("found.lang"), F.lit(UNKNOWN)))
+    return kept.select(F.col("row").withField("lang", label).alias("row")).select("row.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm import rows
 from tessera.operators.ranking import with_global_position
 from tessera.session import materialize
 from tessera.tables import load
@@ -55,9 +56,13 @@ def source_targets(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: in
                          F.when(F.col("size") > 0, target / F.col("size")).otherwise(0.0).alias("rate"))
 
 
-def copies(rate: Column, doc_id: Column, text: Column, seed: int = 7) -> Column:
-    """How often a document is emitted; the same for every run over the same document."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), doc_id, text), F.lit(1 << 52)) / float(1 << 52)
+def copies(rate: Column, docs: DataFrame, seed: int = 7) -> Column:
+    """How often each row of the stored table ``docs`` is emitted; the same for every run over the same files.
+
+    Repeated rows draw by their places, so that a source of equal rows comes near its target too.
+    """
+    row = rows.locator(docs).getField("row")
+    draw = F.pmod(F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"], row), F.lit(1 << 52)) / float(1 << 52)
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
 
 
@@ -65,12 +70,13 @@ def mix(docs: DataFrame) -> DataFrame:
     """``docs`` with each row repeated or left out so that its source comes near its target.
 
     Null texts have no words, a null source is a source of its own, repeated
-    rows are decided alike, and a source without words is left out.
+    rows are decided one by one, and a source without words is left out.
     """
+    docs = rows.stored(docs)
     targets = source_targets(docs)
     joined = docs.join(targets, docs["source"].eqNullSafe(targets["source"]))
     row = F.struct(*(docs[c] for c in docs.columns))
-    times = copies(targets["rate"], docs["doc_id"], docs["text"])
+    times = copies(targets["rate"], docs)
     return joined.select(F.explode(F.array_repeat(row, times)).alias("row")).select("row.*")
 
 
@@ -81,4 +87,4 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     size = word_count(docs["text"])
     return (docs.join(targets, docs["source"].eqNullSafe(targets["source"]))
             .select("doc_id", size.alias("size"), targets["size"].alias("source_size"), "target",
-                    (size * copies(targets["rate"], docs["doc_id"], docs["text"])).alias("taken")))
+                    (size * copies(targets["rate"], docs)).alias("taken")))

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.groups import marked
 from tessera.session import materialize
 
 
@@ -29,5 +30,12 @@ def locator(docs: DataFrame) -> Column:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows of the stored table ``docs`` whose place is not in ``dropped`` (a column ``at`` of locators)."""
-    return docs.join(dropped, locator(docs) == dropped["at"], "left_anti")
+    """Rows of the stored table ``docs`` whose place is not in ``dropped`` (a column ``at`` of locators).
+
+    Rows that are surely kept stay where they are; only the others are joined.
+    """
+    dropped = materialize(dropped, "dropped")
+    placed = marked(docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), locator(docs).alias("at")),
+                    dropped, "at")
+    checked = placed.filter("maybe").join(dropped, "at", "left_anti")
+    return placed.filter("not maybe").select("row.*").unionByName(checked.select("row.*"))

@@ -103,17 +103,19 @@ def candidates(text: str, known: list[tuple[str, int, int]], rate: float = FALSE
     after all documents.  Parts within one whose result can't be dismissed
     are left out.
     """
+    taken = bytearray(len(text))
+    for _, start, end in known:
+        taken[start:end] = b"\1" * (end - start)
     for run in CANDIDATE.finditer(text):
         if not any(map(str.isdigit, run[0])):
             continue
-        near = [(a, b) for _, a, b in known if a < run.end() and run.start() < b]
         tested: dict[tuple[int, int], float] = {}
         for pattern in (CANDIDATE, *PARTS):
             for part in pattern.finditer(text, *run.span()):
                 value = part[0].strip("-_/")
                 start = part.start() + part[0].index(value)
                 end = start + len(value)
-                if len(value) < 20 or (start, end) in tested or any(a < end and start < b for a, b in near):
+                if len(value) < 20 or (start, end) in tested or 1 in taken[start:end]:
                     continue
                 if kind := inferred_encoding(value):
                     tested[start, end] = max(randomness(value, kind), 1e-30)

@@ -5,7 +5,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import exact_dedup, rows
+from tessera.llm import exact_dedup, groups, rows
 
 SCHEMA = "doc_id long, text string, digest string, at string"
 DOCS = [(1, "One two"), (2, "oNE TWO"), (3, None), (4, ""), (5, "É a"), (6, "é a"), (6, "é a"), (None, "one two"),
@@ -64,3 +64,12 @@ def test_documents_report(spark, sf_small):
     largest = got.groupby("text_sha256").apply(lambda g: g.index.max())
     assert (got.keep_id == got.text_sha256.map(largest)).all()
     assert (got.kept == (got.index == got.keep_id)).all()
+
+
+def test_filter_misses_no_key(spark, monkeypatch):
+    """Also when there are many more keys than bits."""
+    rows, keys = spark.range(3000).withColumnRenamed("id", "k"), spark.range(0, 3000, 3).withColumnRenamed("id", "k")
+    for words, most in ((1, 3000), (1 << 19, 1010)):
+        monkeypatch.setattr(groups, "FILTER_WORDS", words)
+        found = {r.k for r in groups.marked(rows, keys, "k").filter("maybe").collect()}
+        assert set(range(0, 3000, 3)) <= found and len(found) <= most

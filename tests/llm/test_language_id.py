@@ -56,3 +56,46 @@ def test_texts_stay_when_nothing_was_learned(spark):
     docs = [(1, "some words"), (2, None), (3, "12 - 34"), (4, "\u0416"), (5, "")]
     frame = spark.createDataFrame([(*d, None) for d in docs], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in li.drop_unidentified(frame).collect()) == [1, 4]
+
+
+def test_choice_matches_all_distances():
+    """The language is that of the least distance, each computed over plain lists."""
+    texts = {"en": "the cat sat on the mat and then the other", "de": "der Hund und die Katze sind im Haus und",
+             "fr": "le chat est dans la maison avec les autres"}
+    profiles = {lang: li.ranked(*li.ngram_counts(text), 60) for lang, text in texts.items()}
+
+    def out_of_place(text, lang):
+        profile = profiles[lang].tolist()
+        return sum(abs(i - profile.index(g)) if g in profile else len(profile)
+                   for i, g in enumerate(li.ranked(*li.ngram_counts(text), 60).tolist()))
+
+    for text in ("the dog and the house", "die Maus im Haus", "la souris dans la maison", "xyz", "der the le"):
+        distances = sorted((out_of_place(text, lang), lang) for lang in texts)
+        lang, score, _ = li.identify(text, profiles, 60)
+        assert lang == distances[0][1]
+        assert score == distances[1][0] / (distances[0][0] + distances[1][0])
+
+
+def test_foreign_texts_go_and_missing_labels_are_filled(spark):
+    russian = "съешь ещё этих мягких булок да выпей чаю"
+    docs = [(1, "the cat and the hat on the mat", "en"), (2, "der Hund und die Katze im Haus", "de"),
+            (3, "the hat and the cat", None), (4, russian, None)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang for r in li.drop_unidentified(frame).collect()} == {1: "en", 2: "de", 3: "en"}
+
+
+def test_counts_do_not_depend_on_what_is_held(monkeypatch):
+    import pyarrow as pa
+
+    batch = pa.record_batch({"lang": ["a", "b"] * 10, "text": [f"word {'x' * i}" for i in range(20)]})
+
+    def total():
+        counts = {}
+        for part in li._count_batches(iter([batch])):
+            for row in part.to_pylist():
+                counts[row["lang"], row["gram"]] = counts.get((row["lang"], row["gram"]), 0) + row["n"]
+        return counts
+
+    whole = total()
+    monkeypatch.setattr(li, "GRAMS_HELD", 30)
+    assert total() == whole

@@ -48,3 +48,10 @@ def test_documents_mix(spark, sf_small):
     assert len(got) == spark.read.parquet(f"{sf_small}/documents.parquet").count()
     assert (got.taken <= 3 * got["size"]).all()
     assert got.taken.sum() == pytest.approx(got["size"].sum(), rel=0.1)
+
+
+def test_equal_rows_come_near_their_target(spark):
+    docs = [(1, "a", "two words")] * 900 + [(2, "b", "two words")] * 900
+    frame = spark.createDataFrame(docs, "doc_id long, source string, text string")
+    taken = {r.source: 2 * r["count"] for r in mixing.mix(frame).groupBy("source").count().collect()}
+    assert taken == {"a": pytest.approx(1200, rel=0.1), "b": pytest.approx(2400, rel=0.1)}

@@ -56,3 +56,14 @@ def test_documents(spark, sf_small):
         kept = [s for s in got.spans[doc_id].split(",") if s and not s.startswith("random")]
         assert kept == [f"{k}:{a}:{b}" for k, a, b in spans]
     assert got.spans.str.contains("random").mean() < 0.02
+
+
+def test_many_known_spans_in_one_text():
+    """Time grows with the text, not with the square of its findings.  The digests are made up."""
+    import hashlib
+    import time
+
+    text = " ".join(hashlib.sha256(str(i).encode()).hexdigest() + " x" for i in range(40_000))
+    start = time.process_time()
+    assert len(ss.findings(text)) == 40_000
+    assert time.process_time() - start < 60
