@@ -173,16 +173,15 @@ def apply_bulk(df: DataFrame, actions: DataFrame, body_schema: T.StructType,
           .otherwise(F.col("present_before")))
     ev = ev.withColumn("ok", ok)
     makes = F.col("ok") & F.col("op").isin("index", "create")
-    base = ev.groupBy(key).agg(F.max(F.when(makes, F.col("seq"))).alias("base_seq"))
-    ev = ev.join(base, key)
-    applies = F.col("ok") & (F.col("op") == "update") & (F.col("seq") > F.coalesce("base_seq", F.lit(0)))
+    updates = F.col("ok") & (F.col("op") == "update")
     aggs = [F.max_by(F.col("op"), F.when(F.col("ok") & F.col("op").isin("index", "create", "delete"),
                                          F.col("seq"))).alias("last_op"),
             F.max_by(F.col("body"), F.when(makes, F.col("seq"))).alias("base_body"),
+            F.max(F.when(makes, F.col("seq"))).alias("base_seq"),
             F.first("in_catalog").alias("in_catalog")]
     for f in fields:
-        aggs.append(F.max_by(F.struct(F.col("upd")[f.name].alias("v")),
-                             F.when(applies & F.array_contains("upd_keys", f.name), F.col("seq"))).alias(f"u_{f.name}"))
+        aggs.append(F.max_by(F.struct("seq", F.col("upd")[f.name].alias("v")),
+                             F.when(updates & F.array_contains("upd_keys", f.name), F.col("seq"))).alias(f"u_{f.name}"))
     per_id = ev.groupBy(key).agg(*aggs)
     j = df.withColumn("_old", F.lit(True)).join(per_id, key, "full_outer")
     touched = F.col("in_catalog").isNotNull()
@@ -198,7 +197,8 @@ def apply_bulk(df: DataFrame, actions: DataFrame, body_schema: T.StructType,
         if f.name in {x.name for x in fields}:
             base = F.when(from_body, F.col("base_body")[f.name].cast(f.dataType)).otherwise(F.col(f.name))
             u = F.col(f"u_{f.name}")
-            base = F.when(u.isNotNull(), u["v"].cast(f.dataType)).otherwise(base)
+            # updates before the last whole body were replaced with what they changed
+            base = F.when(u["seq"] > F.coalesce("base_seq", F.lit(0)), u["v"].cast(f.dataType)).otherwise(base)
         else:
             base = F.when(from_body, F.lit(None).cast(f.dataType)).otherwise(F.col(f.name))
         cols.append(base.alias(f.name))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import predicates as P
+from tessera.functions import text
 from tessera.operators import mutations as M
 from tessera.operators.snapshots import write_version
+from tessera.operators.word_index import create_index, read_index, refresh_index, search_index
 from tessera.session import scratch_path
 from tessera.sources.bulk import generated_id, read_bulk_actions
 from tessera.tables import CATALOG_COLUMNS, load
@@ -44,8 +46,10 @@ def catalog_bulk_load(spark: SparkSession, root: str, out_dir: str | None = None
     and ``quarantine/`` (unparseable action lines with file and line number)
     under a new folder, and returns the snapshot.
     """
-    out = out_dir or scratch_path(spark, "catalog-bulk")
-    actions = bulk_actions(spark, root)
+    return load_actions(spark, root, bulk_actions(spark, root), out_dir or scratch_path(spark, "catalog-bulk"))
+
+
+def load_actions(spark: SparkSession, root: str, actions: DataFrame, out: str) -> DataFrame:
     snapshot, counts = M.apply_bulk(catalog(spark, root), actions, BODY_SCHEMA)
     counts.write.mode("errorifexists").parquet(f"{out}/counts")
     actions.filter(F.col("op") == "error").select("file_name", "line_no").write.mode("errorifexists").parquet(
@@ -53,6 +57,33 @@ def catalog_bulk_load(spark: SparkSession, root: str, out_dir: str | None = None
     return write_version(snapshot, f"{out}/snapshot")
 
 
+def indexed_catalog(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Index the catalog in ``folder``, apply the bulk files, refresh the index, and return the new catalog."""
+    fields = dict.fromkeys(("name", "description"), text.standard_tokens)
+    create_index(catalog(spark, root), fields, folder)
+    actions = bulk_actions(spark, root)
+    loaded = load_actions(spark, root, actions, scratch_path(spark, "catalog-bulk"))
+    named = F.coalesce("id", F.when(F.col("op") == "index", generated_id()))
+    changed = actions.filter(F.col("op") != "error").select(named.alias("id")).dropna()
+    refresh_index(loaded, changed, fields, folder)
+    return loaded
+
+
+def catalog_index_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The word index of the catalog after a bulk load that rewrote only the entries of changed products."""
+    folder = out_dir or scratch_path(spark, "catalog-index")
+    indexed_catalog(spark, root, folder)
+    return read_index(spark, folder)
+
+
+def catalog_index_search(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Products named 'garlic sauce' (any word) after the bulk load, found and scored by the stored index."""
+    folder = out_dir or scratch_path(spark, "catalog-index")
+    products = indexed_catalog(spark, root, folder)
+    hits = search_index(spark, folder, "name", text.analyze_query("garlic sauce"))
+    return products.select("id", "name").join(hits, "id")
+
+
 def catalog_bulk_load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Successes and failures per bulk action type (``error`` for lines that are not actions)."""
     _, counts = M.apply_bulk(catalog(spark, root), bulk_actions(spark, root), BODY_SCHEMA)
