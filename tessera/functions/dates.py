@@ -49,6 +49,12 @@ def parse_instant_text(c) -> Column:
             .when(s.rlike(SLASH_DAY), _utc(s, "yyyy/MM/dd")))
 
 
+def parse_time_text(c) -> Column:
+    """As :func:`parse_instant_text`, and whole numbers are milliseconds since 1970."""
+    s = as_col(c)
+    return F.coalesce(parse_instant_text(s), F.when(s.rlike(r"^-?\d+$"), F.timestamp_millis(s.try_cast("bigint"))))
+
+
 def epoch_millis_to_timestamp(c) -> Column:
     return F.timestamp_millis(as_col(c).cast("bigint"))
 

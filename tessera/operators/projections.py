@@ -9,49 +9,43 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _paths(schema: T.StructType, prefix: str = "") -> list[str]:
-    out = []
-    for f in schema.fields:
-        p = f"{prefix}{f.name}"
-        out.append(p)
-        if isinstance(f.dataType, T.StructType):
-            out.extend(_paths(f.dataType, p + "."))
-    return out
-
-
 def _match(path: str, pattern: str) -> bool:
-    if pattern.endswith(".*"):
+    """Whether a pattern (``*``, ``a``, ``a.b`` or ``a.*``) covers a field."""
+    if pattern.endswith("*"):
         return path.startswith(pattern[:-1])
     return path == pattern or path.startswith(pattern + ".")
 
 
+def _kept(path: str, kind: T.DataType, includes: Sequence[str], excludes: Sequence[str]) -> bool | dict:
+    """Whether all (True) or none (False) of a field stays, or what stays of each of its sub-fields."""
+    element = kind.elementType if isinstance(kind, T.ArrayType) else kind
+    if isinstance(element, T.ArrayType):
+        return _kept(path, element, includes, excludes)
+    if not isinstance(element, T.StructType):
+        return any(_match(path, i) for i in includes) and not any(_match(path, e) for e in excludes)
+    parts = {f.name: _kept(f"{path}.{f.name}", f.dataType, includes, excludes) for f in element.fields}
+    return all(p is True for p in parts.values()) or (any(parts.values()) and parts)
+
+
+def _pruned(value: Column, kind: T.DataType, kept: bool | dict) -> Column:
+    if kept is True:
+        return value
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda element: _pruned(element, kind.elementType, kept))
+    fields = [_pruned(value[f.name], f.dataType, kept[f.name]).alias(f.name) for f in kind.fields if kept[f.name]]
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
 def select_source(df: DataFrame, includes: Sequence[str] = ("*",), excludes: Sequence[str] = ()) -> DataFrame:
-    """Keep included fields (``a``, ``a.b``, ``a.*``) minus excluded ones; nested structs are pruned in place.
+    """Keep included fields (``a``, ``a.b``, ``a.*``) minus excluded ones.
 
-    Only the surviving fields are read from a columnar source.
+    Structs, and structs in arrays at any depth, keep only those of their
+    fields that are wanted.  Only the surviving columns are read from a
+    columnar source.
     """
-    keep_all = "*" in includes
-    out = []
-    for f in df.schema.fields:
-        name = f.name
-        if any(_match(name, e) and not ("." in e and e != name) for e in excludes if e == name or e == name + ".*"):
-            continue
-        inc = keep_all or any(_match(name, i) or i.startswith(name + ".") for i in includes)
-        if not inc:
-            continue
-        col = F.col(name)
-        if isinstance(f.dataType, T.StructType):
-            subs = [p for p in _paths(f.dataType, name + ".")]
-            wanted = [p for p in subs if (keep_all or any(_match(p, i) for i in includes)
-                                          or any(_match(name, i) for i in includes))]
-            dropped = [p for p in subs if any(_match(p, e) for e in excludes) or p not in wanted]
-            top = [p.split(".", 1)[1] for p in dropped if p.count(".") == 1]
-            if top and len(top) == len(f.dataType.fields):
-                continue
-            if top:
-                col = col.dropFields(*top)
-        out.append(col.alias(name))
-    return df.select(*out)
+    kept = {f.name: _kept(f.name, f.dataType, includes, excludes) for f in df.schema.fields}
+    return df.select(*(_pruned(F.col(f.name), f.dataType, kept[f.name]).alias(f.name)
+                       for f in df.schema.fields if kept[f.name]))
 
 
 def derive(df: DataFrame, columns: Mapping[str, Column] | None = None,

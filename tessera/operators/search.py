@@ -18,7 +18,7 @@ plain expressions.  BM25 uses ``k1 = 1.2`` and ``b = 0.75``:
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import as_col
+from tessera.functions.text import STANDARD_TOKEN
 from tessera.session import ship_library
 
 K1 = 1.2
@@ -142,26 +143,34 @@ def positions_of(tokens, term: str) -> Column:
 def sloppy_freq(tokens, phrase: Sequence[str], slop: int) -> Column:
     """Sum over occurrences of the first term of ``1 / (1 + distance)`` for distances <= slop.
 
-    For an occurrence at p, each later phrase term j contributes its
-    position q closest to ``p + j``; the distance is the spread (max - min)
-    of ``p`` and the ``q - j`` values, so a swap of two terms costs 2.  Each
-    distance is computed once, in time linear in the term's occurrences.
+    Term j's positions are lowered by j, so an exact phrase has all of its
+    terms at one place.  The distance of an occurrence is the smallest spread
+    (max - min) of any choice of one place per term that includes it.
+
+    The best choice begins at one of the places, and takes from there the next
+    place of every term.  Only places within the slop can matter, so the work
+    per occurrence is bounded by it.
     """
     t = as_col(tokens)
     firsts = positions_of(t, phrase[0])
-    others = [(j, positions_of(t, w)) for j, w in enumerate(phrase) if j > 0]
+
+    def lowered(j: int) -> Column:
+        return F.transform(positions_of(t, phrase[j]), lambda q: q - F.lit(j))
+
+    others = [lowered(j) for j in range(1, len(phrase))]
 
     def distance(p: Column) -> Column:
-        if len(others) == 1:
-            j, qs = others[0]
-            return F.array_min(F.transform(qs, lambda q: F.abs(q - F.lit(j) - p)))
-        shifted = [p]
-        for j, qs in others:
-            # (gap, shifted position) of the occurrence of term j closest to p + j
-            best = F.array_min(F.transform(qs, lambda q: F.struct(F.abs(q - F.lit(j) - p).alias("gap"),
-                                                                  (q - F.lit(j)).alias("at"))))
-            shifted.append(best["at"])
-        return F.greatest(*shifted) - F.least(*shifted)
+        near = [F.filter(qs, lambda q: F.abs(q - p) <= F.lit(slop)) for qs in others]
+        if len(near) == 1:
+            return F.array_min(F.transform(near[0], lambda q: F.abs(q - p)))
+        before = [F.filter(qs, lambda q: q <= p) for qs in near]
+
+        def spread(low: Column) -> Column:
+            following = [F.array_min(F.filter(qs, lambda q: q >= low)) for qs in near]
+            complete = _all([q.isNotNull() for q in following])
+            return F.when(complete, F.greatest(p, *following) - low)
+
+        return F.array_min(F.transform(F.concat(F.array(p), *before), spread))
 
     dists = F.transform(firsts, distance)
     return F.aggregate(dists, F.lit(0.0), lambda acc, d: acc + F.coalesce(
@@ -182,10 +191,35 @@ def highlight(text_col, terms: Sequence[str], pre: str = "<em>", post: str = "</
     return F.regexp_replace(as_col(text_col), pattern, pre.replace("$", r"\$") + "$1" + post.replace("$", r"\$"))
 
 
+def highlight_words(text_col, words, pre: str = "<em>", post: str = "</em>") -> Column:
+    """Wrap every standard token whose lowercase form is in the array ``words``; all other characters stay.
+
+    The text is taken apart into its tokens and what lies between them, so a
+    token is marked where it stands, in its original spelling.
+    """
+    t = as_col(text_col)
+    tokens, between = F.regexp_extract_all(t, F.lit(STANDARD_TOKEN), F.lit(0)), F.split(t, STANDARD_TOKEN, -1)
+    marked = F.transform(tokens, lambda w: F.when(F.array_contains(as_col(words), F.lower(w)), F.concat(
+        F.lit(pre), w, F.lit(post))).otherwise(w))
+    pieces = F.zip_with(between, marked, lambda gap, word: F.concat(gap, F.coalesce(word, F.lit(""))))
+    return F.array_join(pieces, "")
+
+
 def _java_quote(s: str) -> str:
     return r"\Q" + s.replace(r"\E", r"\E\\E\Q") + r"\E"
 
 
+def matching_elements(df: DataFrame, field: str, relevance: Callable[[Column], Column]) -> DataFrame:
+    """Rows with matching elements in an array of objects, with their ``match_count`` and mean ``score``.
+
+    ``relevance`` scores one element, null if it doesn't match.
+    """
+    scores = F.filter(F.transform(as_col(field), relevance), lambda s: s.isNotNull())
+    total = F.aggregate("_scores", F.lit(0.0), lambda acc, s: acc + s)
+    return (df.withColumn("_scores", scores).filter(F.size("_scores") > 0)
+            .withColumns({"match_count": F.size("_scores"), "score": total / F.size("_scores")}).drop("_scores"))
+
+
 def top_k(hits: DataFrame, k: int, score: str = "score", id_col: str = "id",
           rank: str | None = "rank", offset: int = 0) -> DataFrame:
     """Best ``k`` rows after skipping ``offset``, by score descending then id.

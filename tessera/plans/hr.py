@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import reports
-from tessera.operators.ranking import with_global_position
+from tessera.operators.ranking import positions_and_total, with_global_position
 from tessera.operators.snapshots import merge_latest, write_version
-from tessera.session import replace_mode, scratch_path
+from tessera.session import scratch_path
 from tessera.sources.csv import read_csv, write_csv
+from tessera.sources.versions import publish
 from tessera.tables import STAFF_SCHEMA, load
 
 AS_OF = "2025-01-01"
@@ -133,9 +134,8 @@ def staff_reports_job(spark: SparkSession, root: str, out_dir: str | None = None
     """Batch HR job: read the records with the declared schema, write the five reports as CSV folders.
 
     Each report is written by the executors (no report is collected).
-    Rerunning into a folder this process created overwrites the same
-    folders; a folder passed in by the caller is never cleared.  Returns the
-    first report read back from its folder.
+    A rerun into the same folder makes its own reports the current ones once
+    all are complete.  Returns the first report read back from its folder.
     """
     out = out_dir or scratch_path(spark, "staff-reports")
     records = staff(spark, root)
@@ -146,10 +146,12 @@ def staff_reports_job(spark: SparkSession, root: str, out_dir: str | None = None
         "location_compensation": reports.location_compensation(records, ["country", "office"]),
         "top_performers": reports.top_performers(records, "department", "salary", 10),
     }
-    for name, report in built.items():
-        write_csv(report, f"{out}/{name}", mode=replace_mode(out))
-    schema = built["salary_stats"].schema
-    return read_csv(spark, f"{out}/salary_stats", schema)
+
+    def write(path: str) -> None:
+        for name, report in built.items():
+            write_csv(report, f"{path}/{name}")
+
+    return read_csv(spark, f"{publish(spark, out, write)}/salary_stats", built["salary_stats"].schema)
 
 
 STAFF_REPORTS_JOB_SQL = SALARY_STATS_BY_DEPT_LEVEL_SQL
@@ -194,6 +196,43 @@ FROM staff_records ORDER BY tenure_days DESC NULLS LAST, record_id
 """
 
 
+def employee_position_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per stretch that an employee spends in the same department and position.
+
+    Records are numbered in order of employee and time.  A record begins a
+    stretch if its predecessor differs; the stretch ends where the next one
+    begins.  Both are found by joining on the number, so an employee with a
+    large share of all records is spread over many tasks.
+    """
+    where = ["employee_id", "department", "position"]
+    once = staff(spark, root).select("record_id", "timestamp", *where).dropDuplicates(["record_id"])
+    placed, total = positions_and_total(once, [F.col(c) for c in ("employee_id", "timestamp", "record_id")], "place")
+    before = placed.select((F.col("place") + 1).alias("place"), F.struct(*where).alias("before"))
+    starts = placed.join(before, "place", "left").filter(~F.struct(*where).eqNullSafe(F.col("before")))
+    starts = with_global_position(starts.select("place", "timestamp", *where), [F.col("place")], "no")
+    after = starts.select((F.col("no") - 1).alias("no"), F.col("place").alias("end"),
+                          F.struct("employee_id", "timestamp").alias("after"))
+    first = starts.groupBy("employee_id").agg(F.min("no").alias("first"))
+    same = F.col("after.employee_id") == F.col("employee_id")
+    return starts.join(after, "no", "left").join(first, "employee_id").select(
+        "employee_id", (F.col("no") - F.col("first") + 1).cast("int").alias("stretch_no"), "department", "position",
+        F.col("timestamp").alias("valid_from"), F.when(same, F.col("after.timestamp")).alias("valid_to"),
+        (F.coalesce("end", F.lit(total + 1)) - F.col("place")).alias("record_count"))
+
+
+EMPLOYEE_POSITION_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT ON (record_id) * FROM staff_records),
+l AS (SELECT *, row_number() OVER w AS rn, lag({'d': department, 'p': position}) OVER w AS before FROM r
+      WINDOW w AS (PARTITION BY employee_id ORDER BY "timestamp", record_id)),
+s AS (SELECT *, sum((before IS DISTINCT FROM {'d': department, 'p': position})::INT) OVER
+             (PARTITION BY employee_id ORDER BY rn) AS no FROM l),
+g AS (SELECT employee_id, no, any_value(department) AS department, any_value(position) AS position,
+             min("timestamp") AS valid_from, count(*) AS n FROM s GROUP BY employee_id, no)
+SELECT employee_id, no::INT AS stretch_no, department, position, valid_from,
+       lead(valid_from) OVER (PARTITION BY employee_id ORDER BY no) AS valid_to, n AS record_count FROM g
+"""
+
+
 def count_by_filter(spark: SparkSession, root: str) -> DataFrame:
     """Records with more than ten completed projects, counted per country."""
     s = staff(spark, root)
@@ -221,8 +260,7 @@ FROM (SELECT DISTINCT department AS label FROM staff_records WHERE department IS
 def csv_round_trip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Export every record as CSV with a header, read it back under the declared schema."""
     out = out_dir or scratch_path(spark, "staff-csv")
-    write_csv(staff(spark, root), out, mode=replace_mode(out))
-    return read_csv(spark, out, STAFF_SCHEMA)
+    return read_csv(spark, publish(spark, out, lambda path: write_csv(staff(spark, root), path)), STAFF_SCHEMA)
 
 
 CSV_ROUND_TRIP_SQL = "SELECT * FROM staff_records"

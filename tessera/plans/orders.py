@@ -163,6 +163,55 @@ DATE_RANGES = [
 ]
 
 
+HALVES = {"first_half": ("2024-01-01", "2024-07-01"), "second_half": ("2024-07-01", "2025-01-01")}
+
+
+def half_year_sales_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and statistics of their totals per sales channel, for each named half of the year."""
+    use_utc(spark)
+    at = F.col("purchased_at")
+    named = F.coalesce(*(F.when((at >= F.lit(a).cast("timestamp")) & (at < F.lit(b).cast("timestamp")), F.lit(name))
+                         for name, (a, b) in HALVES.items()))
+    orders = purchase_orders(spark, root).withColumn("period", named).filter("period is not null")
+    total = F.col("total_amount")
+    return orders.groupBy("period", "sales_channel").agg(
+        F.count(F.lit(1)).alias("order_count"), F.count(total).alias("value_count"), F.min(total).alias("min_total"),
+        F.max(total).alias("max_total"), F.avg(total).alias("avg_total"),
+        F.coalesce(F.sum(total), F.lit(0.0)).alias("sum_total"))
+
+
+HALF_YEAR_SALES_BY_CHANNEL_SQL = """
+SELECT CASE WHEN purchased_at < TIMESTAMP '2024-07-01' THEN 'first_half' ELSE 'second_half' END AS period, sales_channel,
+       count(*) AS order_count, count(total_amount) AS value_count, min(total_amount) AS min_total,
+       max(total_amount) AS max_total, avg(total_amount) AS avg_total, coalesce(sum(total_amount), 0) AS sum_total
+FROM purchase_orders WHERE purchased_at >= TIMESTAMP '2024-01-01' AND purchased_at < TIMESTAMP '2025-01-01' GROUP BY ALL
+"""
+
+
+def order_total_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose stated total is missing, can't be checked, or differs from the sum of their lines."""
+    lines = F.transform("lines", lambda line: line["amount"] * line["quantity"])
+    line_total = F.aggregate(lines, F.lit(0.0), lambda acc, x: acc + x)  # null as soon as one line is
+    stated = F.col("total_amount")
+    finding = (F.when(stated.isNull(), "missing_total").when(F.col("line_total").isNull(), "missing_value")
+               .when(F.abs(stated - F.col("line_total")) > 0.005, "mismatch"))
+    return (purchase_orders(spark, root).withColumn("line_total", line_total).withColumn("finding", finding)
+            .filter("finding is not null")
+            .select("order_id", "finding", "total_amount", "line_total", (stated - F.col("line_total")).alias("difference")))
+
+
+ORDER_TOTAL_AUDIT_SQL = """
+WITH l AS (SELECT order_id, unnest(lines) AS x FROM purchase_orders),
+s AS (SELECT order_id, CASE WHEN count(*) = count(x.amount * x.quantity) THEN sum(x.amount * x.quantity) END AS t
+      FROM l GROUP BY order_id),
+o AS (SELECT order_id, total_amount, CASE WHEN len(lines) = 0 THEN 0 ELSE s.t END AS line_total
+      FROM purchase_orders LEFT JOIN s USING (order_id)),
+f AS (SELECT *, CASE WHEN total_amount IS NULL THEN 'missing_total' WHEN line_total IS NULL THEN 'missing_value'
+                     WHEN abs(total_amount - line_total) > 0.005 THEN 'mismatch' END AS finding FROM o)
+SELECT order_id, finding, total_amount, line_total, total_amount - line_total AS difference FROM f WHERE finding IS NOT NULL
+"""
+
+
 def date_range_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Order counts and total statistics over calendar-offset date ranges."""
     use_utc(spark)

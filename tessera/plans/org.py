@@ -143,3 +143,38 @@ WITH RECURSIVE walk(unit_id, cur, path, bad, done) AS (
 SELECT o.unit_id, f.path[1] AS root_id, (len(f.path) - 1)::INT AS depth, f.path, f.path IS NULL AS broken
 FROM org_units o LEFT JOIN (SELECT unit_id, path FROM walk WHERE done AND NOT bad) f USING (unit_id)
 """
+
+
+def company_payroll_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Units, staff, payroll and budget of every company, and its departments that pay more than their budget.
+
+    The tree is rolled up from below: each level is summed per parent before it
+    meets the level above, so a large department or company costs one row per task.
+    """
+    u = units(spark, root)
+    staff = rel.split_relation(u, "employee").groupBy(F.col("parent_id").alias("unit_id")).agg(
+        F.count(F.lit(1)).alias("employees"), F.sum(F.col("salary").cast("double")).alias("payroll"))
+    departments = rel.split_relation(u, "department").select(
+        "unit_id", "parent_id", F.col("budget").cast("double").alias("budget")).join(staff, "unit_id", "left")
+    counted = {"departments": F.lit(1), "suppliers": F.lit(0), "employees": F.col("employees"), "payroll": F.col("payroll"),
+               "budget": F.col("budget"), "over_budget": (F.col("payroll") > F.col("budget")).cast("int")}
+    below = departments.select("parent_id", *(c.alias(name) for name, c in counted.items())).unionByName(
+        rel.split_relation(u, "supplier").select("parent_id", F.lit(1).alias("suppliers")), allowMissingColumns=True)
+    sums = below.groupBy(F.col("parent_id").alias("unit_id")).agg(*(F.sum(name).alias(name) for name in counted))
+    return rel.split_relation(u, "company").select("unit_id", "name").join(sums, "unit_id", "left").select(
+        "unit_id", "name", *(F.coalesce(name, F.lit(0)).alias(name) for name in counted))
+
+
+COMPANY_PAYROLL_ROLLUP_SQL = """
+WITH u AS (SELECT * FROM org_units),
+d AS (SELECT d.unit_id, any_value(d.parent_id) AS parent_id, any_value(d.budget)::DOUBLE AS budget, count(e.unit_id) AS employees,
+             sum(e.salary::DOUBLE) AS payroll
+      FROM u d LEFT JOIN u e ON e.parent_id = d.unit_id AND e.relation = 'employee' WHERE d.relation = 'department' GROUP BY d.unit_id),
+s AS (SELECT parent_id, count(*) AS suppliers FROM u WHERE relation = 'supplier' GROUP BY parent_id),
+p AS (SELECT parent_id, count(*) AS departments, sum(employees) AS employees, sum(payroll) AS payroll, sum(budget) AS budget,
+             count(*) FILTER (payroll > budget) AS over_budget FROM d GROUP BY parent_id)
+SELECT c.unit_id, c.name, coalesce(departments, 0) AS departments, coalesce(suppliers, 0) AS suppliers,
+       coalesce(employees, 0)::BIGINT AS employees, coalesce(payroll, 0) AS payroll, coalesce(p.budget, 0) AS budget,
+       coalesce(over_budget, 0) AS over_budget
+FROM u c LEFT JOIN p ON p.parent_id = c.unit_id LEFT JOIN s ON s.parent_id = c.unit_id WHERE c.relation = 'company'
+"""

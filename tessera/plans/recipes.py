@@ -171,9 +171,8 @@ FROM m, {_IDF_PAIR} i
 """
 
 
-def sloppy_phrase_search(spark: SparkSession, root: str, slop: int = 2) -> DataFrame:
-    """Recipes holding 'spicy sauce' within a slop of 2 (gaps and swaps), ranked by closeness."""
-    phrase = text.analyze_query("spicy sauce")
+def _sloppy(spark: SparkSession, root: str, query: str, slop: int) -> DataFrame:
+    phrase = text.analyze_query(query)
     docs = _analysed(spark, root, phrase, "description")
     stats = search.field_stats(docs, "description_tokens", phrase)
     f = search.sloppy_freq("description_tokens", phrase, slop)
@@ -183,6 +182,11 @@ def sloppy_phrase_search(spark: SparkSession, root: str, slop: int = 2) -> DataF
                     search.phrase_score(F.col("sloppy_freq"), "description_tokens", phrase, stats).alias("score")))
 
 
+def sloppy_phrase_search(spark: SparkSession, root: str, slop: int = 2) -> DataFrame:
+    """Recipes holding 'spicy sauce' within a slop of 2 (gaps and swaps), ranked by closeness."""
+    return _sloppy(spark, root, "spicy sauce", slop)
+
+
 SLOPPY_PHRASE_SEARCH_SQL = f"""
 WITH p AS {_POSITIONS},
 d AS (SELECT a.recipe_id, a.pos, any_value(a.dl) AS dl, min(abs(a.pos - (b.pos - 1))) AS dist
@@ -524,6 +528,89 @@ def stemmed_tokens(spark: SparkSession, root: str) -> DataFrame:
     return analysis.stem_tokens(synonym_expanded_tokens(spark, root), "recipe_id")
 
 
+def highlight_synonyms_stems(spark: SparkSession, root: str) -> DataFrame:
+    """Descriptions matching 'enjoy work' by synonym or stem, with every matching word marked.
+
+    Synonyms and stems are found once per distinct word.  Words that share a
+    term with the query are joined to the descriptions that hold them.
+    """
+    query = text.analyze_query("enjoy work")
+    docs = recipes(spark, root).select("recipe_id", "description", _field_tokens("description").alias("tokens"))
+    held = docs.select("recipe_id", F.explode(F.array_distinct("tokens")).alias("word"))
+    words = held.select("word").union(spark.createDataFrame([(w,) for w in query], "word string")).distinct()
+    rules = analysis.synonym_rules(load(spark, root, "synonym_rules"))
+    tokens = words.select("word", F.lit(0).alias("pos"), F.col("word").alias("term"))
+    terms = materialize(analysis.stem_tokens(analysis.apply_synonyms(tokens, rules, "word"), "word"), "word-terms")
+    wanted = terms.filter(F.col("word").isin(query)).select("term")
+    matching = terms.join(wanted, "term", "left_semi").select("word").distinct()
+    hits = held.join(matching, "word").groupBy("recipe_id").agg(F.collect_set("word").alias("words"))
+    return docs.join(hits, "recipe_id").select(
+        "recipe_id", search.highlight_words("description", "words").alias("highlighted"))
+
+
+def near_phrase_search(spark: SparkSession, root: str, slop: int = 4) -> DataFrame:
+    """Recipes holding 'spicy tomato sauce' within a slop of 4 (gaps and swaps), ranked by closeness."""
+    return _sloppy(spark, root, "spicy tomato sauce", slop)
+
+
+NEAR_PHRASE_SEARCH_SQL = f"""
+WITH p AS {_POSITIONS},
+q AS (SELECT recipe_id, dl, term, pos - CASE term WHEN 'tomato' THEN 1 WHEN 'sauce' THEN 2 ELSE 0 END AS pos
+      FROM p WHERE term IN ('spicy', 'tomato', 'sauce')),
+d AS (SELECT a.recipe_id, a.pos, any_value(a.dl) AS dl,
+             min(greatest(a.pos, b.pos, c.pos) - least(a.pos, b.pos, c.pos)) AS dist
+      FROM q a JOIN q b ON a.recipe_id = b.recipe_id AND b.term = 'tomato'
+      JOIN q c ON a.recipe_id = c.recipe_id AND c.term = 'sauce' WHERE a.term = 'spicy' GROUP BY a.recipe_id, a.pos),
+m AS (SELECT recipe_id, any_value(dl) AS dl, sum(1.0 / (1 + dist)) AS f FROM d WHERE dist <= 4 GROUP BY recipe_id),
+st AS (SELECT count(*) AS n, avg(dl) AS avgdl FROM (SELECT DISTINCT recipe_id, dl FROM p)),
+i AS (SELECT sum(ln(1 + (st.n - t.df + 0.5) / (t.df + 0.5))) AS idf, any_value(st.avgdl) AS avgdl
+      FROM st, (SELECT term, count(DISTINCT recipe_id) AS df FROM q GROUP BY term) t)
+SELECT recipe_id, f AS sloppy_freq, idf * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * dl / avgdl)) AS score FROM m, i
+"""
+
+
+def recipe_returned_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Recipes with 'pasta' in the title: servings, and the ingredients without their names."""
+    hits = recipes(spark, root).filter(F.array_contains(_field_tokens("title"), "pasta"))
+    return select_source(hits, ["recipe_id", "ingredients.*", "servings"], ["ingredients.name"]).select(
+        "recipe_id", "ingredients", "servings")
+
+
+RECIPE_RETURNED_FIELDS_SQL = f"""
+SELECT recipe_id, list_transform(ingredients, lambda x: {{'amount': x.amount, 'unit': x.unit}}) AS ingredients, servings
+FROM recipes WHERE list_contains({_TOK.replace("FIELD", "title")}, 'pasta')
+"""
+
+
+def recipe_ingredient_relevance(spark: SparkSession, root: str) -> DataFrame:
+    """Recipes by the mean relevance of their ingredients that are garlic or lemon, 100 or more of it.
+
+    Every ingredient is scored by itself, with statistics over all ingredients:
+    1 for its amount, plus BM25 of its name.
+    """
+    terms = text.analyze_query("garlic lemon")
+    every = recipes(spark, root).select(F.explode("ingredients.name").alias("name"))
+    stats = search.field_stats(every.select(_field_tokens("name").alias("tokens")), "tokens", terms)
+
+    def relevance(i: Column) -> Column:
+        return F.when(i["amount"] >= 100, 1.0 + search.bm25(text.standard_tokens(i["name"]), terms, stats))
+
+    return search.matching_elements(recipes(spark, root), "ingredients", relevance).select(
+        "recipe_id", "match_count", "score")
+
+
+RECIPE_INGREDIENT_RELEVANCE_SQL = f"""
+WITH e AS (SELECT recipe_id, i, unnest(ingredients) AS x FROM (SELECT recipe_id, 1 AS i, ingredients FROM recipes)),
+t AS (SELECT row_number() OVER () AS e, recipe_id, x.amount AS amount, {_TOK.replace("FIELD", "x.name")} AS toks FROM e),
+st AS (SELECT count(*) AS n, avg(len(toks)) AS avgdl FROM t WHERE len(toks) > 0),
+tf AS (SELECT e, term, count(*) AS tf FROM (SELECT e, unnest(toks) AS term FROM t) WHERE term IN ('garlic', 'lemon') GROUP BY ALL),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+s AS (SELECT e, sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(toks) / avgdl))) AS s
+      FROM tf JOIN df USING (term) JOIN t USING (e), st GROUP BY e)
+SELECT recipe_id, count(*)::INT AS match_count, avg(1 + s) AS score FROM t JOIN s USING (e) WHERE amount >= 100 GROUP BY recipe_id
+"""
+
+
 def follow_feed(spark: SparkSession, root: str) -> DataFrame:
     """For every user, the recipes written by the users they follow."""
     users = load(spark, root, "site_users").select(

@@ -8,7 +8,7 @@ same code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -166,12 +166,11 @@ def batch_reports(spark: SparkSession, source: TopicSource, out: str, checkpoint
                   as_of: str = "2025-01-01", available_now: bool = True) -> StreamingQuery:
     """Per micro-batch: decode once (persisted), run every report, write each to ``out/<report>/``.
 
+    A message delivered again, also in a later batch, is not reported again.
     Empty batches are skipped; a replayed batch overwrites its own folders.
     """
-    stream = read_topic(spark, source)
-
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = decode_envelopes(batch.dropDuplicates(["partition", "offset"])).persist()
+        rows = decode_envelopes(batch).persist()
         try:
             if rows.isEmpty():
                 return
@@ -182,8 +181,35 @@ def batch_reports(spark: SparkSession, source: TopicSource, out: str, checkpoint
         finally:
             rows.unpersist()
 
-    w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    return (w.trigger(availableNow=True) if available_now else w).start()
+    return for_each_batch(read_topic(spark, source), ["partition", "offset"], each, checkpoint, available_now)
+
+
+def salary_by_day(spark: SparkSession, source: TopicSource, out: str, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Salaries per department, position and day of arrival, kept across batches and restarts in ``out``.
+
+    Each micro-batch writes what it adds to the pairs and days that it touches,
+    so a late message still changes its day, and a batch costs the same however
+    long the stream has run.  :func:`running_salary` adds them up.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        days = batch.select("partition", "offset", F.to_date("ts").alias("day"))
+        rows = decode_envelopes(batch).join(days, ["partition", "offset"])
+        write_batch(rows.groupBy("department", "position", "day").agg(
+            F.count(F.lit(1)).alias("records"), F.count("salary").alias("paid"), F.sum("salary").alias("total")), batch_id, out)
+
+    return for_each_batch(read_topic(spark, source), ["partition", "offset"], each, checkpoint, available_now)
+
+
+def running_salary(spark: SparkSession, out: str) -> DataFrame:
+    """Per department, position and day: records and mean salary of the day, and of all days up to it."""
+    pair = ["department", "position"]
+    days = spark.read.parquet(out).groupBy(*pair, "day").agg(*(F.sum(c).alias(c) for c in ("records", "paid", "total")))
+    so_far = Window.partitionBy(*pair).orderBy("day")  # one row per day and pair
+    return days.select(*pair, "day", F.col("records").alias("record_count"),
+                       F.try_divide("total", "paid").alias("avg_salary"),
+                       F.sum("records").over(so_far).alias("running_count"),
+                       F.try_divide(F.sum("total").over(so_far), F.sum("paid").over(so_far)).alias("running_avg_salary"))
 
 
 def throughput(spark: SparkSession, source: TopicSource, out: str, checkpoint: str,

@@ -1,6 +1,9 @@
+import os
+
 import pytest
 
 from tessera.plans import hr
+from tessera.sources.versions import current, publish, publish_parts, read_parts
 from tests.oracle import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
@@ -17,6 +20,7 @@ CASES = [
     (hr.label_mappings, hr.LABEL_MAPPINGS_SQL),
     (hr.csv_round_trip, hr.CSV_ROUND_TRIP_SQL),
     (hr.csv_ingest_fill, hr.CSV_INGEST_FILL_SQL),
+    (hr.employee_position_history, hr.EMPLOYEE_POSITION_HISTORY_SQL),
 ]
 
 
@@ -44,13 +48,33 @@ def test_latest_snapshot_is_independent_of_increments(spark, sf_small):
     assert sorted(map(tuple, current.collect())) == sorted(map(tuple, once.collect()))
 
 
-def test_caller_folders_are_never_cleared(spark, sf_small, tmp_path):
-    import pytest as _pytest
-    from pyspark.errors import AnalysisException
+def test_reports_can_be_written_again(spark, sf_small, tmp_path):
+    """A rerun gives the same reports and deletes nothing, whoever wrote the folder."""
+    out = tmp_path / "reports"
+    first = spark_rows(hr.staff_reports_job(spark, sf_small, out_dir=str(out)))
+    (out / "keep.txt").write_text("made up for the test")
+    before = current(spark, str(out))
+    assert_same_rows(spark_rows(hr.staff_reports_job(spark, sf_small, out_dir=str(out))), first)
+    assert (out / "keep.txt").read_text() == "made up for the test"
+    assert current(spark, str(out)) > before and os.path.isdir(before)
+
+
+def test_a_failed_write_changes_nothing(spark, tmp_path):
+    folder = str(tmp_path / "table")
+    assert current(spark, folder) is None
+    path = publish(spark, folder, lambda p: spark.range(3).write.parquet(p))
+
+    def fails(p):
+        spark.range(5).write.parquet(p)
+        raise OSError("made up for the test")
+
+    with pytest.raises(OSError):
+        publish(spark, folder, fails)
+    assert current(spark, folder) == path and spark.read.parquet(path).count() == 3
+
 
-    out = str(tmp_path / "reports")
-    hr.staff_reports_job(spark, sf_small, out_dir=out).count()
-    (tmp_path / "reports" / "keep.txt").write_text("made up for the test")
-    with _pytest.raises(AnalysisException):
-        hr.staff_reports_job(spark, sf_small, out_dir=out)
-    assert (tmp_path / "reports" / "keep.txt").read_text() == "made up for the test"
+def test_only_written_parts_are_replaced(spark, tmp_path):
+    folder = str(tmp_path / "months")
+    publish_parts(spark.createDataFrame([(1, "2024-01"), (2, "2024-02"), (3, "2024-02")], "id int, month string"), folder, "month")
+    publish_parts(spark.createDataFrame([(4, "2024-02"), (5, "2024-03")], "id int, month string"), folder, "month")
+    assert sorted(map(tuple, read_parts(spark, folder, "month").collect())) == [(1, "2024-01"), (4, "2024-02"), (5, "2024-03")]

@@ -19,6 +19,8 @@ CASES = [
     (orders.revenue_by_tag, orders.REVENUE_BY_TAG_SQL),
     (orders.tags_by_name, orders.TAGS_BY_NAME_SQL),
     (orders.amount_histogram_filled, orders.AMOUNT_HISTOGRAM_FILLED_SQL),
+    (orders.half_year_sales_by_channel, orders.HALF_YEAR_SALES_BY_CHANNEL_SQL),
+    (orders.order_total_audit, orders.ORDER_TOTAL_AUDIT_SQL),
 ]
 
 

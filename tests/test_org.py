@@ -13,6 +13,7 @@ CASES = [
     (org.org_ancestor_paths, org.ORG_ANCESTOR_PATHS_SQL),
     (org.org_children_with_parent_hit, org.ORG_CHILDREN_WITH_PARENT_HIT_SQL),
     (org.org_children_scored_by_parent, org.ORG_CHILDREN_SCORED_BY_PARENT_SQL),
+    (org.company_payroll_rollup, org.COMPANY_PAYROLL_ROLLUP_SQL),
 ]
 
 

@@ -1,10 +1,14 @@
 import math
+import random
+import re
 
 import pytest
 import regex
 
 from tessera.functions.text import STANDARD_TOKEN
-from tessera.operators.search import osa_distance
+from tessera.functions.porter import stem
+from tessera.operators.projections import select_source
+from tessera.operators.search import osa_distance, sloppy_freq
 from tessera.plans import recipes as rp
 from tests.oracle import assert_same_rows, duck_rows, spark_rows
 
@@ -32,6 +36,9 @@ CASES = [
     (rp.tie_break_search, rp.TIE_BREAK_SEARCH_SQL),
     (rp.stopword_free_search, rp.STOPWORD_FREE_SEARCH_SQL),
     (rp.recipe_source_fields, rp.RECIPE_SOURCE_FIELDS_SQL),
+    (rp.near_phrase_search, rp.NEAR_PHRASE_SEARCH_SQL),
+    (rp.recipe_returned_fields, rp.RECIPE_RETURNED_FIELDS_SQL),
+    (rp.recipe_ingredient_relevance, rp.RECIPE_INGREDIENT_RELEVANCE_SQL),
 ]
 
 
@@ -144,3 +151,50 @@ def test_train_test_split_is_stable_and_disjoint(spark, sf_small):
     n = len(a)
     share = sum(1 for v in a.values() if v == "test") / n
     assert abs(share - 0.1) <= 3 * math.sqrt(0.1 * 0.9 / n)
+
+
+def test_synonyms_and_stems_are_marked_where_they_stand(spark, sf_small, duck):
+    rules = {}
+    for r in rp.synonym_rule_table(spark, sf_small).collect():
+        rules.setdefault(r["term"], set()).add(r["synonym"])
+
+    def terms(word):
+        return {stem(t) if re.fullmatch("[a-z]+", t) else t for t in rules.get(word.lower(), {word.lower()})}
+
+    wanted = terms("enjoy") | terms("work")
+    want = {}
+    for recipe_id, description in duck.execute("SELECT recipe_id, description FROM recipes").fetchall():
+        marked = regex.sub(STANDARD_TOKEN, lambda m: f"<em>{m[0]}</em>" if terms(m[0]) & wanted else m[0], description or "")
+        if marked != (description or ""):
+            want[recipe_id] = marked
+    assert want and {r["recipe_id"]: r["highlighted"] for r in rp.highlight_synonyms_stems(spark, sf_small).collect()} == want
+
+
+def test_three_term_phrases_match_all_choices_of_places(spark):
+    draw = random.Random(5)
+    texts = [[draw.choice("abcx") for _ in range(draw.randrange(1, 14))] for _ in range(400)]
+
+    def expected(tokens, slop):
+        places = [[i - j for i, w in enumerate(tokens) if w == term] for j, term in enumerate("abc")]
+        spreads = [min((max(p, b, c) - min(p, b, c) for b in places[1] for c in places[2]), default=99) for p in places[0]]
+        return sum(1 / (1 + s) for s in spreads if s <= slop)
+
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, t array<string>")
+    for slop in (0, 2, 5):
+        got = {r[0]: r[1] for r in df.select("id", sloppy_freq("t", list("abc"), slop)).collect()}
+        assert got == {i: pytest.approx(expected(t, slop)) for i, t in enumerate(texts)}
+
+
+def test_fields_are_chosen_inside_arrays_at_any_depth(spark):
+    schema = "id int, a array<struct<x: int, y: struct<p: int, q: array<struct<m: int, n: int>>>>>, s struct<u: int, v: int>"
+    df = spark.createDataFrame([(1, [(2, (3, [(4, 5), None])), None], (6, 7)), (2, None, None)], schema)
+
+    def chosen(includes, excludes=()):
+        out = select_source(df, includes, excludes).orderBy("id") if "id" in includes or "*" in includes else None
+        return [r.asDict(recursive=True) for r in out.collect()]
+
+    assert chosen(["id", "a"], ["a.y.q.n", "a.x"]) == [
+        {"id": 1, "a": [{"y": {"p": 3, "q": [{"m": 4}, None]}}, None]}, {"id": 2, "a": None}]
+    assert chosen(["*"], ["a", "s.u"]) == [{"id": 1, "s": {"v": 7}}, {"id": 2, "s": None}]
+    assert chosen(["id", "a.y.p"]) == [{"id": 1, "a": [{"y": {"p": 3}}, None]}, {"id": 2, "a": None}]
+    assert chosen(["id", "s.*"], ["s.u", "s.v"]) == [{"id": 1}, {"id": 2}]

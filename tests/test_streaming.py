@@ -182,3 +182,36 @@ def test_topic_jobs(spark, sf_small, duck):
     assert got == expect
     published = spark.read.json(pub).collect()
     assert len(published) == len(expect) and all(json.loads(r["value"])["message"] for r in published)
+
+
+def _envelope(offset, day, *salaries):
+    """A message made up for the test."""
+    records = [{"employee": {"department": "Ops", "position": "Lead"}, "compensation": {"salary": s}} for s in salaries]
+    return ("staff", 0, offset, dt.datetime(2024, 5, day), None, json.dumps({"records": records}).encode())
+
+
+def test_running_salaries_with_late_and_repeated_messages(spark):
+    schema = "topic string, partition int, offset bigint, ts timestamp, key string, value binary"
+    land, out, ckpt = (scratch_path(spark, n) for n in ("days-landing", "days", "days-ckpt"))
+    source = TopicSource(path=land, schema=spark.createDataFrame([], schema).schema, max_per_trigger=1)
+
+    def deliver(*messages):
+        spark.createDataFrame(messages, schema).coalesce(1).write.mode("append").parquet(land)
+        st.salary_by_day(spark, source, out, ckpt).awaitTermination()
+        return [tuple(r)[2:] for r in st.running_salary(spark, out).orderBy("day").collect()]
+
+    first, second, third = (dt.date(2024, 5, d) for d in (1, 2, 3))
+    assert deliver(_envelope(1, 1, 100, None), _envelope(2, 3, 400)) == [(first, 2, 100.0, 2, 100.0), (third, 1, 400.0, 3, 250.0)]
+    # after a restart: one message again, and a late one for the day between
+    assert deliver(_envelope(1, 1, 100, None), _envelope(3, 2, 700)) == [
+        (first, 2, 100.0, 2, 100.0), (second, 1, 700.0, 3, 400.0), (third, 1, 400.0, 4, 400.0)]
+
+
+def test_a_message_is_reported_once_over_all_batches(spark):
+    schema = "topic string, partition int, offset bigint, ts timestamp, key string, value binary"
+    land, out, ckpt = (scratch_path(spark, n) for n in ("again-landing", "again", "again-ckpt"))
+    for _ in range(2):
+        spark.createDataFrame([_envelope(1, 1, 100, 200)], schema).coalesce(1).write.mode("append").parquet(land)
+        source = TopicSource(path=land, schema=spark.createDataFrame([], schema).schema, max_per_trigger=1)
+        st.batch_reports(spark, source, out, ckpt).awaitTermination()
+    assert [r["record_count"] for r in spark.read.parquet(f"{out}/batch_summary").collect()] == [2]
