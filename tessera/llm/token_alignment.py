@@ -35,7 +35,7 @@ ID_BITS = 21
 #: Pairs with more than one in so many links are looked up in a broadcast table, which therefore has fewer rows than this.
 ONE_IN = 100_000
 
-CHUNKS_KEPT = 500_000
+CHUNKS_KEPT = 200_000
 SLICE = 1_000_000
 
 #: White space as either tokenizer may take it; U+180E counts in older Unicode versions.
