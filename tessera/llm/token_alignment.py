@@ -20,6 +20,7 @@ from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -232,12 +233,12 @@ def align(docs: DataFrame, byte_definition: bytes, piece_model: bytes) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, start, size = batch["text"].to_pylist(), 0, 0
-            for end, text in enumerate(texts, 1):
-                size += 1 + len(text or "")
-                if size >= SLICE or end == len(texts):
-                    yield rows(batch["doc_id"].slice(start, end - start), texts[start:end])
-                    start, size = end, 0
+            # only one slice of texts at a time becomes Python strings
+            sizes = 1 + pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            starts = np.unique(np.cumsum(sizes) // SLICE, return_index=True)[1]
+            for start, end in pairwise([*starts.tolist(), len(sizes)]):
+                part = batch.slice(start, end - start)
+                yield rows(part["doc_id"], part["text"].to_pylist())
 
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
     return texts.mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, groups string, "
