@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, compress, pairwise
 
@@ -37,6 +37,7 @@ ID_BITS = 21
 ONE_IN = 100_000
 
 CHUNKS_KEPT = 200_000
+TOGETHER = 16  # chunks encoded as one text
 SLICE = 1_000_000
 
 #: White space as either tokenizer may take it; U+180E counts in older Unicode versions.
@@ -111,10 +112,9 @@ class Side:
         return b"".join([self.spelling[i] for i in ids]) == chunk.encode()
 
 
-def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers in one array, and the length of each list."""
-    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter(chain.from_iterable(lists), np.int64, sizes.sum()), sizes
+def flat(lists: Iterable[list[int]]) -> np.ndarray:
+    """All numbers in one array."""
+    return np.fromiter(chain.from_iterable(lists), np.int64)
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -145,19 +145,32 @@ class Aligner:
         self.pairs = np.empty(0, np.int64)
 
     def learn(self, chunks: list[str]) -> None:
-        """Align new chunks."""
-        encoded = [e.ids for e in self.a.encode_batch_fast(chunks, add_special_tokens=False)]
+        """Align new chunks: many read as one text, and those of a text that isn't spelled one by one."""
+        closed = [not (c[-1].isspace() or c[-1] == "\u180e") for c in chunks]  # others could join what follows
+        alone = [[c] for c, good in zip(chunks, closed, strict=True) if not good]
+        chunks = list(compress(chunks, closed))
+        failed = self.learn_texts([chunks[i:i + TOGETHER] for i in range(0, len(chunks), TOGETHER)] + alone)
+        failed = self.learn_texts([[c] for text in failed for c in text])
+        self.known.update((c, -1) for [c] in failed)
+
+    def learn_texts(self, texts: list[list[str]]) -> list[list[str]]:
+        """Align the chunks of each text; returns the texts that a tokenizer doesn't spell."""
+        joined = ["".join(text) for text in texts]
+        encoded = [e.ids for e in self.a.encode_batch_fast(joined, add_special_tokens=False)]
         # the piece model puts a space before a text by itself, unless the text is empty
-        pieces = [ids or self.space for ids in self.b.encode([chunk[1:] for chunk in chunks], num_threads=1)]
-        spelled = [self.side_a.spells(x, c) and self.side_b.spells(y, c)
-                   for c, x, y in zip(chunks, encoded, pieces, strict=True)]
-        self.known.update((c, -1) for c, good in zip(chunks, spelled, strict=True) if not good)
-        chunks, encoded, pieces = (list(compress(each, spelled)) for each in (chunks, encoded, pieces))
+        pieces = [ids or self.space for ids in self.b.encode([text[1:] for text in joined], num_threads=1)]
+        spelled = [self.side_a.spells(x, t) and self.side_b.spells(y, t)
+                   for t, x, y in zip(joined, encoded, pieces, strict=True)]
+        failed = [text for text, good in zip(texts, spelled, strict=True) if not good]
+        chunks = list(chain.from_iterable(compress(texts, spelled)))
         if not chunks:
-            return
+            return failed
 
-        (a, sizes_a), (b, sizes_b) = flat(encoded), flat(pieces)
-        last_a, last_b = shared_ends(np.cumsum(self.side_a.lengths[a]), np.cumsum(self.side_b.lengths[b]), sizes_a, sizes_b)
+        a, b = flat(compress(encoded, spelled)), flat(compress(pieces, spelled))
+        stops_a, stops_b = np.cumsum(self.side_a.lengths[a]), np.cumsum(self.side_b.lengths[b])
+        stops = np.cumsum([len(c.encode()) for c in chunks])
+        sizes_a, sizes_b = (np.diff(np.searchsorted(x, stops), prepend=-1) for x in (stops_a, stops_b))
+        last_a, last_b = shared_ends(stops_a, stops_b, sizes_a, sizes_b)
         in_a, in_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)  # tokens per group
         links = in_a * in_b
         place = ranges(np.zeros_like(links), links)
@@ -165,7 +178,8 @@ class Aligner:
         pairs = (a[np.repeat(last_a - in_a + 1, links) + place // wide] << ID_BITS
                  | b[np.repeat(last_b - in_b + 1, links) + place % wide])
 
-        ends_a, ends_b = (np.isin(np.arange(len(x)), last).astype(int) for x, last in ((a, last_a), (b, last_b)))
+        ends_a, ends_b = np.zeros(len(a), int), np.zeros(len(b), int)
+        ends_a[last_a] = ends_b[last_b] = 1
         text = np.empty(len(a) + len(b), object)  # each group's tokens of A, then those of B
         text[np.arange(len(a)) + np.repeat(last_b - in_b + 1, in_a)] = self.side_a.texts[a, ends_a]
         text[np.arange(len(b)) + np.repeat(last_a + 1, in_b)] = self.side_b.texts[b, ends_b]
@@ -179,6 +193,7 @@ class Aligner:
         self.starts = np.concatenate([self.starts, len(self.pairs) + np.cumsum(n_links) - n_links])
         self.counts = np.concatenate([self.counts, np.stack([sizes_a, sizes_b, per_chunk, n_links], 1)])
         self.pairs = np.concatenate([self.pairs, pairs])
+        return failed
 
     def documents(self, texts: list[str | None]) -> list[np.ndarray]:
         """The numbers of each text's chunks, read with a space before it; none if a text is null, empty or not spelled."""
