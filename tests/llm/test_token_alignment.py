@@ -54,7 +54,8 @@ def test_gallop_finds_shared_ends(chunks):
         a.append(x)
         b.append(y)
         shared += sorted(set(x) & set(y))
-    (ends_a, sizes_a), (ends_b, sizes_b) = alignment.flat(a), alignment.flat(b)
+    ends_a, ends_b = alignment.flat(a), alignment.flat(b)
+    sizes_a, sizes_b = np.array([len(x) for x in a]), np.array([len(y) for y in b])
     in_a, in_b = alignment.shared_ends(ends_a, ends_b, sizes_a, sizes_b)
     assert ends_a[in_a].tolist() == ends_b[in_b].tolist() == shared
 
