@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,13 +62,13 @@ def encode_text(text: str | None, ranks: bytes, pattern: str = SPLIT_PATTERN, le
     Very long blanks would exhaust the pattern's look-ahead; each is encoded
     by itself as the single match that it is.
     """
-    words, blanks = encoding(ranks, pattern), encoding(ranks, r"\s+")
+    words = encoding(ranks, pattern)
     ids: list[int] = []
     for piece in pieces(text or "", length):
         start = 0
         for blank in _BLANK.finditer(piece) if len(piece) >= 10_000 else ():
             ids += words.encode_ordinary(piece[start:blank.start()])
-            ids += blanks.encode_ordinary(blank[0])
+            ids += encoding(ranks, r"\s+").encode_ordinary(blank[0])
             start = blank.end()
         ids += words.encode_ordinary(piece[start:])
     return np.array(ids, "<u4").tobytes()
@@ -79,10 +80,10 @@ def decode_ids(packed: bytes | None, ranks: bytes, pattern: str = SPLIT_PATTERN)
 
 def encode(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Packed token ids of a text column; a null text gives no tokens, as an empty one."""
-    def run(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: encode_text(t, ranks, pattern))
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array((encode_text(t.as_py(), ranks, pattern) for t in texts), pa.binary(), size=len(texts))
 
-    return F.pandas_udf(run, "binary")(text)
+    return F.arrow_udf(run, "binary")(text)
 
 
 def decode(tokens: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:

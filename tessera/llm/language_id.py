@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,10 +124,13 @@ def language(text: Column, profiles: dict[str, np.ndarray]) -> Column:
     every text when nothing was learned.  A ``foreign`` text is unlike all
     languages learned, such as one in another script.
     """
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([identify(t, profiles) for t in texts], columns=["lang", "score", "foreign"])
+    found = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("foreign", pa.bool_())])
 
-    return F.pandas_udf(predict, "lang string, score double, foreign boolean")(text)
+    def predict(texts: pa.Array) -> pa.Array:
+        return pa.array([identify(t.as_py(), profiles) for t in texts], found)
+
+    # Spark would run a deterministic function again, in a second Python worker, for each filter on its result
+    return F.arrow_udf(predict, "lang string, score double, foreign boolean").asNondeterministic()(text)
 
 
 def held_out(doc_id: Column, folds: int = 5, fold: int = 0) -> Column:

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,10 +52,10 @@ def simhash(text: str | None, shingle: int = SHINGLE) -> int:
 
 def fingerprint(text: Column, shingle: int = SHINGLE) -> Column:
     """SimHash of a text column, as a signed long."""
-    def run(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([simhash(t, shingle) for t in texts], np.uint64).view(np.int64))
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([simhash(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
 
-    return F.pandas_udf(run, "long")(text)
+    return F.arrow_udf(run, "long")(text)
 
 
 def bands(mask: int, count: int) -> list[int]:

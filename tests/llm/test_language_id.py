@@ -99,3 +99,9 @@ def test_counts_do_not_depend_on_what_is_held(monkeypatch):
     whole = total()
     monkeypatch.setattr(li, "GRAMS_HELD", 30)
     assert total() == whole
+
+
+def test_each_text_is_identified_once(spark, capsys):
+    frame = spark.createDataFrame([(1, "the cat and the hat", "en")], "doc_id long, text string, lang string")
+    li.drop_unidentified(frame).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
