@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import ship_library
+from tessera.session import bound_batches, ship_library
 from tessera.tables import load
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -103,6 +103,7 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
 def tokenize(docs: DataFrame, ranks: bytes, keep: Sequence[str] = ("doc_id", "source")) -> DataFrame:
     """The columns ``keep`` and the packed ``tokens`` of every row of ``docs``; nulls in them stay."""
     ship_library(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     return docs.select(*(docs[c] for c in keep), encode(docs["text"], ranks).alias("tokens"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import code_points
-from tessera.session import ship_library
+from tessera.session import bound_batches, ship_library
 from tessera.tables import load
 
 PROFILE_SIZE = 400
@@ -141,6 +141,7 @@ def held_out(doc_id: Column, folds: int = 5, fold: int = 0) -> Column:
 def with_language(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` as ``row``, with ``found`` (language and score), learned from those not held out."""
     ship_library(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     known = docs.filter(docs["doc_id"].isNotNull() & ~held_out(docs["doc_id"])).select(docs["lang"], docs["text"])
     found = language(docs["text"], learn_profiles(known))
     return docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), found.alias("found"))

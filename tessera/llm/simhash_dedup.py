@@ -23,7 +23,7 @@ from tessera.llm import rows
 from tessera.llm.bk_forest import Forest
 from tessera.llm.components import connected
 from tessera.llm.groups import with_group
-from tessera.session import materialize, ship_library
+from tessera.session import bound_batches, materialize, ship_library
 from tessera.tables import load
 
 SHINGLE, RADIUS = 3, 2
@@ -120,6 +120,7 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -
     table gives an empty result.  Other columns are never read.
     """
     ship_library(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     found = materialize(docs.select(rows.locator(docs).alias("at"), docs["doc_id"].alias("id"),
                                     fingerprint(docs["text"], shingle).alias("value")), "fingerprints")
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "at"))
